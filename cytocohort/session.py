@@ -1,0 +1,34 @@
+"""Starting Spark, and running independent jobs side by side."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or fetch a session. Without `master`, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("cytocohort")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Call `job` for all names at once, so that small jobs fill the cores that large ones leave.
+
+    Waits for every call to end, even if one of them fails.
+    """
+    with ThreadPoolExecutor() as pool:
+        calls = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: call.result() for name, call in calls.items()}

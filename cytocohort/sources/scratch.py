@@ -1,0 +1,52 @@
+"""Working space in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+from cytocohort.errors import CytocohortError
+from cytocohort.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_intermediate_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, and that outlives any one of them."""
+    context = spark.sparkContext
+    return (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or context.getCheckpointDir()
+        or _single_machine_folder(context)
+    )
+
+
+@cache
+def _single_machine_folder(context: SparkContext) -> str:
+    if context.master.split("[")[0] != "local":
+        raise CytocohortError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return "file:" + tempfile.mkdtemp(prefix="cytocohort-")
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location, for the output of a job whose caller didn't choose one."""
+    return f"{shared_folder(spark)}/cytocohort/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a Parquet table that lasts until Spark exits.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
+    table lets later steps read only the columns they need, and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    parent = f"{shared_folder(spark)}/cytocohort/intermediate"
+    if parent not in _intermediate_folders:
+        _intermediate_folders[parent] = files.temporary_folder(spark, parent)
+    path = f"{_intermediate_folders[parent]}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
