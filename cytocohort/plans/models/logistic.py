@@ -17,7 +17,7 @@ from cytocohort.operators.array_sums import as_matrix, sum_arrays
 from cytocohort.schema import POPULATIONS
 
 # Fitting stops when the next step would gain less than this much log-likelihood.
-TOLERANCE = 1e-7
+TOLERANCE = 1e-10
 MAX_PASSES = 200
 
 _TERMS = 1 + len(POPULATIONS)

@@ -5,7 +5,10 @@ which Spark's CSV reader can't do; regular expressions split them inside the JVM
 table in files of any size, and goes through Spark's reader.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cytocohort.functions.fields import text_or_null
 from cytocohort.functions.sql import array_of, literal
@@ -13,6 +16,9 @@ from cytocohort.operators.numbering import number_in_file_order
 from cytocohort.schema import SHEET_COLUMNS
 from cytocohort.sources import files
 
+# Options for Spark's reader and writer: a quote is escaped by doubling it, and nothing else is.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # The CSV grammar. A quote is special only where it opens a field, and a lone CR is ordinary text.
 # Possessive repetition keeps the time linear and the stack flat, however long a field is.
 _BYTE_ORDER_MARK = r"\x{FEFF}"
@@ -111,11 +117,32 @@ def upload_records(uploads: DataFrame) -> DataFrame:
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """A CSV table of any size, with all columns as text. Its files must share their header.
 
-    Files are read in parallel pieces, unless a quoted field holds a line break.
+    Files are read in parallel pieces, unless a quoted field holds a line break. A record that is
+    longer than the header fails the job, since its values may have slipped into other columns.
     """
-    lines = spark.read.text(path)
     whole_record = literal(rf"\A{_BYTE_ORDER_MARK}?+{_RECORD}\z")
-    broken_lines = lines.where(f"""contains(value, '"') AND value NOT RLIKE {whole_record}""")
-    return spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, multiLine=not broken_lines.isEmpty()
+    quoted_lines = spark.read.text(path).where("""contains(value, '"')""")
+    spans_lines = not quoted_lines.where(f"value NOT RLIKE {whole_record}").isEmpty()
+    reader = spark.read.options(**DOUBLED_QUOTES, multiLine=spans_lines)
+
+    names = _distinct_names(reader.csv(path).first() or ())
+    records = reader.csv(
+        path,
+        StructType([StructField(name, StringType()) for name in (*names, "_ragged")]),
+        header=True,
+        enforceSchema=len(quoted_lines.inputFiles()) == 1,
+        columnNameOfCorruptRecord="_ragged",
     )
+    fits = f"_ragged IS NULL OR size({_fields('_ragged')}) <= {len(names)}"
+    complaint = "concat('A record has more fields than the header: ', _ragged)"
+    return records.where(f"assert_true({fits}, {complaint}) IS NULL").drop("_ragged")
+
+
+def _distinct_names(header: Iterable[str | None]) -> list[str]:
+    """Header names that Spark can tell apart. A required one goes to its first exact occurrence."""
+    names, taken = [], {"", "line_no", *SHEET_COLUMNS}
+    for position, name in enumerate((name or "" for name in header), 1):
+        is_free = name not in names if name in SHEET_COLUMNS else name.lower() not in taken
+        names.append(name if is_free else f"{name}_{position}")
+        taken.add(names[-1].lower())
+    return names

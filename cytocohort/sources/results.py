@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cytocohort.errors import UnknownResultError
 from cytocohort.functions.sql import array_of, exprs
 from cytocohort.schema import DAY, POPULATIONS
+from cytocohort.sources.csv_files import DOUBLED_QUOTES
 from cytocohort.sources.versions import Draft, Version
 
 
@@ -59,7 +60,7 @@ SUBSET_LAYOUT = Layout(
     ("project", "subject", "sample"),
 )
 
-_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV = {**DOUBLED_QUOTES, "header": True, "lineSep": "\n"}
 _WRITING = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A bare empty field is always null. Naming another null value keeps a quoted empty text from it.
 _READING = {**_CSV, "multiLine": True, "nullValue": "\0null", "mode": "FAILFAST"}

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from math import isclose
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.catalog import sql_of
+from cytocohort.sources.store import open_store
+from cytocohort.sources.versions import current_version
 from tests.datasets import SCHEMAS
 
 # Changes and slopes near 0 are differences of much larger numbers.
@@ -37,6 +40,17 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
 
 
+def store_contents(spark: SparkSession, location: str) -> dict[str, list[tuple]]:
+    """All rows of the four tables of a store."""
+    return {name: tuples_of(rows) for name, rows in open_store(spark, location).tables().items()}
+
+
+def part_files(spark: SparkSession, location: str, name: str) -> list[Path]:
+    """The files of a published table, by name."""
+    (folder,) = current_version(spark, location).tables[name].paths
+    return sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+
+
 def _sort_key(values: Iterable) -> tuple:
     """Exact values first, so that rounding errors rarely decide the order."""
     values = list(values)
