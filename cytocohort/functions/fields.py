@@ -1,5 +1,7 @@
 """Reading the raw text fields of a sample sheet."""
 
+from collections.abc import Sequence
+
 from cytocohort.functions.sql import literal, one_of
 
 # What spreadsheets and data tools write in place of a value. Case and spaces count: the
@@ -32,6 +34,9 @@ NOT_GIVEN = "nan"
 # Decimal or scientific notation between optional spaces. A bare cast would also take "7d".
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\z"
 
+# The usual case, which is cheaper to recognize and to convert.
+_PLAIN_DIGITS = r"\A[0-9]{1,15}+\z"
+
 # Below this size a double holds every whole number exactly.
 NUMBER_LIMIT = 1e15
 
@@ -54,10 +59,21 @@ def text_or_not_given(field: str) -> str:
 def number(field: str) -> str:
     """The field's value as a double, or null if it isn't a number."""
     value = f"try_cast({field} AS double)"
-    in_range = f"abs({value}) < {literal(NUMBER_LIMIT)}"
-    return f"if({field} RLIKE {literal(NUMBER_PATTERN)} AND {in_range}, {value}, NULL)"
+    return f"""CASE
+        WHEN {field} RLIKE {literal(_PLAIN_DIGITS)} THEN double(try_cast({field} AS bigint))
+        WHEN {field} RLIKE {literal(NUMBER_PATTERN)} AND abs({value}) < {literal(NUMBER_LIMIT)}
+        THEN {value} END"""
 
 
 def truncated_number(field: str) -> str:
     """The field's value cut toward zero to a bigint, or null if it isn't a number."""
     return f"CAST({number(field)} AS bigint)"
+
+
+def numbers(fields: Sequence[str]) -> str:
+    """A select-list entry: the array of each field's `number`.
+
+    The array comes out of a one-row generator, because the optimizer would otherwise copy the
+    parsing, which is most of the cost of reading a sheet, into every filter on one of its values.
+    """
+    return f"explode(array(transform(array({', '.join(fields)}), raw -> {number('raw')})))"

@@ -36,6 +36,11 @@ def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether some condition holds; false if there are none."""
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
 def names_where(conditions: Mapping[str, str]) -> str:
     """The names whose condition holds, sorted and joined with commas; empty if there are none."""
     names = (f"if({conditions[name]}, {literal(name)}, NULL)" for name in sorted(conditions))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytocohort.functions.sql import array_of, exprs, over
 from cytocohort.operators.rows import union_all
@@ -34,7 +35,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Put a column `name` first that counts a file scan's rows by file name, then position.
 
-    Only one summary row for each piece of a file is sorted, not the rows themselves.
+    The rows are neither sorted nor shuffled. Their offsets are: one for each piece of a file, a
+    list no longer than the one that Spark holds to plan the scan.
     """
     piece = ["_file", "_offset"]
     placed = materialize(
@@ -50,8 +52,11 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
         .agg(*exprs("count(*) AS size", "max(_place) AS last_place"))
         .selectExpr(*piece, f"sum(size) {over(order=piece)} - last_place AS _shift")
     )
-    numbered = placed.join(shifts, piece).selectExpr(f"_place + _shift AS `{name}`", "*")
-    return numbered.drop(*piece, "_place", "_shift")
+    return (
+        placed.join(F.broadcast(shifts), piece)
+        .selectExpr(f"_place + _shift AS `{name}`", "*")
+        .drop(*piece, "_place", "_shift")
+    )
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], limit: int, name: str) -> DataFrame:

@@ -8,22 +8,21 @@ carries the result from each block to the next.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cytocohort.functions.sql import all_of, exprs, over
+from cytocohort.functions.sql import exprs, over
 from cytocohort.sources.scratch import materialize
 
 BLOCK = "_block"
 
-# A million rows to a block leave a million summary rows for a group of a million million.
+# By default, a group of a hundred billion rows leaves a million summary rows.
 BLOCK_ROWS_SETTING = "spark.cytocohort.blockRows"
-DEFAULT_BLOCK_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 100_000
 
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # How a block's own running value combines with that of the blocks before it, which may be null.
-_CARRY = {"sum": "{own} + coalesce({earlier}, 0)", "min": "least({own}, {earlier})"}
+_CARRY = {"sum": "{x}_own + coalesce({x}_before, 0)", "min": "least({x}_own, {x}_before)"}
 
 
 def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -49,24 +48,25 @@ def accumulate(
     For each column `x`, adds `x_so_far`, up to and including the row, and `x_total`, over its
     whole group.
     """
-    keys = [*groups, BLOCK]
-    earlier_blocks, own_block = over(groups, [BLOCK], BEFORE_HERE), over(keys, order, UP_TO_HERE)
+    # One key for the window and the join lets them share a shuffle, and matches null groups.
+    pieces = blocks.selectExpr("*", f"struct({', '.join([BLOCK, *groups])}) AS _piece")
     summaries = (
-        blocks.groupBy(*keys)
+        pieces.groupBy("_piece")
         .agg(*exprs(*(f"{function}({x}) AS {x}" for x in columns)))
+        .selectExpr("*", "_piece.*")
         .selectExpr(
-            *(f"{key} AS _of_{key}" for key in keys),
-            *(f"{function}({x}) {earlier_blocks} AS {x}_earlier" for x in columns),
+            "_piece",
+            *(f"{function}({x}) {over(groups, [BLOCK], BEFORE_HERE)} AS {x}_before" for x in columns),
             *(f"{function}({x}) {over(groups)} AS {x}_total" for x in columns),
         )
     )
-    carry = _CARRY[function]
+    within = (f"{function}({x}) {over(['_piece'], order, UP_TO_HERE)} AS {x}_own" for x in columns)
     return (
-        blocks.selectExpr("*", *(f"{function}({x}) {own_block} AS {x}_own" for x in columns))
-        .join(summaries, F.expr(all_of(f"{key} <=> _of_{key}" for key in keys)))
+        pieces.selectExpr("*", *within)
+        .join(summaries, "_piece")
         .selectExpr(
             *blocks.columns,
-            *(carry.format(own=f"{x}_own", earlier=f"{x}_earlier") + f" AS {x}_so_far" for x in columns),
+            *(f"{_CARRY[function].format(x=x)} AS {x}_so_far" for x in columns),
             *(f"{x}_total" for x in columns),
         )
     )

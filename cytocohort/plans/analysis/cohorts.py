@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cytocohort.functions.sql import all_of, one_of
+from cytocohort.functions.sql import all_of, any_of, one_of
 from cytocohort.functions.text import folded
 from cytocohort.schema import DAY
 
@@ -31,9 +31,13 @@ class Cohort:
         """The SQL condition for each column."""
         return {column: _matches(column, values) for column, values in self.criteria.items()}
 
+    def condition(self) -> str:
+        """The SQL condition for all criteria together."""
+        return all_of(self.conditions().values())
+
     def members(self, samples: DataFrame) -> DataFrame:
         """The rows that meet all criteria."""
-        return samples.where(all_of(self.conditions().values()))
+        return samples.where(self.condition())
 
 
 def _matches(column: str, values: Sequence[str | int]) -> str:
@@ -63,6 +67,7 @@ HEADLINE = Cohort(
     {"condition": ["melanoma"], "sample_type": ["PBMC"], "response": ["yes"], DAY: [0], "sex": MALE},
 )
 STANDARD_COHORTS = (RESPONSE, BASELINE, HEADLINE)
+IN_A_STANDARD_COHORT = any_of(cohort.condition() for cohort in STANDARD_COHORTS)
 
 # What is known of the compared patients before treatment, and so could predict their response.
 PRETREATMENT = RESPONSE.where(**{DAY: [0]})

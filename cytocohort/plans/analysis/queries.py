@@ -13,7 +13,7 @@ _LONG_COLUMNS = ("project", "subject", "age", "sex", "sample", *LABELS, DAY, "po
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as one long table: every count with its sample's and patient's details."""
-    return frames.long_counts(open_store(spark, data_dir)).select(*_LONG_COLUMNS)
+    return relative_frequency(spark, data_dir).select(*_LONG_COLUMNS)
 
 
 def reconstruct_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,9 @@ Ids count from 1 in code-point order of the natural keys, so the same sheet alwa
 store.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import array_of
@@ -11,6 +14,7 @@ from cytocohort.operators.joins import lookup
 from cytocohort.operators.numbering import number_rows
 from cytocohort.operators.rows import first_per_key
 from cytocohort.schema import DAY, LABELS, POPULATIONS
+from cytocohort.session import run_together
 from cytocohort.sources.store import Store
 
 # A subject code identifies a patient only within its project.
@@ -40,26 +44,31 @@ def number_projects(rows: DataFrame, first_id: int = 1) -> DataFrame:
     return number_rows(rows.select("project").distinct(), ["project"], "project_id", first_id)
 
 
-def count_rows(numbered: DataFrame, first_id: int = 1) -> DataFrame:
-    """Five `cell_counts` rows for each numbered sample.
+def count_rows(numbered: DataFrame, first_id: int = 1, carried: Sequence[str] = ()) -> DataFrame:
+    """Five `cell_counts` rows for each numbered sample, with its `carried` columns.
 
     Their ids follow from the sample's number, so the largest table is never sorted or shuffled.
     """
     names = sorted(POPULATIONS)
-    return numbered.selectExpr(
-        "sample_no", "sample", f"posexplode(array({', '.join(names)})) AS (position, count)"
-    ).selectExpr(
+    counts = f"posexplode(array({', '.join(names)})) AS (position, count)"
+    return numbered.selectExpr("*", counts).selectExpr(
         f"{first_id} + (sample_no - 1) * {len(names)} + position AS cell_count_id",
         "sample AS sample_id",
         f"{array_of(names)}[position] AS population",
         "count",
+        *carried,
     )
 
 
 def normalize(numbered: DataFrame) -> Store:
     """The store that holds exactly these numbered samples."""
-    patients = number_patients(numbered)
-    projects = number_projects(patients)
+    projects, patients = run_together(
+        numbered.sparkSession,
+        {
+            "projects": partial(number_projects, numbered),
+            "patients": partial(number_patients, numbered),
+        },
+    ).values()
     in_projects = lookup(patients, projects, ["project"], spread_by="patient_id")
     patient_ids = patients.select(*PATIENT_KEY, "patient_id")
     samples = lookup(numbered, patient_ids, PATIENT_KEY, spread_by="sample")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cytocohort.functions.fields import (
     is_missing,
+    numbers,
     text_or_not_given,
     text_or_null,
     truncated_number,
@@ -26,27 +27,35 @@ _DEFECTS = {
 
 def _typed(name: str) -> str:
     if name in NUMERIC_COLUMNS:
-        return truncated_number(name)
+        return f"CAST(_numbers[{NUMERIC_COLUMNS.index(name)}] AS bigint)"
     return text_or_null(name) if name in ("project", "sex") else text_or_not_given(name)
 
 
 def typed_rows(sheet: DataFrame, *carried: str) -> DataFrame:
-    """Every row with the store's types, `loadable`, `bad_columns` and the `carried` expressions.
+    """Every row with the store's types, its `carried` columns, `loadable` and `bad_columns`.
 
     Numbers are cut toward zero. A missing project, age or sex is null, and other missing text is
     `nan`. Nothing is trimmed and no case changes.
     """
-    typed = sheet.selectExpr(
-        "line_no",
-        *(f"{_typed(name)} AS {name}" for name in SHEET_COLUMNS),
-        f"NOT {is_missing('age')} AS age_given",
-        *carried,
+    return (
+        sheet.selectExpr("*", f"{numbers(NUMERIC_COLUMNS)} AS _numbers")
+        .selectExpr(
+            "line_no",
+            *(f"{_typed(name)} AS {name}" for name in SHEET_COLUMNS),
+            f"NOT {is_missing('age')} AS age_given",
+            *carried,
+        )
+        .selectExpr(
+            "* EXCEPT (age_given)",
+            f"{all_of(f'NOT ({defect})' for defect in _DEFECTS.values())} AS loadable",
+            f"nullif({names_where(_DEFECTS)}, '') AS bad_columns",
+        )
     )
-    return typed.selectExpr(
-        "*",
-        f"{all_of(f'NOT ({defect})' for defect in _DEFECTS.values())} AS loadable",
-        f"nullif({names_where(_DEFECTS)}, '') AS bad_columns",
-    ).drop("age_given")
+
+
+def typed_and_raw_rows(sheet: DataFrame) -> DataFrame:
+    """`typed_rows`, with all columns of the row as it came in a struct `_raw`."""
+    return typed_rows(sheet.selectExpr("*", "struct(*) AS _raw"), "_raw")
 
 
 def kept_rows(sheet: DataFrame, columns: tuple[str, ...] = SHEET_COLUMNS) -> DataFrame:
@@ -70,7 +79,7 @@ def set_aside_rows(sheet: DataFrame, kept: DataFrame) -> DataFrame:
     It is `bad_field`, with the `bad_columns`, or `repeated_sample`, with the `kept_line_no`.
     """
     repeated = kept.where("n_rows > 1").selectExpr("sample", "line_no AS kept_line_no")
-    typed = typed_rows(sheet, "struct(*) AS raw")
+    typed = typed_and_raw_rows(sheet)
     verdict = {
         "reason": "if(loadable, 'repeated_sample', 'bad_field')",
         "bad_columns": "bad_columns",
@@ -80,7 +89,7 @@ def set_aside_rows(sheet: DataFrame, kept: DataFrame) -> DataFrame:
         lookup(typed, repeated, ["sample"], "left", spread_by="line_no")
         .where("NOT loadable OR line_no > kept_line_no")
         .select(
-            *(typed.raw[name].alias(name) for name in sheet.columns if name not in verdict),
+            *(typed["_raw"][name].alias(name) for name in sheet.columns if name not in verdict),
             *exprs(*(f"{value} AS {name}" for name, value in verdict.items())),
         )
     )

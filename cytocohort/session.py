@@ -1,6 +1,6 @@
 """Starting Spark, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -23,12 +23,14 @@ def build_session(
 
 
 def run_together(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
-    """Call `job` for all names at once, so that small jobs fill the cores that large ones leave.
+    """Run independent steps at once, so that small ones fill the cores that large ones leave.
 
-    Waits for every call to end, even if one of them fails.
+    Waits for every step to end, even if one of them fails.
     """
     with ThreadPoolExecutor() as pool:
-        calls = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: call.result() for name, call in calls.items()}
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+        }
+    return {name: step.result() for name, step in running.items()}

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,7 +74,8 @@ class Draft(Version):
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several Parquet tables side by side, and return them as written."""
-        return run_together(self.spark, lambda name: self.write(name, tables[name]), tables)
+        writes = {name: partial(self.write, name, rows) for name, rows in tables.items()}
+        return run_together(self.spark, writes)
 
     def commit(self) -> None:
         """Make this the current version."""

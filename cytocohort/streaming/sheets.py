@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cytocohort.functions.numeric import utc_date
 from cytocohort.functions.fields import NOT_GIVEN
-from cytocohort.functions.sql import all_of, exprs
+from cytocohort.functions.numeric import utc_date
+from cytocohort.functions.sql import exprs
 from cytocohort.operators.rows import first_per_key
 from cytocohort.plans.analysis.baseline import BREAKDOWN_KEY, breakdown_members
 from cytocohort.plans.analysis.cohorts import BASELINE, RESPONSE
 from cytocohort.plans.analysis.frames import shares
-from cytocohort.plans.loading.sheet import typed_rows
+from cytocohort.plans.loading.sheet import typed_and_raw_rows, typed_rows
 from cytocohort.schema import POPULATIONS, SHEET_COLUMNS
 from cytocohort.sources.scratch import materialize
 from cytocohort.sources.versions import Draft
@@ -42,8 +42,8 @@ class SheetLoad(LiveTables):
     merges = {"samples": _first_lines, "quarantine": append_only}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return typed_rows(stream, "struct(*) AS raw").selectExpr(
-            "line_no", *SHEET_COLUMNS, "loadable", "bad_columns", "if(loadable, NULL, raw) AS raw"
+        return typed_and_raw_rows(stream).selectExpr(
+            "line_no", *SHEET_COLUMNS, "loadable", "bad_columns", "if(loadable, NULL, _raw) AS raw"
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
@@ -64,7 +64,7 @@ class ArmMeans(LiveTables):
     merges = {"samples": _first_lines, "sums": _per_key("sum", ["population", "response"])}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        in_cohort = all_of(RESPONSE.conditions().values())
+        in_cohort = RESPONSE.condition()
         measured = f"struct(lower(response) AS response, {', '.join(POPULATIONS)})"
         return typed_rows(stream).selectExpr(
             "sample", "line_no", "loadable", f"if({in_cohort}, {measured}, NULL) AS measured"
@@ -120,9 +120,10 @@ class DailyIntake(LiveTables):
     merges = {"intake": _per_key("max", ["sent_date", "project"])}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        dated = typed_rows(stream.where("sent_at IS NOT NULL"), f"{utc_date('sent_at')} AS sent_date")
+        dated = stream.selectExpr("*", f"{utc_date('sent_at')} AS sent_date")
         return (
-            dated.fillna({"project": NOT_GIVEN})
+            typed_rows(dated.where("sent_at IS NOT NULL"), "sent_date")
+            .fillna({"project": NOT_GIVEN})
             .groupBy("sent_date", "project")
             .agg(*exprs("count(*) AS n_rows", "count_if(NOT loadable) AS n_unloadable"))
         )
