@@ -50,6 +50,12 @@ def _load_files(spark: SparkSession, folder: str, store: str) -> None:
     loaded.read("uploads").groupBy("status").count().show()
 
 
+def _scan_files(spark: SparkSession, folder: str, output: str) -> None:
+    """Count the readable records in a folder of CSV files, and list the files that are refused."""
+    print(loading.scan_uploads(read_upload_files(spark, folder), output).count(), "records")
+    current_version(spark, output).read("refused_files").show(truncate=False)
+
+
 def _verify(spark: SparkSession, sheet_path: str, store: str, report: str) -> None:
     """Check that the store gives back the sheet, and show some rows that differ."""
     verify_round_trip(spark, sheet_path, store, report).show()
@@ -125,6 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", loading.load_sheet, "sheet_path", "store")
     command("reload", _reload, "sheet_path", "store")
     command("load-files", _load_files, "folder", "store")
+    command("scan-files", _scan_files, "folder", "output")
     command("verify", _verify, "sheet_path", "store", "report")
     command("analyze", publishing.publish_analysis, "store", "output")
     command("dashboard", _dashboard, "results")

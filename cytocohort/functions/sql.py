@@ -11,6 +11,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """Select-list entries that give each expression its name."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
 def literal(value: str | int | float) -> str:
     """A text, bigint or double constant."""
     if isinstance(value, str):

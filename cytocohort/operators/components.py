@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
     for leaders in reversed(passes):
         of_leaders = labels.withColumnRenamed("node", "leader")
-        labelled = lookup(leaders, of_leaders, ["leader"], "left", spread_by="node")
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
+        joined = lookup(leaders, of_leaders, ["leader"], "left", spread_by="node")
+        labels = materialize(joined.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 

@@ -36,6 +36,7 @@ def rank_sums(
     into the pairs within a sorted block and those between blocks, so no pair is ever formed.
     """
     keys = [*groups, BLOCK]
+    additive = ("n_yes", "n_no", "ties", "n_distinct", "n_rows")
     counts = tally(rows, groups, value, {"yes": yes, "no": no, "n": "true"})
     return (
         sorted_blocks(counts, [*groups, value])
@@ -46,7 +47,7 @@ def rank_sums(
         .groupBy(*groups)
         .agg(
             F.expr("sum(u + n_yes * coalesce(no_earlier, 0D)) AS u"),
-            *exprs(*(f"sum({x}) AS {x}" for x in ("n_yes", "n_no", "ties", "n_distinct", "n_rows"))),
+            *exprs(*(f"sum({x}) AS {x}" for x in additive)),
         )
     )
 

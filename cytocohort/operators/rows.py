@@ -15,7 +15,7 @@ from cytocohort.functions.sql import exprs, literal
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: str, among: str = "true"
 ) -> DataFrame:
-    """The whole row with the lowest `order` for each key, and `n_rows`, the number it beat plus 1.
+    """The whole row with the lowest `order` for each key, and the key's `n_rows`.
 
     Only rows that meet `among` take part; unlike a filter, the condition isn't pushed down to
     have its inputs computed twice. Each task sends on one row per key, however often it repeats.

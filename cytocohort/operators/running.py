@@ -50,13 +50,14 @@ def accumulate(
     """
     # One key for the window and the join lets them share a shuffle, and matches null groups.
     pieces = blocks.selectExpr("*", f"struct({', '.join([BLOCK, *groups])}) AS _piece")
+    earlier_blocks = over(groups, [BLOCK], BEFORE_HERE)
     summaries = (
         pieces.groupBy("_piece")
         .agg(*exprs(*(f"{function}({x}) AS {x}" for x in columns)))
         .selectExpr("*", "_piece.*")
         .selectExpr(
             "_piece",
-            *(f"{function}({x}) {over(groups, [BLOCK], BEFORE_HERE)} AS {x}_before" for x in columns),
+            *(f"{function}({x}) {earlier_blocks} AS {x}_before" for x in columns),
             *(f"{function}({x}) {over(groups)} AS {x}_total" for x in columns),
         )
     )

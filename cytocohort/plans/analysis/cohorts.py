@@ -64,7 +64,13 @@ BASELINE = Cohort(
 )
 HEADLINE = Cohort(
     "headline",
-    {"condition": ["melanoma"], "sample_type": ["PBMC"], "response": ["yes"], DAY: [0], "sex": MALE},
+    {
+        "condition": ["melanoma"],
+        "sample_type": ["PBMC"],
+        "response": ["yes"],
+        DAY: [0],
+        "sex": MALE,
+    },
 )
 STANDARD_COHORTS = (RESPONSE, BASELINE, HEADLINE)
 IN_A_STANDARD_COHORT = any_of(cohort.condition() for cohort in STANDARD_COHORTS)

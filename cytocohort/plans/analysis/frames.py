@@ -59,6 +59,11 @@ def counts_by_sample(cell_counts: DataFrame) -> DataFrame:
     )
 
 
+def with_total(counts: DataFrame) -> DataFrame:
+    """Make wide rows of rows with five count columns. The total is null if any of them is."""
+    return counts.selectExpr("*", f"{' + '.join(POPULATIONS)} AS total_count")
+
+
 def wide_samples(store: Store) -> DataFrame:
     """The wide row of every sample that has a count."""
     return described_samples(store).join(counts_by_sample(store.cell_counts), "sample")
@@ -110,7 +115,7 @@ def fully_counted(wide: DataFrame, at_least: int = 0) -> DataFrame:
 
 
 def pooled(wide: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Add up the samples of each key into one wide row. The sums are doubles, and can't overflow."""
+    """Add up the samples of each key into one wide row. As doubles, the sums can't overflow."""
     sums = (f"sum(CAST({name} AS double)) AS {name}" for name in (*POPULATIONS, "total_count"))
     return wide.groupBy(*keys).agg(*exprs(*sums, *aggregates))
 

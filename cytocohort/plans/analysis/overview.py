@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.functions.sql import all_of, array_of, exprs, literal, over
+from cytocohort.functions.sql import all_of, array_of, exprs, literal, named, over
 from cytocohort.plans.analysis.cohorts import IS_MALE, STANDARD_COHORTS, Cohort
 from cytocohort.plans.analysis.frames import fold_labels, share_columns
 from cytocohort.schema import DAY, LABELS, POPULATIONS
@@ -36,7 +36,7 @@ def project_totals(store: Store) -> DataFrame:
     per_patient = (
         store.samples.join(per_sample, "sample_id", "left")
         .groupBy("patient_id")
-        .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
+        .agg(*exprs(*named(figures)))
     )
     per_project = (
         store.patients.join(per_patient, "patient_id", "left")
@@ -46,7 +46,8 @@ def project_totals(store: Store) -> DataFrame:
             *exprs(*(f"sum({name}) AS {name}" for name in figures)),
         )
     )
-    return store.projects.join(per_project, "project_id", "left").fillna(0, ["n_patients", *figures])
+    all_projects = store.projects.join(per_project, "project_id", "left")
+    return all_projects.fillna(0, ["n_patients", *figures])
 
 
 def attrition(wide: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> DataFrame:
@@ -98,7 +99,7 @@ def baseline_cube(wide: DataFrame) -> DataFrame:
     )
     combinations = (
         wide.where(f"{DAY} = 0")
-        .groupBy("patient_id", *exprs(*(f"{v} AS {name}" for name, v in CUBE_DIMENSIONS.items())))
+        .groupBy("patient_id", *exprs(*named(CUBE_DIMENSIONS)))
         .agg(
             *exprs(*(f"count({p}) AS samples_{p}" for p in POPULATIONS)),
             *exprs(*(f"sum(CAST({p} AS double)) AS cells_{p}" for p in POPULATIONS)),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.numeric import percent
-from cytocohort.functions.sql import array_of, exprs
+from cytocohort.functions.sql import any_of, array_of, exprs, named
 from cytocohort.functions.text import display_label
 from cytocohort.operators.distributions import cumulative_counts, quantile
 from cytocohort.operators.false_discovery import adjust_few
@@ -30,20 +30,19 @@ _BOX = ["population", "response"]
 
 def compare_arms(samples: DataFrame) -> DataFrame:
     """One row per population: each arm's mean, median and size, and the corrected rank test."""
-    figures = {
-        **{
-            f"{name}_mean_pct": f"try_divide(sum(percentage * {arm}), sum({arm}))"
-            for arm, name in ARM_NAMES.items()
-        },
-        **{f"{name}_median_pct": quantile("percentage", 0.5, arm) for arm, name in ARM_NAMES.items()},
-    }
+    centres = {}
+    for arm, name in ARM_NAMES.items():
+        centres[f"{name}_mean_pct"] = f"try_divide(sum(percentage * {arm}), sum({arm}))"
+    for arm, name in ARM_NAMES.items():
+        centres[f"{name}_median_pct"] = quantile("percentage", 0.5, arm)
     sums = (
         cumulative_counts(shares(samples, "response"), ["population"], "percentage", ARMS)
         .groupBy("population")
-        .agg(*exprs(*RANK_SUMS, *(f"{figure} AS {name}" for name, figure in figures.items())))
+        .agg(*exprs(*RANK_SUMS, *named(centres)))
     )
     tests = mann_whitney(for_every_population(sums, zeros=["n_yes", "n_no"]))
-    return adjust_few(tests.selectExpr("population", *figures, "mannwhitney_u", "p_value", *ARM_SIZES))
+    columns = ("population", *centres, "mannwhitney_u", "p_value", *ARM_SIZES)
+    return adjust_few(tests.selectExpr(*columns))
 
 
 def arm_means(samples: DataFrame) -> DataFrame:
@@ -76,8 +75,8 @@ def chart_feed(means: DataFrame) -> DataFrame:
 
 
 def arm_counts(samples: DataFrame, *columns: str) -> DataFrame:
-    """Just the counts and `columns` of both arms, materialized for analyses that read them twice."""
-    in_arms = samples.where(" OR ".join(ARMS.values()))
+    """Just the counts and `columns` of both arms, materialized to be read more than once."""
+    in_arms = samples.where(any_of(ARMS.values()))
     return materialize(in_arms.select(*columns, "response", *POPULATIONS, "total_count"))
 
 

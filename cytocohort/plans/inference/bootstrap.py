@@ -23,6 +23,9 @@ INTERVAL = (0.025, 0.975)
 
 _POISSON_CDF = np.cumsum([exp(-1) / factorial(copies) for copies in range(16)])
 _PATIENTS_AT_ONCE = 256
+_SCHEMA = (
+    "population string, n_patients bigint, difference_pct double, ci_low double, ci_high double"
+)
 
 
 def mean_difference_intervals(
@@ -52,11 +55,8 @@ def mean_difference_intervals(
         return sum(np.tensordot(_copies(draws[c], replicates), figures[c], 1) for c in chunks)
 
     sums = sum_arrays(patients, resample, (1 + replicates, len(POPULATIONS), 5))
-    return local_rows(
-        samples.sparkSession,
-        "population string, n_patients bigint, difference_pct double, ci_low double, ci_high double",
-        ((name, *_interval(sums[:, index])) for index, name in enumerate(POPULATIONS)),
-    )
+    rows = ((name, *_interval(sums[:, index])) for index, name in enumerate(POPULATIONS))
+    return local_rows(samples.sparkSession, _SCHEMA, rows)
 
 
 def _copies(draws: np.ndarray, replicates: int) -> np.ndarray:

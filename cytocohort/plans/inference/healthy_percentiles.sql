@@ -2,8 +2,8 @@ WITH counts AS (
     SELECT *, upper(sample_type) AS kind FROM ($described_counts)
 ), donors AS (
     SELECT kind, population,
-           sum(count)::DOUBLE / nullif(sum(sum(count)) OVER (PARTITION BY patient_id, kind), 0) * 100
-               AS value
+           sum(count)::DOUBLE / nullif(sum(sum(count)) OVER (PARTITION BY patient_id, kind), 0)
+               * 100 AS value
     FROM counts
     WHERE lower(condition) = 'healthy'
     GROUP BY patient_id, kind, population

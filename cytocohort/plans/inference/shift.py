@@ -102,12 +102,12 @@ def _pairs_up_to(grid: DataFrame, searches: list[_Search]) -> DataFrame:
     moved = (
         grid.where("no > 0")
         .selectExpr("*", f"explode(CASE population {choices} END) AS difference")
-        .selectExpr("population", "step + difference AS at", "difference", "step", "0L AS yes", "no")
+        .selectExpr("population", "step + difference AS at", "difference", "0L AS yes", "no")
     )
     # A null difference sorts first, so responders count toward the rows that land on them.
-    fixed = grid.where("yes > 0").selectExpr("population", "step", "NULL", "step", "yes", "0L")
+    fixed = grid.where("yes > 0").selectExpr("population", "step", "NULL", "yes", "0L")
     return (
-        running_totals(moved.union(fixed), ["population"], ["at", "difference", "step"], ["yes"])
+        running_totals(moved.union(fixed), ["population"], ["at", "difference"], ["yes"])
         .where("no > 0")
         .groupBy("population", "difference")
         .agg(*exprs(f"sum({exact_product('no', 'yes_so_far')})"))

@@ -5,7 +5,8 @@ WITH observations AS (
     SELECT *, n_yes + n_no AS n FROM ($rank_sums) WHERE u IS NOT NULL
 ), combined AS (
     SELECT population, count(n) AS n_projects, coalesce(sum(n), 0)::BIGINT AS n_samples,
-           sum((u - n_yes * n_no / 2) / (n + 1)) / nullif(sqrt(sum(variance / (n + 1) ** 2)), 0) AS z
+           sum((u - n_yes * n_no / 2) / (n + 1))
+               / nullif(sqrt(sum(variance / (n + 1) ** 2)), 0) AS z
     FROM ($populations) LEFT JOIN strata ON test.population = population
     GROUP BY population
 )

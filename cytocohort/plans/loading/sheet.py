@@ -13,7 +13,7 @@ from cytocohort.functions.fields import (
     text_or_null,
     truncated_number,
 )
-from cytocohort.functions.sql import all_of, exprs, names_where
+from cytocohort.functions.sql import all_of, exprs, named, names_where
 from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import first_per_key
 from cytocohort.schema import DAY, NUMERIC_COLUMNS, POPULATIONS, SHEET_COLUMNS
@@ -90,7 +90,7 @@ def set_aside_rows(sheet: DataFrame, kept: DataFrame) -> DataFrame:
         .where("NOT loadable OR line_no > kept_line_no")
         .select(
             *(typed["_raw"][name].alias(name) for name in sheet.columns if name not in verdict),
-            *exprs(*(f"{value} AS {name}" for name, value in verdict.items())),
+            *exprs(*named(verdict)),
         )
     )
 

@@ -1,2 +1,29 @@
-WITH raw_rows AS (FROM sample_sheet)
-FROM ($parsed_fields)
+-- The sheet's rows with missing text as null, and numbers as doubles or else null.
+WITH given AS (
+    SELECT line_no,
+           CASE WHEN COLUMNS(* EXCLUDE (line_no, sent_at)) NOT IN ($missing_markers)
+                THEN COLUMNS(* EXCLUDE (line_no, sent_at)) END
+    FROM sample_sheet
+), parsed AS (
+    SELECT *, TRY_CAST(regexp_extract(COLUMNS('^(age|time_from_treatment_start|.*_cell|monocyte)'),
+                                      '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *\z',
+                                      1) AS DOUBLE) AS "number_\1"
+    FROM given
+), fields AS (
+    SELECT line_no, project, subject, condition, sex, treatment, response, sample, sample_type,
+           CASE WHEN abs(COLUMNS('^number_(.*)')) < 1e15 THEN COLUMNS('^number_(.*)') END AS "\1",
+           parsed.age IS NOT NULL AS age_given
+    FROM parsed
+)
+SELECT line_no, project, subject, condition, age, sex, treatment, response, sample, sample_type,
+       time_from_treatment_start, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte,
+       concat_ws(',', if(age_given AND age IS NULL, 'age', NULL),
+                      if(b_cell IS NULL, 'b_cell', NULL),
+                      if(cd4_t_cell IS NULL, 'cd4_t_cell', NULL),
+                      if(cd8_t_cell IS NULL, 'cd8_t_cell', NULL),
+                      if(monocyte IS NULL, 'monocyte', NULL),
+                      if(nk_cell IS NULL, 'nk_cell', NULL),
+                      if(project IS NULL, 'project', NULL),
+                      if(time_from_treatment_start IS NULL, 'time_from_treatment_start', NULL)
+       ) AS bad_columns
+FROM fields

@@ -5,9 +5,8 @@
 
 The project and patient terms are random and normal, with patients nested in projects. The
 overdispersion `rho` comes from the repeat samples of patients (Williams, 1982). Given `rho`, each
-patient reduces to effective hits and trials per arm, and on those rows the model is fitted by
-penalized quasi-likelihood (Breslow and Clayton, 1993). Every pass solves the patient terms inside
-the tasks, so they are never stored, and returns a few sums for each project.
+patient reduces to effective hits and trials per arm, and the model is fitted to those rows. Every
+pass solves the patient terms inside the tasks, and returns only a few sums for each project.
 """
 
 from functools import partial
@@ -25,16 +24,14 @@ from cytocohort.operators.rows import local_rows
 from cytocohort.plans.analysis.cohorts import ARMS
 from cytocohort.plans.analysis.frames import fully_counted
 from cytocohort.plans.analysis.response import arm_counts
+from cytocohort.plans.models.nested_logit import NestedLogit, Scores
 from cytocohort.schema import POPULATIONS
 from cytocohort.sources.scratch import materialize
 
-# Fitting stops when the effect and its standard error move by less than this part of the latter.
-TOLERANCE = 1e-3
 MAX_PASSES = 40
 # The model has a term for each project, and each pass ships all terms to the tasks.
 MAX_PROJECTS = 200_000
 
-_PATIENT_SUMS = 8
 _SCHEMA = """population string, n_samples bigint, n_patients bigint, n_projects bigint,
     overdispersion double, log_odds_ratio double, standard_error double, patient_variance double,
     project_variance double, converged boolean"""
@@ -55,25 +52,15 @@ def abundance_tests(samples: DataFrame) -> DataFrame:
     projects = np.sort(totals["project_id"].to_numpy())
     overall = {name: totals[f"sum({name})"].to_numpy().sum() for name in patients.columns}
 
-    fits = {}
+    models = {}
     for name in POPULATIONS:
-        hits, trials = np.array([overall[column] for column in _columns(name)]).reshape(2, 2)
+        hits, trials = np.reshape([overall[column] for column in _columns(name)], (2, 2))
         if np.all((0 < hits) & (hits < trials)):
-            fits[name] = _Fit(np.log(hits / (trials - hits)), len(projects))
-    for _ in range(MAX_PASSES):
-        active = {name: fit for name, fit in fits.items() if not fit.converged}
-        if not active:
-            break
-        summarize = partial(_sums_by_project, projects=projects, fits=active)
-        sums = sum_arrays(patients, summarize, (len(active), _PATIENT_SUMS, len(projects)))
-        for fit, fit_sums in zip(active.values(), sums):
-            fit.advance(*fit_sums)
+            models[name] = NestedLogit(hits, trials, len(projects))
+    _fit(patients, projects, models)
 
     sizes = int(overall["n_samples"]), int(overall["n_patients"]), len(projects)
-    rows = (
-        (name, *sizes, dispersions[name], *(fits[name].figures() if name in fits else [None] * 5))
-        for name in POPULATIONS
-    )
+    rows = ((p, *sizes, dispersions[p], *_estimates(models.get(p))) for p in POPULATIONS)
     p_value = two_sided_normal_p("(log_odds_ratio / standard_error)")
     estimates = local_rows(samples.sparkSession, _SCHEMA, rows)
     return adjust_few(estimates.selectExpr("*", f"{p_value} AS p_value"))
@@ -115,102 +102,32 @@ def _effective_counts(counts: DataFrame, dispersions: dict[str, float]) -> DataF
     )
 
 
-def _sums_by_project(
-    batch: pa.RecordBatch, projects: np.ndarray, fits: dict[str, "_Fit"]
+def _fit(patients: DataFrame, projects: np.ndarray, models: dict[str, NestedLogit]) -> None:
+    """Advance the populations' models together, one pass over the patients at a time."""
+    for _ in range(MAX_PASSES):
+        active = {name: model for name, model in models.items() if not model.converged}
+        if not active:
+            return
+        summarize = partial(_scores_by_project, projects=projects, models=active)
+        sums = sum_arrays(patients, summarize, (len(active), len(Scores._fields), len(projects)))
+        for model, scores in zip(active.values(), sums):
+            model.advance(Scores(*scores))
+
+
+def _scores_by_project(
+    batch: pa.RecordBatch, projects: np.ndarray, models: dict[str, NestedLogit]
 ) -> np.ndarray:
     project = np.searchsorted(projects, batch["project_id"].to_numpy())
-    figures = (
-        fit.patient_figures(project, *np.hsplit(as_matrix(batch, _columns(name)), 2))
-        for name, fit in fits.items()
-    )
-    return np.array([[np.bincount(project, x, len(projects)) for x in xs] for xs in figures])
-
-
-class _Fit:
-    """The current parameters of one population's model."""
-
-    def __init__(self, arm_log_odds: np.ndarray, n_projects: int):
-        self.intercept, self.effect = arm_log_odds[1], arm_log_odds[0] - arm_log_odds[1]
-        self.project_terms = np.zeros(n_projects)
-        self.patient_variance, self.project_variance = 0.1, 0.0
-        self.standard_error = np.inf
-        self.converged = False
-
-    def patient_figures(
-        self, project: np.ndarray, hits: np.ndarray, trials: np.ndarray
-    ) -> list[np.ndarray]:
-        """Solve each patient's own term, and return what `advance` needs the sums of."""
-        variance = self.patient_variance
-        fixed = (self.intercept + self.project_terms[project])[:, None] + [self.effect, 0]
-        term = np.zeros(len(project))
-        for _ in range(50):
-            chance = 1 / (1 + np.exp(-fixed - term[:, None]))
-            residuals, weights = hits - trials * chance, trials * chance * (1 - chance)
-            shrinkage = 1 / (1 + variance * weights.sum(axis=1))
-            step = (variance * residuals.sum(axis=1) - term) * shrinkage
-            if np.abs(step).max() < 1e-12:
-                break
-            term += np.clip(step, -1, 1)
-        score, information = residuals.sum(axis=1), weights.sum(axis=1) * shrinkage
-        return [
-            score,
-            residuals[:, 0],
-            information,
-            weights[:, 0] * shrinkage,
-            weights[:, 0] * (1 + variance * weights[:, 1]) * shrinkage,
-            score**2,
-            score * information,
-            information**2,
-        ]
-
-    def advance(self, score, effect_score, information, cross, effect_information, *squares) -> None:
-        """Take a scoring step. Each argument has one entry per project.
-
-        `score` and `information` are for a project's level, `effect_*` for the response effect,
-        `cross` for the two together, and `squares` are the patients' second moments.
-        """
-        # With the present project terms added back, the sums no longer depend on them.
-        level_score = score + information * self.project_terms
-        effect_score = effect_score + cross * self.project_terms
-        for _ in range(200):
-            shrinkage = 1 / (1 + self.project_variance * information)
-            term_variance = self.project_variance * shrinkage
-            design = np.array([information, cross]) * shrinkage
-            off_diagonal = design[1].sum()
-            covariance = np.linalg.inv(
-                [
-                    [design[0].sum(), off_diagonal],
-                    [off_diagonal, (effect_information - term_variance * cross**2).sum()],
-                ]
-            )
-            step = covariance @ [
-                level_score @ shrinkage,
-                (effect_score - term_variance * cross * level_score).sum(),
-            ]
-            residual = level_score * shrinkage - step @ design
-            terms = self.project_variance * residual
-            expected = design[0] - np.einsum("ip,ij,jp->p", design, covariance, design)
-            change = (residual**2 - expected).sum() / (design[0] ** 2).sum()
-            self.project_variance = max(self.project_variance + change / 2, 0.0)
-
-        moved = step[0] + terms - self.project_terms
-        score_squared, score_information, information_squared = squares
-        uncertainty = term_variance + shrinkage**2 * covariance[0, 0]
-        scatter = score_squared - 2 * moved * score_information + moved**2 * information_squared
-        excess = (scatter + uncertainty * information_squared - information).sum()
-        variance = max(
-            self.patient_variance + excess / information_squared.sum(), self.patient_variance / 10
-        )
-
-        error = np.sqrt(covariance[1, 1])
-        self.converged = max(abs(step[1]), abs(error - self.standard_error)) < TOLERANCE * error
-        caution = 1 / max(1.0, np.abs(moved).max(), abs(step[1]))
-        self.intercept += caution * step[0]
-        self.effect += caution * step[1]
-        self.project_terms += caution * (terms - self.project_terms)
-        self.patient_variance, self.standard_error = variance, error
-
-    def figures(self) -> tuple:
-        """The effect, its standard error, the two variances, and whether fitting converged."""
-        variances = self.patient_variance, self.project_variance
-        return self.effect, self.standard_error, *variances, bool(self.converged)
+    sums = []
+    for name, model in models.items():
+        hits, trials = np.hsplit(as_matrix(batch, _columns(name)), 2)
+        scores = model.patient_scores(project, hits, trials)
+        sums.append([np.bincount(project, figure, len(projects)) for figure in scores])
+    return np.array(sums)
+
+
+def _estimates(model: NestedLogit | None) -> tuple:
+    if model is None:
+        return None, None, None, None, None
+    variances = model.patient_variance, model.project_variance
+    return model.effect, model.standard_error, *variances, model.converged

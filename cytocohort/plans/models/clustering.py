@@ -69,9 +69,9 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
 def _draw_candidates(points: DataFrame, k: int, random: np.random.Generator) -> np.ndarray:
     """Distinct points that cover the data, rare and remote groups included."""
     pool = _draw(points.selectExpr("*", "1 AS distance"), seed=0)
-    for seed in range(1, k):
-        remote = assign(points, _spread_out(pool, np.ones(len(pool)), 2 * k, random))
-        drawn = _draw(remote.where("distance > 0"), seed)
+    for seed in range(1, k + 1):
+        anchors = _spread_out(pool, np.ones(len(pool)), 2 * k, random)
+        drawn = _draw(assign(points, anchors).where("distance > 0"), seed)
         pool = np.vstack([pool, drawn])
         if len(drawn) < DRAWS_PER_PASS:
             break
@@ -87,8 +87,8 @@ def _draw(points: DataFrame, seed: int) -> np.ndarray:
 
 def _condense(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Over all points: each centre's number of points, their mean, and the total cost."""
-    sums = sum_arrays(points, partial(_batch_sums, centres=centres), (len(centres), 7))
-    return _from_sums(sums, centres)
+    shape = (len(centres), 2 + len(POPULATIONS))
+    return _from_sums(sum_arrays(points, partial(_batch_sums, centres=centres), shape), centres)
 
 
 def _batch_sums(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
@@ -120,7 +120,9 @@ def _spread_out(
     return points[chosen]
 
 
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The cost and centres at which Lloyd's iteration on the weighted summary comes to rest."""
     previous_cost = np.inf
     while True:

@@ -58,12 +58,13 @@ def fit_components(vectors: DataFrame) -> Components:
 
 def loading_rows(spark: SparkSession, fitted: Components) -> DataFrame:
     """One row per component and population, with the part of the variance it `explained`."""
+    total = fitted.variances.sum()
     return local_rows(
         spark,
         "component int, population string, n_samples bigint, loading double, variance double, "
         "explained double",
         (
-            (index + 1, name, fitted.n_samples, loading, variance, variance / fitted.variances.sum())
+            (index + 1, name, fitted.n_samples, loading, variance, variance / total)
             for index, variance in enumerate(fitted.variances)
             for name, loading in zip(POPULATIONS, fitted.loadings[index])
         ),

@@ -86,14 +86,14 @@ def _derivatives(
     terms = np.column_stack([np.ones(len(batch)), as_matrix(batch, POPULATIONS) - centre])
     label, trains = as_matrix(batch, ["label"]), as_matrix(batch, flags)
     log_odds = terms @ coefficients.T
-    log_no = -np.logaddexp(0, log_odds)
-    chance = np.exp(log_odds + log_no)
+    log_yes, log_no = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
+    yes, no = np.exp(log_yes), np.exp(log_no)
     products = (terms[:, :, None] * terms[:, None, :]).reshape(len(batch), -1)
     return np.column_stack(
         [
-            (trains * (label * log_odds + log_no)).sum(axis=0),
-            (trains * (label - chance)).T @ terms,
-            (trains * chance * np.exp(log_no)).T @ products,
+            (trains * np.where(label, log_yes, log_no)).sum(axis=0),
+            (trains * np.where(label, no, -yes)).T @ terms,
+            (trains * yes * no).T @ products,
         ]
     )
 

@@ -140,9 +140,13 @@ class _Likelihood:
         return self.sizes / (1 + self.sizes * ratio)
 
     def _regress(self, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """The weighted moments, and the combination of variables that is the best fit's residual."""
+        """The weighted moments, and the combination of variables that is the fit's residual."""
         moments = self.within + np.tensordot(self._weights(ratio), self.between, 1)
-        return moments, np.append(-np.linalg.solve(moments[:3, :3], moments[:3, 3]), 1)
+        # At extreme ratios the equations differ hugely in scale, and can be singular in doubles.
+        scale = np.sqrt(moments.diagonal()[:3])
+        balanced = moments[:3, :3] / np.outer(scale, scale)
+        coefficients = np.linalg.lstsq(balanced, moments[:3, 3] / scale)[0] / scale
+        return moments, np.append(-coefficients, 1)
 
     def _deviance(self, ratio: float) -> float:
         moments, residual = self._regress(ratio)

@@ -1,0 +1,116 @@
+"""The steps of a binomial model with an arm effect and random project and patient terms.
+
+This is penalized quasi-likelihood (Breslow and Clayton, 1993), split in two. Tasks solve their
+patients' terms and reduce them to `Scores`; from the sums of those per project, Fisher scoring
+finds the next fixed effects, project terms and variances.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+# Fitting stops when the effect and its standard error move by less than this part of the latter.
+TOLERANCE = 1e-3
+
+_PATIENT_STEPS = 50
+_PROJECT_STEPS = 200
+
+
+class Scores(NamedTuple):
+    """Derivatives of the likelihood, with patient terms solved out. One entry per unit."""
+
+    level: np.ndarray
+    effect: np.ndarray
+    level_information: np.ndarray
+    cross_information: np.ndarray
+    effect_information: np.ndarray
+    # Products of a patient's `level` and `level_information`, for the patients' variance.
+    level_squared: np.ndarray
+    level_by_information: np.ndarray
+    information_squared: np.ndarray
+
+
+class NestedLogit:
+    """The current parameters. Arm columns come in the order yes, no."""
+
+    def __init__(self, hits: np.ndarray, trials: np.ndarray, n_projects: int):
+        yes, no = np.log(hits / (trials - hits))
+        self.intercept, self.effect, self.standard_error = no, yes - no, np.inf
+        self.project_terms = np.zeros(n_projects)
+        self.patient_variance, self.project_variance = 0.1, 0.0
+        self.converged = False
+
+    def patient_scores(self, project: np.ndarray, hits: np.ndarray, trials: np.ndarray) -> Scores:
+        """The scores of patients, given their project numbers and their counts in each arm."""
+        variance = self.patient_variance
+        fixed = (self.intercept + self.project_terms[project])[:, None] + [self.effect, 0]
+        term = np.zeros(len(project))
+        for _ in range(_PATIENT_STEPS):
+            chance = 1 / (1 + np.exp(-fixed - term[:, None]))
+            residuals, weights = hits - trials * chance, trials * chance * (1 - chance)
+            shrinkage = 1 / (1 + variance * weights.sum(axis=1))
+            step = (variance * residuals.sum(axis=1) - term) * shrinkage
+            if np.abs(step).max() < 1e-12:
+                break
+            term += step.clip(-1, 1)
+
+        residuals -= weights * step[:, None]
+        level, information = residuals.sum(axis=1), weights.sum(axis=1) * shrinkage
+        return Scores(
+            level=level,
+            effect=residuals[:, 0],
+            level_information=information,
+            cross_information=weights[:, 0] * shrinkage,
+            effect_information=weights[:, 0] * (1 + variance * weights[:, 1]) * shrinkage,
+            level_squared=level**2,
+            level_by_information=level * information,
+            information_squared=information**2,
+        )
+
+    def advance(self, sums: Scores) -> None:
+        """Move all parameters, given the patients' scores summed per project."""
+        for _ in range(_PROJECT_STEPS):
+            step, covariance, terms, variance_step = self._solve_projects(sums)
+            self.project_variance = max(self.project_variance + variance_step / 2, 0.0)
+        level_steps = step[0] + terms - self.project_terms
+        self._advance_patient_variance(sums, level_steps, covariance[0, 0])
+
+        error = np.sqrt(covariance[1, 1])
+        movement = max(abs(step[1]), abs(error - self.standard_error))
+        self.converged, self.standard_error = bool(movement < TOLERANCE * error), error
+        # The scores describe the likelihood only nearby, so no log-odds moves by more than 1.
+        caution = 1 / max(1.0, np.abs(level_steps).max(), abs(step[1]))
+        self.intercept += caution * step[0]
+        self.effect += caution * step[1]
+        self.project_terms += caution * (terms - self.project_terms)
+
+    def _solve_projects(self, sums: Scores) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """The fixed effects' step and covariance, the project terms, and their variance's step."""
+        # With the present project terms added back, the scores no longer depend on them.
+        level = sums.level + sums.level_information * self.project_terms
+        effect = sums.effect + sums.cross_information * self.project_terms
+        shrinkage = 1 / (1 + self.project_variance * sums.level_information)
+        own, cross = links = np.array([sums.level_information, sums.cross_information]) * shrinkage
+        absorbed = self.project_variance * cross
+
+        of_effect = (sums.effect_information - absorbed * sums.cross_information).sum()
+        covariance = np.linalg.pinv([[own.sum(), cross.sum()], [cross.sum(), of_effect]])
+        step = covariance @ [level @ shrinkage, (effect - absorbed * level).sum()]
+        residual = level * shrinkage - step @ links
+        expected_square = own - (links * (covariance @ links)).sum(axis=0)
+        variance_step = (residual**2 - expected_square).sum() / (own**2).sum()
+        return step, covariance, self.project_variance * residual, variance_step
+
+    def _advance_patient_variance(
+        self, sums: Scores, level_steps: np.ndarray, intercept_variance: float
+    ) -> None:
+        """Compare the patients' scatter around the new project levels with the expected one."""
+        shrinkage = 1 / (1 + self.project_variance * sums.level_information)
+        level_variance = self.project_variance * shrinkage + intercept_variance * shrinkage**2
+        scatter = (
+            sums.level_squared
+            - 2 * level_steps * sums.level_by_information
+            + (level_steps**2 + level_variance) * sums.information_squared
+        )
+        step = (scatter - sums.level_information).sum() / sums.information_squared.sum()
+        self.patient_variance = max(self.patient_variance + step, self.patient_variance / 10)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.fields import text_or_not_given, text_or_null
-from cytocohort.functions.sql import exprs
+from cytocohort.functions.sql import exprs, named
 from cytocohort.operators.components import connected_components
 from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import first_per_key
@@ -68,8 +68,9 @@ def linked_subjects(sheet: DataFrame) -> DataFrame:
     Each identity under a barcode is linked to just one of them, not to all the others, so the
     links stay as few as the rows. Only identities that have a link enter the graph.
     """
+    codes = {name: text_or_null(name) for name in (*PATIENT_KEY, "sample")}
     rows = (
-        sheet.selectExpr("line_no", *(f"{text_or_null(c)} AS {c}" for c in (*PATIENT_KEY, "sample")))
+        sheet.selectExpr("line_no", *named(codes))
         .dropna(subset=list(PATIENT_KEY))
         .selectExpr("*", "to_json(struct(project, subject)) AS node")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.functions.sql import literal, one_of
+from cytocohort.functions.sql import any_of, literal, one_of
 from cytocohort.functions.text import stripped
 from cytocohort.plans.analysis.cohorts import STANDARD_COHORTS, Cohort
 from cytocohort.schema import LABELS
@@ -13,9 +13,9 @@ from cytocohort.sources.store import Store
 
 
 def spellings(store: Store, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> DataFrame:
-    """Every stored spelling of a label or sex, and whether only padding keeps it out of a cohort."""
-    wanted = " OR ".join(
-        f"(column_name = {literal(column)} AND {one_of('canonical', map(str.lower, values))})"
+    """Every spelling of a label or sex, and whether only padding keeps it out of a cohort."""
+    wanted = any_of(
+        f"column_name = {literal(column)} AND {one_of('canonical', map(str.lower, values))}"
         for cohort in cohorts
         for column, values in cohort.criteria.items()
         if column in (*LABELS, "sex")

@@ -9,7 +9,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A load alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Join by hashing instead of sorting, once all partitions of a side are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(
@@ -31,6 +38,6 @@ def run_together(
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+            name: pool.submit(inheritable_thread_target(spark)(steps[name])) for name in steps
         }
     return {name: step.result() for name, step in running.items()}

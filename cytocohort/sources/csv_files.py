@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cytocohort.functions.fields import text_or_null
 from cytocohort.functions.sql import array_of, literal
-from cytocohort.operators.numbering import number_in_file_order
+from cytocohort.operators.numbering import number_rows
+from cytocohort.operators.rows import local_rows
 from cytocohort.schema import SHEET_COLUMNS
 from cytocohort.sources import files
 
@@ -49,12 +50,15 @@ def _fields(record: str) -> str:
 def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at a path as uploads, numbered by name. Each must be smaller than 2 GB."""
     contents = spark.read.text(files.require(spark, path), wholetext=True, recursiveFileLookup=True)
-    uploads = contents.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_modification_time AS uploaded_at",
-        "value AS content",
-    )
-    return number_in_file_order(uploads, "upload_id")
+    # The scan passes over empty files, which must be refused like any other without a header.
+    listing = local_rows(spark, "path string", zip(contents.inputFiles()))
+
+    def file_name(uri: str) -> str:
+        return f"regexp_replace({uri}, '^([^/]+:)///', '$1/') AS file_name"
+
+    numbered = number_rows(listing.selectExpr(file_name("path")), ["file_name"], "upload_id")
+    texts = contents.selectExpr(file_name("_metadata.file_path"), "value AS content")
+    return numbered.join(texts, "file_name", "left")
 
 
 def with_headers(uploads: DataFrame) -> DataFrame:

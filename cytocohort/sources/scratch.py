@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _single_machine_folder(context: SparkContext) -> str:
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise CytocohortError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return "file:" + tempfile.mkdtemp(prefix="cytocohort-")
 
@@ -50,3 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_intermediate_folders[parent]}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows on the executors for the length of a block; a lost part is computed again.
+
+    For streams, which would pile up a materialized table with every batch.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

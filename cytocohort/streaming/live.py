@@ -70,16 +70,15 @@ class LiveTables(ABC):
     def start(self, source: str, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Start or resume the stream over the Parquet files at `source`."""
         checkpoint = f"{self.location}/_checkpoint"
-        if current_version(self.spark, self.location).number and not files.exists(
-            self.spark, checkpoint
-        ):
+        has_tables = current_version(self.spark, self.location).number > 0
+        if has_tables and not files.exists(self.spark, checkpoint):
             raise CytocohortError(f"{self.location} has tables but no checkpoint to resume from")
         changes = self.changes(stream_as(self.spark, source, self.delivery, files_per_batch))
         writer = changes.writeStream.outputMode("update").foreachBatch(self._publish)
+        if trigger:
+            writer = writer.trigger(**trigger)
         with _state_on_disk(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=checkpoint
-            )
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> "LiveTables":
         """Take in all files that have arrived at `source` since the last run, and stop."""

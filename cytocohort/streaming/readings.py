@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.functions.sql import literal
 from cytocohort.operators.rows import first_per_key
-from cytocohort.plans.analysis.frames import summary
+from cytocohort.plans.analysis.frames import summary, with_total
 from cytocohort.plans.maintenance.recounts import latest_counts, with_status
-from cytocohort.schema import POPULATIONS
-from cytocohort.sources.scratch import materialize
+from cytocohort.sources.scratch import cached
 from cytocohort.sources.store import store_version
 from cytocohort.sources.versions import Draft
 from cytocohort.streaming.live import LiveTables, append_only, first_arrivals
@@ -31,9 +30,9 @@ class FeedValidation(LiveTables):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         samples = store_version(self.spark, self.store).read("samples")
-        judged = materialize(with_status(batch, samples))
-        self.merge_recent(draft, "accepted", judged.where("status = 'accepted'"))
-        self.merge_recent(draft, "quarantine", judged.where("status <> 'accepted'"))
+        with cached(batch), cached(with_status(batch, samples)) as judged:
+            self.merge_recent(draft, "accepted", judged.where("status = 'accepted'"))
+            self.merge_recent(draft, "quarantine", judged.where("status <> 'accepted'"))
 
 
 def _latest_revision(rows: DataFrame) -> DataFrame:
@@ -54,6 +53,6 @@ class SampleShares(LiveTables):
         return latest_counts(stream)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        complete = batch.dropna().selectExpr("*", f"{' + '.join(POPULATIONS)} AS total_count")
+        complete = with_total(batch).where("total_count IS NOT NULL")
         revised = summary(complete).selectExpr("*", f"{literal(draft.number)} AS revision")
         self.merge_recent(draft, "shares", revised.withColumnRenamed("sample", "sample_id"))

@@ -10,16 +10,16 @@ from cytocohort.functions.sql import exprs
 from cytocohort.operators.rows import first_per_key
 from cytocohort.plans.analysis.baseline import BREAKDOWN_KEY, breakdown_members
 from cytocohort.plans.analysis.cohorts import BASELINE, RESPONSE
-from cytocohort.plans.analysis.frames import shares
+from cytocohort.plans.analysis.frames import shares, with_total
 from cytocohort.plans.loading.sheet import typed_and_raw_rows, typed_rows
 from cytocohort.schema import POPULATIONS, SHEET_COLUMNS
-from cytocohort.sources.scratch import materialize
+from cytocohort.sources.scratch import cached
 from cytocohort.sources.versions import Draft
 from cytocohort.streaming.live import LiveTables, Merge, append_only, first_arrivals
 
 
-def _first_lines(rows: DataFrame, among: str = "true") -> DataFrame:
-    return first_per_key(rows, ["sample"], "line_no", among).drop("n_rows")
+def _first_lines(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["sample"], "line_no").drop("n_rows")
 
 
 def _per_key(function: str, keys: Sequence[str]) -> Merge:
@@ -71,30 +71,31 @@ class ArmMeans(LiveTables):
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = _first_lines(batch.where("loadable").drop("loadable"))
-        known = draft.base.read("samples") if draft.base.number else arrivals.limit(0)
-        holders = _first_lines(known.join(arrivals, "sample", "semi"))
-        winners = materialize(
+        with cached(_first_lines(batch.where("loadable").drop("loadable"))) as arrivals:
+            known = draft.base.read("samples") if draft.base.number else arrivals.limit(0)
+            holders = _first_lines(known.join(arrivals, "sample", "semi"))
+            entries = self._share_entries(arrivals, holders)
+            sums = self.merge_all(draft, "sums", self.merges["sums"](entries))
+            self.merge_recent(draft, "samples", arrivals)
+        mean = "CAST(sum_pct AS double) / n_samples AS mean_pct"
+        draft.write("means", sums.where("n_samples > 0").selectExpr("* EXCEPT (sum_pct)", mean))
+
+    @staticmethod
+    def _share_entries(arrivals: DataFrame, holders: DataFrame) -> DataFrame:
+        """The shares of the arrivals that win, and negated, those of the rows they displace."""
+        signed = (
             arrivals.join(holders.selectExpr("sample", "struct(*) AS holder"), "sample", "left")
             .where("holder IS NULL OR line_no < holder.line_no")
-            .selectExpr(*arrivals.columns, "holder.measured AS displaced")
-        )
-        self.merge_recent(draft, "samples", winners.drop("displaced"))
-
-        signed = winners.selectExpr("stack(2, 1L, measured, -1L, displaced) AS (sign, row)")
-        wide = signed.select("sign", "row.*").selectExpr(
-            "*", f"{' + '.join(POPULATIONS)} AS total_count"
+            .selectExpr("stack(2, 1L, measured, -1L, holder.measured) AS (sign, row)")
+            .select("sign", "row.*")
         )
         # Decimals add up exactly, so taking a share out again leaves no trace of it.
-        entries = shares(wide, "sign", "response").selectExpr(
+        return shares(with_total(signed), "sign", "response").selectExpr(
             "population",
             "response",
             "sign AS n_samples",
             "CAST(sign * percentage AS decimal(38, 18)) AS sum_pct",
         )
-        sums = self.merge_all(draft, "sums", self.merges["sums"](entries))
-        mean = "CAST(sum_pct AS double) / n_samples AS mean_pct"
-        draft.write("means", sums.where("n_samples > 0").selectExpr("* EXCEPT (sum_pct)", mean))
 
 
 class BaselineCounts(LiveTables):

@@ -69,10 +69,9 @@ def store_tables(samples: list[dict]) -> dict[str, list[dict]]:
         if count is not None
     ]
     patients = {row["patient_id"]: row for row in rows}
+    projects = {row["project_id"] for row in rows}
     return {
-        "projects": [
-            {"project_id": key, "project_code": f"p{key}"} for key in {r["project_id"] for r in rows}
-        ],
+        "projects": [{"project_id": key, "project_code": f"p{key}"} for key in projects],
         "patients": [{**row, "subject_code": f"u{key}"} for key, row in patients.items()],
         "samples": rows,
         "cell_counts": [{**row, "cell_count_id": key} for key, row in enumerate(counts, 1)],
@@ -83,7 +82,8 @@ _NO_BREAK, _WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 # The last two sort one way by code point and the other way in UTF-16.
 _PROJECTS = ["alpha", "Alpha", "007", "NA", "a, b", "Ｚ", "𝐀"]
 _SUBJECTS = ["pt1", "pt2", "pt10", "pt1 ", "0042", "nan", "é", 'o"b', "a\\b", "N/A", "x", "y"]
-_BARCODES = ["", "nan", "NA", " s", "s ", "S", "a,b", 'q"q', "b\\", "l\nf", "c\r\nl", "#1", "𝐀", "Ｚ"]
+_BARCODES = ["", "nan", "NA", " s", "s ", "S", "a,b", 'q"q', "b\\", "l\nf", "c\r\nl"]
+_BARCODES += ["#1", "𝐀", "Ｚ"]
 _SEXES = ["M", "M", "male", "MALE", "m ", "F", "F", "Female", "", None]
 _LABELS = {
     "condition": ["melanoma"] * 8 + ["MELANOMA", "melanoma\t", "healthy", "Healthy", "MÉL", "nan"],
@@ -113,7 +113,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "lab_uploads": [_awkward_upload(random, key, sheet) for key in range(1, 80)],
         "count_feed": _awkward_feed(random, barcodes),
         "withdrawals": [
-            {"request_id": key, "requested_at": START, **target} for key, target in enumerate(targets)
+            {"request_id": key, "requested_at": START, **ids} for key, ids in enumerate(targets)
         ],
     }
 
@@ -193,18 +193,19 @@ def _awkward_upload(random: Random, upload_id: int, sheet: list[dict]) -> dict:
         writer.writerow(random.choice([record] * 25 + [record[:-1], [*record, ""]]))
     content = random.choice(["", "", "\N{BYTE ORDER MARK}", "\r\n"]) + text.getvalue()
     content = random.choice([content] * 8 + [content.rstrip(), content + 'x,"cut\n', "", None])
-    return {"upload_id": upload_id, "file_name": "run.csv", "uploaded_at": START, "content": content}
+    return {"upload_id": upload_id, "file_name": "a.csv", "uploaded_at": START, "content": content}
 
 
 def _awkward_feed(random: Random, barcodes: list[str]) -> list[dict]:
     measured = [*barcodes[:30], *barcodes[-8:], *["s1"] * 15, "unknown", None]
+    times = [START + timedelta(days=day) for day in range(3)]
     readings = [
         {
             "reading_id": key,
             "sample_id": random.choice(measured),
             "population": random.choice([*POPULATIONS * 6, "B_cell", "monocyte ", "", None]),
             "count": random.choice([None, -1, 0, 0, 0, 1, 2, 700]),
-            "measured_at": random.choice([None, *(START + timedelta(days=i // 3) for i in range(9))]),
+            "measured_at": random.choice([None, *times * 3]),
             "received_at": START,
         }
         for key in range(800)

@@ -26,7 +26,10 @@ def split_records(content: str | None) -> tuple[list[list[str]], bool]:
         if state == "quoted":
             if char is None:
                 return records, True
-            state, fields[-1] = ("closed", fields[-1]) if char == '"' else (state, fields[-1] + char)
+            if char == '"':
+                state = "closed"
+            else:
+                fields[-1] += char
         elif char == '"' and state != "plain":
             fields[-1] += '"' * (state == "closed")
             state = "quoted"
@@ -106,7 +109,7 @@ def test_files_load_as_a_whole_or_not_at_all(spark, data_dir, tmp_path):
             stored |= samples
             accepted += [records[row["line_no"]] for row in rows]
 
-    store = jobs.load_uploads(read_delivery(spark, data_dir, "lab_uploads"), str(tmp_path / "store"))
+    store = jobs.load_uploads(read_delivery(spark, data_dir, "lab_uploads"), f"{tmp_path}/store")
     assert tuples_of(store.read("uploads").drop("file_name")) == expected
     as_one_sheet = write_folder(tmp_path / "accepted", sample_sheet=accepted)
     assert_same_rows(rows_of(store.read("samples")), run_sql(as_one_sheet, sql_of("samples_table")))
@@ -121,7 +124,8 @@ def test_random_text_is_split_and_refused_like_the_plain_reader_does(spark, tmp_
     def noise(most: int) -> str:
         return "".join(random.choices(pieces, k=random.randint(0, most)))
 
-    folder = folder_of(tmp_path, [f"{noise(1)}{HEADER}{noise(1)}\n{noise(12)}" for _ in range(6000)])
+    contents = [f"{noise(1)}{HEADER}{noise(1)}\n{noise(12)}" for _ in range(6000)]
+    folder = folder_of(tmp_path, contents)
     records = jobs.scan_uploads(read_delivery(spark, folder, "lab_uploads"), f"{folder}/report")
     assert_same_rows(rows_of(records), expected_records(folder))
     refused = current_version(spark, f"{folder}/report").read("refused_files")
@@ -140,7 +144,7 @@ def test_a_bulk_upload_with_a_huge_field_is_read_whole(spark, tmp_path):
 def test_files_from_a_path(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
-    contents = {"a.csv": TEN_SAMPLES, "b.csv": "x,y\n", "c.csv": TEN_SAMPLES, "d.csv": ""}
+    contents = {"a.csv": TEN_SAMPLES, "b.csv": "x,y\n", "c é%.csv": TEN_SAMPLES, "d.csv": ""}
     for name, content in contents.items():
         (folder / name).write_text(content)
     store = jobs.load_uploads(read_upload_files(spark, str(folder)), str(tmp_path / "store"))
@@ -148,6 +152,7 @@ def test_files_from_a_path(spark, tmp_path):
         (1, "loaded", 10),
         (2, "missing_columns", 0),
         (3, "loaded", 0),
+        (4, "missing_columns", 0),
     ]
     with pytest.raises(MissingInputError):
         read_upload_files(spark, str(tmp_path / "absent"))

@@ -68,7 +68,8 @@ def test_normal_p_is_accurate_far_into_the_tail(spark):
 @given(st.integers(1, 5), st.integers(0, 6))
 def test_exact_u_matches_enumeration(small, extra):
     large = small + extra
-    ways = Counter(sum(ranks) - comb(small, 2) for ranks in combinations(range(small + large), small))
+    orderings = combinations(range(small + large), small)
+    ways = Counter(sum(ranks) - comb(small, 2) for ranks in orderings)
     for u in ways:
         tail = min(sum(n for v, n in ways.items() if side * v <= side * u) for side in (1, -1))
         assert ExactU(small).p_value(large, u) == pytest.approx(min(1, 2 * tail / ways.total()))
@@ -84,7 +85,8 @@ def test_exact_u_beyond_its_table_matches_the_full_expansion(small):
         for u in range(part, len(ways)):
             ways[u] += ways[u - part]
     for u in (len(ways) // 2, len(ways) - 2):
-        assert ExactU(small).p_value(large, u) == 2 * sum(ways[: u + 1]) / comb(small + large, small)
+        expected = 2 * sum(ways[: u + 1]) / comb(small + large, small)
+        assert ExactU(small).p_value(large, u) == expected
 
 
 def test_exact_u_takes_a_huge_second_arm():

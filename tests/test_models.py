@@ -100,8 +100,9 @@ def test_mixed_model_is_at_the_peak_of_the_dense_likelihood(spark, filled_dir):
     ],
 )
 def test_mixed_model_without_a_maximum(spark, tmp_path, visits):
+    arms = ["no", "yes"]
     samples = [
-        {"patient_id": p, "response": ["no", "yes"][p % 2], DAY: day, "counts": [b, 67 - b, 7, 13, 13]}
+        {"patient_id": p, "response": arms[p % 2], DAY: day, "counts": [b, 67 - b, 7, 13, 13]}
         for p, day, b in visits
     ]
     fits = queries.mixed_effects_response(spark, folder_of(tmp_path, samples))
@@ -167,7 +168,8 @@ def test_project_effects_minimize_the_penalized_squares(spark, filled_dir, tmp_p
         mean_pct=("percentage", "mean"),
         adjusted_mean_pct=("adjusted_pct", "mean"),
     )
-    assert_same_rows(rows_of(queries.project_effect_fit(spark, filled_dir)), means.to_dict("records"))
+    found = rows_of(queries.project_effect_fit(spark, filled_dir))
+    assert_same_rows(found, means.to_dict("records"))
     written = jobs.remove_project_effects(spark, filled_dir, str(tmp_path)).read("adjusted_shares")
     assert_same_rows(rows_of(written), shares[written.columns].to_dict("records"))
 
@@ -178,7 +180,8 @@ def test_project_effects_solved_on_the_cluster(spark, tmp_path):
         for i in range(11)
     ]
     folder = folder_of(tmp_path, samples)
-    fitted = fit_project_effects(fold_labels(wide_samples(open_store(spark, folder))), local_cells=0)
+    wide = fold_labels(wide_samples(open_store(spark, folder)))
+    fitted = fit_project_effects(wide, local_cells=0)
     found = {(row.project, row.population): row.effect for row in fitted.collect()}
     assert found == pytest.approx(dense_project_effects(stored_shares(folder)))
 
@@ -303,10 +306,11 @@ def test_components_match_a_dense_decomposition(spark, filled_dir, tmp_path):
     _, lengths, axes = np.linalg.svd(centred, full_matrices=False)
     axes *= np.sign([[max(axis, key=abs)] for axis in axes])
     variances = lengths**2 / (len(rows) - 1)
+    explained = variances / variances.sum()
 
     published = jobs.find_components(spark, filled_dir, str(tmp_path))
     assert tuples_of(published.read("loadings")) == [
-        pytest.approx((k + 1, name, len(rows), loading, variances[k], variances[k] / sum(variances)))
+        pytest.approx((k + 1, name, len(rows), loading, variances[k], explained[k]))
         for k in range(4)
         for name, loading in sorted(zip(POPULATIONS, axes[k]))
     ]

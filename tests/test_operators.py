@@ -121,7 +121,7 @@ def test_false_discovery_correction_follows_its_definition(spark, adjust, p_valu
 
 
 def test_first_row_wins_with_its_nulls(spark):
-    rows = [("a", 2, None), ("a", 3, "later"), ("a", 1, "barred"), ("b", 1, "barred"), (None, 5, "x")]
+    rows = [("a", 2, None), ("a", 3, "later"), ("a", 1, "out"), ("b", 1, "out"), (None, 5, "x")]
     table = local_rows(spark, "key string, line int, value string", rows)
     found = first_per_key(table, ["key"], "line", among="line > 1")
     assert tuples_of(found) == [(None, 5, "x", 1), ("a", 2, None, 2)]

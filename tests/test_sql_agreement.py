@@ -3,9 +3,19 @@
 import pytest
 
 from cytocohort.catalog import QUERIES, has_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
+pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+
+def test_on_a_realistic_trial(spark, trial_dir, name):
+    assert_matches_sql(QUERIES[name](spark, trial_dir), trial_dir, name)
+
+
+def test_on_awkward_rows_by_the_routes_of_large_data(spark, awkward_dir, name):
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, name)

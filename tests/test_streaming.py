@@ -16,7 +16,7 @@ from tests.support import assert_matches_sql, run_sql, tuples_of
 
 @pytest.fixture
 def run_with_stops(awkward_dir, tmp_path, monkeypatch):
-    """Feed a stream its shuffled rows in three files, with a stop before and after a publication."""
+    """Feed a stream its shuffled rows in three files, stopping before and after a publication."""
     source = tmp_path / "arrivals"
     commit = Draft.commit
 
