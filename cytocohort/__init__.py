@@ -1,4 +1,4 @@
-"""Loading, checking and analysing the immune-cell counts of clinical trials on Spark."""
+"""Loading, checking and analyzing the immune-cell counts of clinical trials on Spark."""
 
 import sys
 

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # The note in which a version records the last batch that it includes.
 _BATCH_ID = "batch_id"
 
+_starting = Lock()
+
 
 def append_only(rows: DataFrame) -> DataFrame:
     """The merge of a table whose batches never overlap."""
@@ -128,11 +131,12 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     Without watermarks the state grows with the keys, which the executors' heaps couldn't hold.
     """
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    with _starting:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)

@@ -1,21 +1,41 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does.
+
+The awkward rows are made to take the routes of large data.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from cytocohort.catalog import QUERIES, has_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+FOLDERS = ("trial_dir", "awkward_dir", "empty_dir")
 
 
-def test_on_a_realistic_trial(spark, trial_dir, name):
-    assert_matches_sql(QUERIES[name](spark, trial_dir), trial_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, running side by side: one small query leaves most cores idle."""
+    paths = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+    sessions = dict.fromkeys(FOLDERS, spark) | {"awkward_dir": spark.newSession()}
+    for key, value in AS_IF_LARGE.items():
+        sessions["awkward_dir"].conf.set(key, value)
 
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](sessions[folder], paths[folder]), paths[folder], name)
 
-def test_on_awkward_rows_by_the_routes_of_large_data(spark, awkward_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, name)
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
