@@ -16,7 +16,7 @@ from cytocohort.plans.models import jobs as models
 from cytocohort.plans.publishing import dashboard
 from cytocohort.plans.publishing import jobs as publishing
 from cytocohort.plans.quality.jobs import verify_round_trip
-from cytocohort.session import build_session
+from cytocohort.runtime.session import build_session
 from cytocohort.sources.csv_files import read_upload_files
 from cytocohort.sources.results import read_result
 from cytocohort.sources.versions import current_version, publish_tables, superseded_folders

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.operators.joins import lookup
-from cytocohort.sources.scratch import materialize
+from cytocohort.runtime.scratch import materialize
 
 # Contraction stops once this few edges are left; a task joins them up in well under a second.
 FINAL_EDGES = 100_000

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import literal
 from cytocohort.operators.running import accumulate, sorted_blocks
-from cytocohort.sources.scratch import materialize
+from cytocohort.runtime.scratch import materialize
 
 FALSE_DISCOVERY_RATE = 0.05
 

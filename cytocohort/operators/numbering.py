@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cytocohort.functions.sql import array_of, exprs, over
 from cytocohort.operators.rows import union_all
-from cytocohort.sources.scratch import materialize
+from cytocohort.runtime.scratch import materialize
 
 # `monotonically_increasing_id` holds the row's place within its task in its lower 33 bits.
 _PLACE_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}L"

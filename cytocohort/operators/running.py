@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import exprs, over
-from cytocohort.sources.scratch import materialize
+from cytocohort.runtime.scratch import materialize
 
 BLOCK = "_block"
 

@@ -15,8 +15,8 @@ from cytocohort.operators.false_discovery import adjust_few
 from cytocohort.operators.rank_tests import RANK_SUMS, mann_whitney
 from cytocohort.plans.analysis.cohorts import ARMS
 from cytocohort.plans.analysis.frames import for_every_population, shares
+from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
-from cytocohort.sources.scratch import materialize
 
 ARM_NAMES = {"yes": "responders", "no": "non_responders"}
 ARM_SIZES = tuple(f"n_{arm} AS n_{name}" for arm, name in ARM_NAMES.items())

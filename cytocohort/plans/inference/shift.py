@@ -17,8 +17,8 @@ from cytocohort.operators.rows import local_rows
 from cytocohort.operators.running import running_totals
 from cytocohort.plans.analysis.cohorts import ARMS
 from cytocohort.plans.analysis.frames import shares
+from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
-from cytocohort.sources.scratch import materialize
 
 # Grid steps to a percentage point. A difference of two gridded shares is off by one step at most.
 GRID = 128

@@ -13,8 +13,8 @@ from cytocohort.functions.sql import array_of
 from cytocohort.operators.joins import lookup
 from cytocohort.operators.numbering import number_rows
 from cytocohort.operators.rows import first_per_key
+from cytocohort.runtime.session import run_together
 from cytocohort.schema import DAY, LABELS, POPULATIONS
-from cytocohort.session import run_together
 from cytocohort.sources.store import Store
 
 # A subject code identifies a patient only within its project.

@@ -7,9 +7,9 @@ from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import union_all
 from cytocohort.plans.analysis.frames import joined_store
 from cytocohort.plans.loading import jobs, normalize, sheet, uploads
+from cytocohort.runtime.scratch import new_location
 from cytocohort.schema import DAY, LABELS
 from cytocohort.sources.deliveries import delivery_path, read_delivery
-from cytocohort.sources.scratch import new_location
 from cytocohort.sources.store import Store, clone_store, open_store
 
 

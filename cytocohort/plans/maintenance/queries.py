@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cytocohort.plans.maintenance import jobs
 from cytocohort.plans.maintenance.sheet_merge import merge_report
 from cytocohort.plans.publishing.jobs import publish_analysis
+from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.deliveries import delivery_path
-from cytocohort.sources.scratch import new_location
 from cytocohort.sources.store import Store, clone_store
 
 

@@ -25,8 +25,8 @@ from cytocohort.plans.analysis.cohorts import ARMS
 from cytocohort.plans.analysis.frames import fully_counted
 from cytocohort.plans.analysis.response import arm_counts
 from cytocohort.plans.models.nested_logit import NestedLogit, Scores
+from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
-from cytocohort.sources.scratch import materialize
 
 MAX_PASSES = 40
 # The model has a term for each project, and each pass ships all terms to the tasks.

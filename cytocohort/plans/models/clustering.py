@@ -6,13 +6,14 @@ way that depends on the partitioning. Here a few passes draw candidates in the m
 candidates, many restarts are tried on that summary, and the best is polished on all samples.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cytocohort.functions.sql import array_of
+from cytocohort.functions.sql import literal
 from cytocohort.operators.array_sums import as_matrix, sum_arrays
 from cytocohort.schema import POPULATIONS
 
@@ -51,44 +52,56 @@ def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the number of the nearest centre as `cluster`, and the Euclidean `distance` to it."""
     if len(centres) == 0:
         return points.selectExpr("*", "int(NULL) AS cluster", "double(NULL) AS distance")
-    squares = ", ".join(
-        " + ".join(f"pow({name} - centres[{row}][{i}], 2)" for i, name in enumerate(POPULATIONS))
-        for row in range(len(centres))
-    )
-    return (
-        points.selectExpr("*", f"array({', '.join(map(array_of, centres))}) AS centres")
-        .selectExpr(*points.columns, f"array({squares}) AS squares")
-        .selectExpr(
-            *points.columns,
-            "int(array_position(squares, array_min(squares)) - 1) AS cluster",
-            "sqrt(array_min(squares)) AS distance",
-        )
+
+    def squared_distance(centre: np.ndarray) -> str:
+        gaps = (f"({name} - {literal(value)})" for name, value in zip(POPULATIONS, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    squares = f"array({', '.join(map(squared_distance, centres))}) AS squares"
+    return points.selectExpr("*", squares).selectExpr(
+        *points.columns,
+        "int(array_position(squares, array_min(squares)) - 1) AS cluster",
+        "sqrt(array_min(squares)) AS distance",
     )
 
 
 def _draw_candidates(points: DataFrame, k: int, random: np.random.Generator) -> np.ndarray:
     """Distinct points that cover the data, rare and remote groups included."""
-    pool = _draw(points.selectExpr("*", "1 AS distance"), seed=0)
-    for seed in range(1, k + 1):
-        anchors = _spread_out(pool, np.ones(len(pool)), 2 * k, random)
-        drawn = _draw(assign(points, anchors).where("distance > 0"), seed)
+    pool = np.empty((0, len(POPULATIONS)))
+    for seed in range(k + 1):
+        drawn = _draw(points, _spread_out(pool, np.ones(len(pool)), 2 * k, random), seed)
         pool = np.vstack([pool, drawn])
         if len(drawn) < DRAWS_PER_PASS:
             break
     return _spread_out(pool, np.ones(len(pool)), SUMMARY_POINTS, random)
 
 
-def _draw(points: DataFrame, seed: int) -> np.ndarray:
-    """A sample without replacement, with chances in proportion to the squared `distance`."""
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, sample), 11) + 0.5D) / {2**53}"
-    queued = points.selectExpr(*POPULATIONS, f"-ln({uniform}) / distance / distance AS waiting")
-    return as_matrix(queued.orderBy("waiting").limit(DRAWS_PER_PASS).toArrow(), POPULATIONS)
+def _draw(points: DataFrame, anchors: np.ndarray, seed: int) -> np.ndarray:
+    """Draw points with chances in proportion to their squared distance from the nearest anchor.
+
+    Each point waits an exponential time at that rate, and the first to be done are drawn.
+    """
+
+    def first_done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = as_matrix(batch, POPULATIONS)
+            squares = [((shares - anchor) ** 2).sum(axis=1) for anchor in anchors]
+            speed = np.min(squares or [1], axis=0) / batch["wait"].to_numpy()
+            first = np.argsort(-speed)[:DRAWS_PER_PASS]
+            yield batch.append_column("speed", pa.array(speed)).take(first)
+
+    uniform = f"(shiftrightunsigned(xxhash64({seed}, sample), 12) + 0.5D) / {2**52}"
+    waiting = points.selectExpr(*POPULATIONS, f"-ln({uniform}) AS wait")
+    done = waiting.mapInArrow(first_done, f"{waiting.schema.toDDL()}, speed double")
+    drawn = done.where("speed > 0").orderBy("speed", ascending=False).limit(DRAWS_PER_PASS)
+    return as_matrix(drawn.toArrow(), POPULATIONS)
 
 
 def _condense(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Over all points: each centre's number of points, their mean, and the total cost."""
     shape = (len(centres), 2 + len(POPULATIONS))
-    return _from_sums(sum_arrays(points, partial(_batch_sums, centres=centres), shape), centres)
+    sums = sum_arrays(points.select(*POPULATIONS), partial(_batch_sums, centres=centres), shape)
+    return _from_sums(sums, centres)
 
 
 def _batch_sums(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:

@@ -10,8 +10,8 @@ from cytocohort.plans.analysis import frames
 from cytocohort.plans.analysis.cohorts import PRETREATMENT
 from cytocohort.plans.models import clustering, composition, prediction, project_effects
 from cytocohort.plans.models.logistic import Fit
+from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
-from cytocohort.sources.scratch import materialize
 from cytocohort.sources.store import open_store
 from cytocohort.sources.versions import Version, current_version, next_version, publish_tables
 

@@ -10,8 +10,8 @@ from cytocohort.operators.rank_tests import AUC, rank_sums
 from cytocohort.operators.rows import local_rows
 from cytocohort.plans.analysis.frames import fully_counted, share_columns
 from cytocohort.plans.models.logistic import Design, Fit, fit_logistic
+from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
-from cytocohort.sources.scratch import materialize
 
 # The shares add up to 100, so a model of all five is unique only with a penalty.
 RIDGE_PENALTY = 1.0

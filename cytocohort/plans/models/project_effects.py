@@ -15,7 +15,7 @@ from cytocohort.errors import ModelFitError
 from cytocohort.functions.sql import exprs, literal
 from cytocohort.operators.joins import lookup
 from cytocohort.plans.analysis.frames import shares
-from cytocohort.sources.scratch import materialize
+from cytocohort.runtime.scratch import materialize
 
 LOCAL_CELLS = 1_000_000
 # Solving stops when the residual has fallen to this part of the right-hand side.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cytocohort.plans.analysis.cohorts import PRETREATMENT, RESPONSE
 from cytocohort.plans.analysis.frames import cohort_samples
 from cytocohort.plans.models import abundance, jobs, mixed, prediction
-from cytocohort.sources.scratch import new_location
+from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.store import open_store
 
 

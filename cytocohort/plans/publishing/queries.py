@@ -10,9 +10,9 @@ from cytocohort.operators.rows import union_all
 from cytocohort.plans.analysis.frames import wide_samples
 from cytocohort.plans.publishing import dashboard, jobs
 from cytocohort.plans.publishing.tables import ALL_RESULTS, SUBSETS
+from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.deliveries import delivery_path
 from cytocohort.sources.results import SUBSET_PREFIX, read_result
-from cytocohort.sources.scratch import new_location
 from cytocohort.sources.store import open_store
 from cytocohort.sources.versions import Version
 

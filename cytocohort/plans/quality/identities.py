@@ -10,7 +10,7 @@ from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import first_per_key
 from cytocohort.plans.loading.normalize import PATIENT_KEY
 from cytocohort.plans.loading.sheet import kept_rows
-from cytocohort.sources.scratch import materialize
+from cytocohort.runtime.scratch import materialize
 
 
 def resolve_codes(sheet: DataFrame, projects: DataFrame, patients: DataFrame) -> DataFrame:

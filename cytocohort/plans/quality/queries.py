@@ -7,8 +7,8 @@ from cytocohort.plans.loading.normalize import normalize, number_samples
 from cytocohort.plans.loading.sheet import kept_rows
 from cytocohort.plans.quality import identities, incoming, integrity, labels, reconcile
 from cytocohort.plans.quality.jobs import verify_round_trip
+from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.deliveries import delivery_path, read_delivery
-from cytocohort.sources.scratch import new_location
 from cytocohort.sources.store import open_store
 
 

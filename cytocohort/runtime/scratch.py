@@ -10,7 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.errors import CytocohortError
-from cytocohort.sources import files
+from cytocohort.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Reading and writing: deliveries, the store, versioned outputs and intermediate tables."""
+"""Reading and writing: deliveries, the store, published results and their versions."""

@@ -14,8 +14,8 @@ from cytocohort.functions.fields import text_or_null
 from cytocohort.functions.sql import array_of, literal
 from cytocohort.operators.numbering import number_rows
 from cytocohort.operators.rows import local_rows
+from cytocohort.runtime import files
 from cytocohort.schema import SHEET_COLUMNS
-from cytocohort.sources import files
 
 # Options for Spark's reader and writer: a quote is escaped by doubling it, and nothing else is.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cytocohort.errors import MissingColumnsError
 from cytocohort.functions.sql import exprs
 from cytocohort.operators.numbering import number_in_file_order
+from cytocohort.runtime import files
 from cytocohort.schema import DELIVERY_SCHEMAS, SHEET_COLUMNS
-from cytocohort.sources import files
 from cytocohort.sources.csv_files import read_csv_export
 
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytocohort.runtime import files
+from cytocohort.runtime.scratch import new_location
 from cytocohort.schema import STORE_SCHEMAS, STORE_TABLES
-from cytocohort.sources import files
-from cytocohort.sources.scratch import new_location
 from cytocohort.sources.versions import Table, Version, current_version, next_version
 
 

@@ -20,8 +20,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.errors import ConcurrentWriteError, MissingInputError
-from cytocohort.session import run_together
-from cytocohort.sources import files
+from cytocohort.runtime import files
+from cytocohort.runtime.session import run_together
 
 VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cytocohort.errors import CytocohortError
 from cytocohort.functions.sql import exprs
-from cytocohort.sources import files
+from cytocohort.runtime import files
 from cytocohort.sources.deliveries import stream_as
 from cytocohort.sources.versions import Draft, current_version, next_version
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.deliveries import delivery_path
-from cytocohort.sources.scratch import new_location
 from cytocohort.streaming.live import LiveTables
 from cytocohort.streaming.readings import FeedValidation, SampleShares
 from cytocohort.streaming.sheets import ArmMeans, BaselineCounts, DailyIntake, SheetLoad

@@ -6,7 +6,7 @@ from cytocohort.functions.sql import literal
 from cytocohort.operators.rows import first_per_key
 from cytocohort.plans.analysis.frames import summary, with_total
 from cytocohort.plans.maintenance.recounts import latest_counts, with_status
-from cytocohort.sources.scratch import cached
+from cytocohort.runtime.scratch import cached
 from cytocohort.sources.store import store_version
 from cytocohort.sources.versions import Draft
 from cytocohort.streaming.live import LiveTables, append_only, first_arrivals

@@ -12,8 +12,8 @@ from cytocohort.plans.analysis.baseline import BREAKDOWN_KEY, breakdown_members
 from cytocohort.plans.analysis.cohorts import BASELINE, RESPONSE
 from cytocohort.plans.analysis.frames import shares, with_total
 from cytocohort.plans.loading.sheet import typed_and_raw_rows, typed_rows
+from cytocohort.runtime.scratch import cached
 from cytocohort.schema import POPULATIONS, SHEET_COLUMNS
-from cytocohort.sources.scratch import cached
 from cytocohort.sources.versions import Draft
 from cytocohort.streaming.live import LiveTables, Merge, append_only, first_arrivals
 

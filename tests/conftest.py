@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cytocohort.session import build_session
+from cytocohort.runtime.session import build_session
 from tests import datasets
 
 

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from cytocohort.errors import ConcurrentWriteError, CytocohortError
-from cytocohort.sources.scratch import materialize, shared_folder
+from cytocohort.runtime.scratch import materialize, shared_folder
 from cytocohort.sources.versions import (
     current_version,
     next_version,
