@@ -5,11 +5,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
 from cytocohort.catalog import QUERIES
 from cytocohort.errors import CytocohortError
+from cytocohort.plans.analysis.cohorts import STANDARD_STUDY, Study
 from cytocohort.plans.loading import jobs as loading
 from cytocohort.plans.maintenance import jobs as maintenance
 from cytocohort.plans.models import jobs as models
@@ -38,6 +40,16 @@ STREAMS = {
 }
 
 
+def _run(spark: SparkSession, sheet_path: str, store: str, output: str, **study: str) -> None:
+    """Load a sheet and publish its analysis, going on from where an earlier run stopped."""
+    publishing.load_and_publish(spark, sheet_path, store, output, Study(**study))
+
+
+def _analyze(spark: SparkSession, store: str, output: str, **study: str) -> None:
+    """Publish the summaries, statistics, baseline subsets, box plots and report of a store."""
+    publishing.publish_analysis(spark, store, output, study=Study(**study))
+
+
 def _reload(spark: SparkSession, sheet_path: str, store: str) -> None:
     """Replace the store with a sheet, unless it has any bad row or repeated sample."""
     if not loading.load_sheet_strictly(spark, sheet_path, store).accepted:
@@ -127,13 +139,16 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    command("run", publishing.load_and_publish, "sheet_path", "store", "output")
+    run = command("run", _run, "sheet_path", "store", "output")
     command("load", loading.load_sheet, "sheet_path", "store")
     command("reload", _reload, "sheet_path", "store")
     command("load-files", _load_files, "folder", "store")
     command("scan-files", _scan_files, "folder", "output")
     command("verify", _verify, "sheet_path", "store", "report")
-    command("analyze", publishing.publish_analysis, "store", "output")
+    analyze = command("analyze", _analyze, "store", "output")
+    for subparser in (run, analyze):
+        for label, default in asdict(STANDARD_STUDY).items():
+            subparser.add_argument(f"--{label}", default=default, help=f"by default {default}")
     command("dashboard", _dashboard, "results")
     command("export", publishing.export_records, "results", "output")
     command("merge", maintenance.merge_sheet, "sheet_path", "store")

@@ -1,6 +1,7 @@
 """Cleaning and displaying text."""
 
-from cytocohort.functions.sql import literal
+from cytocohort.functions.sql import array_of, literal
+from cytocohort.schema import POPULATIONS
 
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
@@ -29,6 +30,11 @@ def display_label(name: str) -> str:
     return f"initcap(replace({name}, '_', ' '))"
 
 
+def population_position(name: str) -> str:
+    """A population's place in the standard order, from 1."""
+    return f"CAST(array_position({array_of(POPULATIONS)}, {name}) AS int)"
+
+
 def two_decimals(value: str) -> str:
     """A double's exact value to two decimals, ties to even; `nan` for null.
 

@@ -1,7 +1,7 @@
 """The Benjamini-Hochberg correction for multiple tests.
 
-Both functions add `p_adjusted_bh` and `significant_0_05` to a table of tests. Null p-values don't
-count as tests, stay null, and are not significant.
+Both functions add `p_adjusted_bh` to a table of tests, and a flag that is named after the rate,
+such as `significant_0_05`. Null p-values don't count as tests, stay null, and are not significant.
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,18 @@ from cytocohort.runtime.scratch import materialize
 FALSE_DISCOVERY_RATE = 0.05
 
 
-def adjust_few(tests: DataFrame) -> DataFrame:
+def adjust_few(tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Correct a family whose size is fixed and small, such as one test per population."""
     bound = "try_divide(p_value * count(p_value) OVER (), count(p_value) OVER (ORDER BY p_value))"
     lowest = tests.selectExpr("*", f"{bound} AS bound").selectExpr(
         "*", "min(bound) OVER (ORDER BY p_value DESC) AS bound_so_far"
     )
-    return _with_verdict(lowest, tests.columns)
+    return _with_verdict(lowest, tests.columns, rate)
 
 
-def adjust_many(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
+def adjust_many(
+    tests: DataFrame, keys: Sequence[str], rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
     """Correct a family that grows with the data, without gathering it. `keys` identify a test."""
     largest_first = ["-p_value", *keys]
     flagged = tests.selectExpr("*", "CAST(p_value IS NOT NULL AS bigint) AS tested")
@@ -32,13 +34,15 @@ def adjust_many(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
     bounds = accumulate(blocks, [], largest_first, "sum", ["tested"]).selectExpr(
         "*", "p_value * tested_total / (tested_total - tested_so_far + 1) AS bound"
     )
-    return _with_verdict(accumulate(bounds, [], largest_first, "min", ["bound"]), tests.columns)
+    lowest = accumulate(bounds, [], largest_first, "min", ["bound"])
+    return _with_verdict(lowest, tests.columns, rate)
 
 
-def _with_verdict(lowest_bounds: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_verdict(lowest_bounds: DataFrame, columns: Sequence[str], rate: float) -> DataFrame:
     adjusted = "if(p_value IS NULL, NULL, bound_so_far)"
+    flag = f"significant_{rate:f}".rstrip("0").replace(".", "_")
     return lowest_bounds.selectExpr(
         *columns,
         f"{adjusted} AS p_adjusted_bh",
-        f"coalesce({adjusted} < {literal(FALSE_DISCOVERY_RATE)}, false) AS significant_0_05",
+        f"coalesce({adjusted} < {literal(rate)}, false) AS {flag}",
     )

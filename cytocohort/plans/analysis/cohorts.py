@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cytocohort.functions.sql import all_of, any_of, one_of
+from cytocohort.functions.sql import all_of, one_of
 from cytocohort.functions.text import folded
 from cytocohort.schema import DAY
 
@@ -15,6 +15,11 @@ IS_MALE = one_of("lower(sex)", MALE)
 # The two sides of every comparison, as conditions on a lower-cased response.
 ARMS = {"yes": "response = 'yes'", "no": "response = 'no'"}
 
+# The sample types that the baseline is reported for: isolated mononuclear cells, and whole blood.
+BASELINE_TYPES = ("PBMC", "WB")
+
+_DAY_0 = {DAY: [0]}
+
 
 @dataclass(frozen=True)
 class Cohort:
@@ -47,33 +52,40 @@ def _matches(column: str, values: Sequence[str | int]) -> str:
     return one_of(folded(column), map(fold, values))
 
 
-# The trial's three standard cohorts. They differ on purpose: the first takes any day, the second
-# any response, and the third any treatment.
-RESPONSE = Cohort(
-    "response",
-    {
-        "condition": ["melanoma"],
-        "treatment": ["miraclib"],
-        "sample_type": ["PBMC"],
-        "response": list(ARMS),
-    },
-)
-BASELINE = Cohort(
-    "baseline",
-    {"condition": ["melanoma"], "treatment": ["miraclib"], "sample_type": ["PBMC", "WB"], DAY: [0]},
-)
-HEADLINE = Cohort(
-    "headline",
-    {
-        "condition": ["melanoma"],
-        "sample_type": ["PBMC"],
-        "response": ["yes"],
-        DAY: [0],
-        "sex": MALE,
-    },
-)
-STANDARD_COHORTS = (RESPONSE, BASELINE, HEADLINE)
-IN_A_STANDARD_COHORT = any_of(cohort.condition() for cohort in STANDARD_COHORTS)
+@dataclass(frozen=True)
+class Study:
+    """The question of a trial, and the three cohorts in which the standard analysis asks it."""
+
+    condition: str = "melanoma"
+    treatment: str = "miraclib"
+
+    @property
+    def response(self) -> Cohort:
+        """The PBMC samples of treated patients whose response is known, of any day."""
+        return self._treated("response").where(sample_type=["PBMC"], response=list(ARMS))
+
+    @property
+    def baseline(self) -> Cohort:
+        """The day-0 blood samples of treated patients, whatever their response."""
+        return self._treated("baseline").where(sample_type=BASELINE_TYPES, **_DAY_0)
+
+    @property
+    def headline(self) -> Cohort:
+        """The day-0 PBMC samples of male responders, on any treatment."""
+        affected = Cohort("headline", {"condition": [self.condition]})
+        return affected.where(sample_type=["PBMC"], response=["yes"], **_DAY_0, sex=MALE)
+
+    @property
+    def cohorts(self) -> tuple[Cohort, ...]:
+        """All three cohorts."""
+        return self.response, self.baseline, self.headline
+
+    def _treated(self, name: str) -> Cohort:
+        return Cohort(name, {"condition": [self.condition], "treatment": [self.treatment]})
+
+
+STANDARD_STUDY = Study()
+STANDARD_COHORTS = RESPONSE, BASELINE, HEADLINE = STANDARD_STUDY.cohorts
 
 # What is known of the compared patients before treatment, and so could predict their response.
-PRETREATMENT = RESPONSE.where(**{DAY: [0]})
+PRETREATMENT = RESPONSE.where(**_DAY_0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from cytocohort.functions.numeric import percent
 from cytocohort.functions.sql import all_of, exprs
-from cytocohort.functions.text import folded
+from cytocohort.functions.text import folded, population_position
+from cytocohort.operators.false_discovery import adjust_few
 from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import complete, constant_rows
 from cytocohort.plans.analysis.cohorts import Cohort
@@ -124,3 +125,8 @@ def for_every_population(found: DataFrame, zeros: Sequence[str]) -> DataFrame:
     """Pad a table of at most one row per population to all five, with 0 in the `zeros` columns."""
     expected = constant_rows(found.sparkSession, ["population"], zip(POPULATIONS))
     return complete(expected, found, zeros)
+
+
+def adjust_over_populations(tests: DataFrame) -> DataFrame:
+    """Correct one test per population for false discoveries, and list them in standard order."""
+    return adjust_few(tests).orderBy(F.expr(population_position("population")))

@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.numeric import percent
-from cytocohort.functions.sql import any_of, array_of, exprs, named
-from cytocohort.functions.text import display_label
+from cytocohort.functions.sql import any_of, exprs, named
+from cytocohort.functions.text import display_label, population_position
 from cytocohort.operators.distributions import cumulative_counts, quantile
-from cytocohort.operators.false_discovery import adjust_few
 from cytocohort.operators.rank_tests import RANK_SUMS, mann_whitney
 from cytocohort.plans.analysis.cohorts import ARMS
-from cytocohort.plans.analysis.frames import for_every_population, shares
+from cytocohort.plans.analysis.frames import adjust_over_populations, for_every_population, shares
 from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
 
 ARM_NAMES = {"yes": "responders", "no": "non_responders"}
 ARM_SIZES = tuple(f"n_{arm} AS n_{name}" for arm, name in ARM_NAMES.items())
-POPULATION_POSITION = f"CAST(array_position({array_of(POPULATIONS)}, population) AS int)"
 
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
@@ -42,7 +40,7 @@ def compare_arms(samples: DataFrame) -> DataFrame:
     )
     tests = mann_whitney(for_every_population(sums, zeros=["n_yes", "n_no"]))
     columns = ("population", *centres, "mannwhitney_u", "p_value", *ARM_SIZES)
-    return adjust_few(tests.selectExpr(*columns))
+    return adjust_over_populations(tests.selectExpr(*columns))
 
 
 def arm_means(samples: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def chart_feed(means: DataFrame) -> DataFrame:
     rate = percent("n_responders", "n_responders + n_non_responders")
     return means.selectExpr(
         "population",
-        f"{POPULATION_POSITION} AS position",
+        f"{population_position('population')} AS position",
         f"{display_label('population')} AS label",
         "responders_mean_pct",
         "non_responders_mean_pct",

@@ -4,10 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cytocohort.operators.false_discovery import adjust_few, adjust_many
+from cytocohort.operators.false_discovery import adjust_many
 from cytocohort.operators.rank_tests import mann_whitney, rank_sums, van_elteren
 from cytocohort.plans.analysis.cohorts import ARMS
-from cytocohort.plans.analysis.frames import for_every_population, pooled, shares
+from cytocohort.plans.analysis.frames import (
+    adjust_over_populations,
+    for_every_population,
+    pooled,
+    shares,
+)
 from cytocohort.plans.analysis.response import ARM_SIZES
 
 _TEST_COLUMNS = (*ARM_SIZES, "mannwhitney_u", "p_value")
@@ -34,7 +39,7 @@ def compare_patients(samples: DataFrame) -> DataFrame:
         "min(response) = max(response) AS is_consistent",
     ).where("is_consistent")
     sums = for_every_population(_rank_sums_of_shares(patients), zeros=["n_yes", "n_no"])
-    return adjust_few(mann_whitney(sums).selectExpr("population", *_TEST_COLUMNS))
+    return adjust_over_populations(mann_whitney(sums).selectExpr("population", *_TEST_COLUMNS))
 
 
 def compare_across_projects(samples: DataFrame) -> DataFrame:

@@ -19,10 +19,9 @@ from cytocohort.errors import ModelFitError
 from cytocohort.functions.numeric import two_sided_normal_p
 from cytocohort.functions.sql import exprs, literal
 from cytocohort.operators.array_sums import as_matrix, sum_arrays
-from cytocohort.operators.false_discovery import adjust_few
 from cytocohort.operators.rows import local_rows
 from cytocohort.plans.analysis.cohorts import ARMS
-from cytocohort.plans.analysis.frames import fully_counted
+from cytocohort.plans.analysis.frames import adjust_over_populations, fully_counted
 from cytocohort.plans.analysis.response import arm_counts
 from cytocohort.plans.models.nested_logit import NestedLogit, Scores
 from cytocohort.runtime.scratch import materialize
@@ -63,7 +62,7 @@ def abundance_tests(samples: DataFrame) -> DataFrame:
     rows = ((p, *sizes, dispersions[p], *_estimates(models.get(p))) for p in POPULATIONS)
     p_value = two_sided_normal_p("(log_odds_ratio / standard_error)")
     estimates = local_rows(samples.sparkSession, _SCHEMA, rows)
-    return adjust_few(estimates.selectExpr("*", f"{p_value} AS p_value"))
+    return adjust_over_populations(estimates.selectExpr("*", f"{p_value} AS p_value"))
 
 
 def _overdispersions(counts: DataFrame) -> dict[str, float]:

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytocohort.plans.analysis.frames import wide_samples
 from cytocohort.plans.loading.jobs import load_sheet
 from cytocohort.plans.loading.normalize import normalize, number_samples
 from cytocohort.plans.loading.sheet import kept_rows
-from cytocohort.plans.quality import identities, incoming, integrity, labels, reconcile
+from cytocohort.plans.quality import (
+    identities,
+    incoming,
+    integrity,
+    labels,
+    measurements,
+    reconcile,
+)
 from cytocohort.plans.quality.jobs import verify_round_trip
 from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.deliveries import delivery_path, read_delivery
@@ -72,6 +80,16 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.spellings(open_store(spark, data_dir))
 
 
+def suspect_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored samples whose counts are incomplete, negative, few, rounded or copied."""
+    return measurements.implausible_samples(wide_samples(open_store(spark, data_dir)))
+
+
+def recount_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how closely the instruments repeat their own counts of a sample."""
+    return measurements.repeatability(_feed(spark, data_dir))
+
+
 def canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet in the tidy form in which two copies of the data can be compared."""
     return reconcile.canonical_rows(spark.read.parquet(delivery_path(data_dir, "sample_sheet")))

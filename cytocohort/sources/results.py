@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cytocohort.errors import UnknownResultError
-from cytocohort.functions.sql import array_of, exprs
+from cytocohort.functions.sql import exprs
+from cytocohort.functions.text import population_position
 from cytocohort.schema import DAY, POPULATIONS
 from cytocohort.sources.csv_files import DOUBLED_QUOTES
 from cytocohort.sources.versions import Draft, Version
@@ -23,7 +24,7 @@ class Layout:
         return rows.orderBy(*exprs(*self.order))
 
 
-_STANDARD_ORDER = f"array_position({array_of(POPULATIONS)}, population)"
+_STANDARD_ORDER = population_position("population")
 _SUMMARY = "sample string, total_count bigint, population string, count bigint, percentage double"
 
 LAYOUTS = {
