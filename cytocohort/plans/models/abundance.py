@@ -4,129 +4,214 @@
     count has mean total * p, and variance total * p * (1 - p) * (1 + (total - 1) * rho)
 
 The project and patient terms are random and normal, with patients nested in projects. The
-overdispersion `rho` comes from the repeat samples of patients (Williams, 1982). Given `rho`, each
-patient reduces to effective hits and trials per arm, and the model is fitted to those rows. Every
-pass solves the patient terms inside the tasks, and returns only a few sums for each project.
+overdispersion `rho` comes from the repeat samples of patients (Williams, 1982), and reduces each
+patient to effective hits and trials per arm.
+
+The fit is by linearized quasi-likelihood (Breslow and Clayton, 1993). Each pass linearizes around
+the patients' shrunken proportions, integrates out the patient terms, adds up by project,
+integrates out the project terms, and adds up again. The terms themselves are never held anywhere.
 """
 
-from functools import partial
+from dataclasses import astuple, dataclass
+from math import inf, log, sqrt
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from cytocohort.errors import ModelFitError
 from cytocohort.functions.numeric import two_sided_normal_p
-from cytocohort.functions.sql import exprs, literal
-from cytocohort.operators.array_sums import as_matrix, sum_arrays
+from cytocohort.functions.sql import all_of, array_of, exprs, literal
 from cytocohort.operators.rows import local_rows
 from cytocohort.plans.analysis.cohorts import ARMS
-from cytocohort.plans.analysis.frames import adjust_over_populations, fully_counted
+from cytocohort.plans.analysis.frames import adjust_over_populations, frequencies, fully_counted
 from cytocohort.plans.analysis.response import arm_counts
-from cytocohort.plans.models.nested_logit import NestedLogit, Scores
 from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
 
+# Fitting stops when the effect and its standard error move by less than this part of the latter.
+TOLERANCE = 1e-3
 MAX_PASSES = 40
-# The model has a term for each project, and each pass ships all terms to the tasks.
-MAX_PROJECTS = 200_000
 
+# The likelihood's derivatives for a unit's own level of log-odds, and for the response effect.
+_DERIVATIVES = ("level_score", "effect_score", "level_weight", "cross_weight", "effect_weight")
 _SCHEMA = """population string, n_samples bigint, n_patients bigint, n_projects bigint,
     overdispersion double, log_odds_ratio double, standard_error double, patient_variance double,
     project_variance double, converged boolean"""
 
 
+@dataclass
+class _Model:
+    """The current parameters for one population."""
+
+    intercept: float
+    effect: float = 0.0
+    standard_error: float = inf
+    patient_variance: float = 0.1
+    project_variance: float = 0.01
+    converged: bool = False
+
+    def advance(self, sums: Row) -> None:
+        """Take a step of Fisher scoring, in which no log-odds moves by more than 1."""
+        covariance = np.linalg.pinv(
+            [[sums.level_weight, sums.cross_weight], [sums.cross_weight, sums.effect_weight]]
+        )
+        step = covariance @ [sums.level_score, sums.effect_score]
+        error = sqrt(covariance[1, 1])
+        movement = max(abs(step[1]), abs(error - self.standard_error))
+        self.converged, self.standard_error = bool(movement < TOLERANCE * error), error
+
+        step /= max(1, *abs(step))
+        self.intercept, self.effect = self.intercept + step[0], self.effect + step[1]
+        self.patient_variance += max(sums.patient_step, -0.9 * self.patient_variance)
+        self.project_variance += max(sums.project_step, -0.9 * self.project_variance)
+
+
 def abundance_tests(samples: DataFrame) -> DataFrame:
     """One row per population: the log odds ratio of responders, its test, and the variances.
 
     Uses the fully counted samples. The figures are null if an arm is empty, or holds none or
     nothing but that population.
     """
-    counts = arm_counts(fully_counted(samples), "project_id", "patient_id")
+    ids = ("project_id", "patient_id")
+    counts = frequencies(arm_counts(fully_counted(samples), *ids), *ids, "response")
     dispersions = _overdispersions(counts)
     patients = materialize(_effective_counts(counts, dispersions))
-    totals = patients.groupBy("project_id").sum().limit(MAX_PROJECTS + 1).toArrow()
-    if len(totals) > MAX_PROJECTS:
-        raise ModelFitError(f"The abundance model can't hold more than {MAX_PROJECTS} projects")
-    projects = np.sort(totals["project_id"].to_numpy())
-    overall = {name: totals[f"sum({name})"].to_numpy().sum() for name in patients.columns}
-
-    models = {}
-    for name in POPULATIONS:
-        hits, trials = np.reshape([overall[column] for column in _columns(name)], (2, 2))
-        if np.all((0 < hits) & (hits < trials)):
-            models[name] = NestedLogit(hits, trials, len(projects))
-    _fit(patients, projects, models)
-
-    sizes = int(overall["n_samples"]), int(overall["n_patients"]), len(projects)
-    rows = ((p, *sizes, dispersions[p], *_estimates(models.get(p))) for p in POPULATIONS)
-    p_value = two_sided_normal_p("(log_odds_ratio / standard_error)")
-    estimates = local_rows(samples.sparkSession, _SCHEMA, rows)
-    return adjust_over_populations(estimates.selectExpr("*", f"{p_value} AS p_value"))
+    sizes = {row.population: row for row in _sizes(patients).collect()}
+
+    models = {p: _Model(log(row.mean / (1 - row.mean))) for p, row in sizes.items() if row.testable}
+    for _ in range(MAX_PASSES):
+        active = {name: model for name, model in models.items() if not model.converged}
+        if not active:
+            break
+        for sums in _likelihood_sums(patients, active).collect():
+            active[sums.population].advance(sums)
+
+    def result(name: str) -> tuple:
+        estimates = astuple(models[name])[1:] if name in models else [None] * 5
+        return name, *(sizes[name].n if name in sizes else [0] * 3), dispersions[name], *estimates
+
+    p_value = two_sided_normal_p("try_divide(log_odds_ratio, standard_error)")
+    results = local_rows(samples.sparkSession, _SCHEMA, map(result, POPULATIONS))
+    return adjust_over_populations(results.selectExpr("*", f"{p_value} AS p_value"))
+
+
+def _by_population(values: dict[str, str]) -> str:
+    """The constant given for the row's population, or null."""
+    entries = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return f"map({entries})[population]"
 
 
 def _overdispersions(counts: DataFrame) -> dict[str, float]:
     """Each population's `rho`: the scatter within patient and arm beyond that of counting."""
-    repeats = counts.groupBy("patient_id", "response").agg(
-        *exprs("count(*) - 1 AS freedom", "avg(1 / total_count) AS counting"),
-        *exprs(*(f"avg({p} / total_count) AS mean_{p}" for p in POPULATIONS)),
-        *exprs(*(f"var_samp({p} / total_count) AS variance_{p}" for p in POPULATIONS)),
+    rho = """try_divide(sum(freedom * (scatter - mean * (1 - mean) * counting)),
+                        sum(freedom * mean * (1 - mean) * (1 - counting)))"""
+    found = (
+        counts.groupBy("population", "patient_id", "response")
+        .agg(
+            *exprs(
+                "count(*) - 1 AS freedom",
+                "avg(1 / total_count) AS counting",
+                "avg(count / total_count) AS mean",
+                "var_samp(count / total_count) AS scatter",
+            )
+        )
+        .groupBy("population")
+        .agg(*exprs(f"least(greatest({rho}, 0), 1)"))
     )
-    estimates = (
-        f"""try_divide(sum(freedom * (variance_{p} - mean_{p} * (1 - mean_{p}) * counting)),
-                       sum(freedom * mean_{p} * (1 - mean_{p}) * (1 - counting)))"""
-        for p in POPULATIONS
-    )
-    found = repeats.selectExpr(*estimates).first()
-    return {name: min(max(rho or 0.0, 0.0), 1.0) for name, rho in zip(POPULATIONS, found)}
-
-
-def _columns(population: str) -> list[str]:
-    return [f"{population}_{figure}_{arm}" for figure in ("hits", "trials") for arm in ARMS]
+    return dict.fromkeys(POPULATIONS, 0.0) | dict(found.collect())
 
 
 def _effective_counts(counts: DataFrame, dispersions: dict[str, float]) -> DataFrame:
-    """One row per patient, with counts and totals scaled down by each sample's overdispersion."""
+    """One row per population and patient, with each sample scaled down by its overdispersion."""
+    rho = _by_population({name: literal(value) for name, value in dispersions.items()})
     sums = (
-        f"sum(if({in_arm}, {cells} / (1 + (total_count - 1) * {literal(rho)}), 0)) "
-        f"AS {name}_{figure}_{arm}"
-        for name, rho in dispersions.items()
-        for figure, cells in (("hits", name), ("trials", "total_count"))
+        f"sum(if({in_arm}, {cells} / inflation, 0)) AS {figure}_{arm}"
+        for figure, cells in (("hits", "count"), ("trials", "total_count"))
         for arm, in_arm in ARMS.items()
     )
     return (
-        counts.groupBy("project_id", "patient_id")
-        .agg(*exprs("count(*) AS n_samples", "1 AS n_patients", *sums))
-        .drop("patient_id")
+        counts.selectExpr("*", f"1 + (total_count - 1) * {rho} AS inflation")
+        .groupBy("population", "project_id", "patient_id")
+        .agg(*exprs("count(*) AS n_samples", *sums))
     )
 
 
-def _fit(patients: DataFrame, projects: np.ndarray, models: dict[str, NestedLogit]) -> None:
-    """Advance the populations' models together, one pass over the patients at a time."""
-    for _ in range(MAX_PASSES):
-        active = {name: model for name, model in models.items() if not model.converged}
-        if not active:
-            return
-        summarize = partial(_scores_by_project, projects=projects, models=active)
-        sums = sum_arrays(patients, summarize, (len(active), len(Scores._fields), len(projects)))
-        for model, scores in zip(active.values(), sums):
-            model.advance(Scores(*scores))
-
-
-def _scores_by_project(
-    batch: pa.RecordBatch, projects: np.ndarray, models: dict[str, NestedLogit]
-) -> np.ndarray:
-    project = np.searchsorted(projects, batch["project_id"].to_numpy())
-    sums = []
-    for name, model in models.items():
-        hits, trials = np.hsplit(as_matrix(batch, _columns(name)), 2)
-        scores = model.patient_scores(project, hits, trials)
-        sums.append([np.bincount(project, figure, len(projects)) for figure in scores])
-    return np.array(sums)
-
-
-def _estimates(model: NestedLogit | None) -> tuple:
-    if model is None:
-        return None, None, None, None, None
-    variances = model.patient_variance, model.project_variance
-    return model.effect, model.standard_error, *variances, model.converged
+def _sizes(patients: DataFrame) -> DataFrame:
+    """Per population: `n` samples, patients and projects, whether to test it, and a start."""
+    testable = all_of(f"any(hits_{arm} > 0) AND any(hits_{arm} < trials_{arm})" for arm in ARMS)
+    return patients.groupBy("population").agg(
+        *exprs(
+            "array(sum(n_samples), count(*), count(DISTINCT project_id)) AS n",
+            f"{testable} AS testable",
+            "avg((hits_yes + hits_no) / (trials_yes + trials_no)) AS mean",
+        )
+    )
+
+
+def _likelihood_sums(patients: DataFrame, models: dict[str, _Model]) -> DataFrame:
+    """One pass: each population's `_DERIVATIVES`, and the scoring steps for its two variances.
+
+    A variance is right when its units' squared scores are as large as their weights lead to expect.
+    """
+    names = ("intercept", "effect", "patient_variance", "project_variance")
+    values = _by_population({p: array_of(getattr(models[p], x) for x in names) for p in models})
+    parameters = (f"{values}[{index}] AS {name}" for index, name in enumerate(names))
+    patients = _linearize(patients.selectExpr("*", *parameters).where("intercept IS NOT NULL"))
+    sums = exprs(*(f"sum({name}) AS {name}" for name in _DERIVATIVES))
+    projects = (
+        _integrate_out(patients, "patient_variance")
+        .groupBy("population", "project_variance", "project_id")
+        .agg(
+            *sums,
+            *exprs(
+                "sum(level_score * level_score - level_weight) AS excess",
+                "sum(level_score * level_weight) AS leaning",
+                "sum(level_weight * level_weight) AS squared_weights",
+            ),
+        )
+    )
+    # The patients' excess is measured from their project's term, whose mean and variance these are.
+    term, doubt = "project_variance * level_score", "project_variance * shrinkage"
+    excess = f"excess - 2 * {term} * leaning + (pow({term}, 2) + {doubt}) * squared_weights"
+    steps = exprs(
+        f"sum({excess}) / sum(squared_weights) AS patient_step",
+        "sum(pow(level_score, 2) - level_weight) / sum(pow(level_weight, 2)) AS project_step",
+    )
+    return _integrate_out(projects, "project_variance").groupBy("population").agg(*sums, *steps)
+
+
+def _linearize(patients: DataFrame) -> DataFrame:
+    """Add the `_DERIVATIVES` of each patient's counts, taken at its shrunken `chance` in each arm.
+
+    The random terms pull a proportion toward its arm's mean as much as `prior` more trials would.
+    """
+    fixed = {"yes": "(intercept + effect)", "no": "intercept"}
+    for definition in (
+        "1 / (1 + exp(-{fixed})) AS mean_{a}",
+        "1 / ((patient_variance + project_variance) * mean_{a} * (1 - mean_{a})) AS prior_{a}",
+        "(hits_{a} + prior_{a} * mean_{a}) / (trials_{a} + prior_{a}) AS chance_{a}",
+        "trials_{a} * chance_{a} * (1 - chance_{a}) AS weight_{a}",
+        """hits_{a} - trials_{a} * chance_{a}
+           + weight_{a} * (ln(chance_{a}) - log1p(-chance_{a}) - {fixed}) AS score_{a}""",
+    ):
+        patients = patients.selectExpr("*", *(definition.format(a=a, fixed=fixed[a]) for a in ARMS))
+    return patients.selectExpr(
+        "*",
+        "score_yes + score_no AS level_score",
+        "score_yes AS effect_score",
+        "weight_yes + weight_no AS level_weight",
+        "weight_yes AS cross_weight",
+        "weight_yes AS effect_weight",
+    )
+
+
+def _integrate_out(units: DataFrame, variance: str) -> DataFrame:
+    """The `_DERIVATIVES` once each unit has a random term of that variance, and its `shrinkage`."""
+    absorbed = f"{variance} * cross_weight * shrinkage"
+    return units.selectExpr("*", f"1 / (1 + {variance} * level_weight) AS shrinkage").selectExpr(
+        f"* EXCEPT ({', '.join(_DERIVATIVES)})",
+        "level_score * shrinkage AS level_score",
+        f"effect_score - {absorbed} * level_score AS effect_score",
+        "level_weight * shrinkage AS level_weight",
+        "cross_weight * shrinkage AS cross_weight",
+        f"effect_weight - {absorbed} * cross_weight AS effect_weight",
+    )

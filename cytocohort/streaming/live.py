@@ -19,6 +19,11 @@ Merge = Callable[[DataFrame], DataFrame]
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# In a stream the current time is that of the batch, also when the batch is replayed. So an
+# aggregation can tell whether a key has been seen before this batch.
+BATCH_TIME = "current_timestamp() AS batch_time"
+IS_FIRST_BATCH = "min(batch_time) = max(batch_time)"
+
 # The note in which a version records the last batch that it includes.
 _BATCH_ID = "batch_id"
 
@@ -33,14 +38,13 @@ def append_only(rows: DataFrame) -> DataFrame:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the one batch where it first arrives.
 
-    `dropDuplicates` would send every copy of a row to one task; an aggregation combines them
-    first. In a stream the current time is that of the batch, also when the batch is replayed.
+    `dropDuplicates` would send all copies of a row to one task; an aggregation combines them first.
     """
     return (
-        stream.selectExpr("*", "current_timestamp() AS batch_time")
+        stream.selectExpr("*", BATCH_TIME)
         .groupBy(*stream.columns)
-        .agg(*exprs("min(batch_time) AS first_seen", "max(batch_time) AS last_seen"))
-        .where("first_seen = last_seen")
+        .agg(*exprs(f"{IS_FIRST_BATCH} AS is_new"))
+        .where("is_new")
         .select(*stream.columns)
     )
 

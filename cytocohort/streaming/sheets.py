@@ -15,7 +15,14 @@ from cytocohort.plans.loading.sheet import typed_and_raw_rows, typed_rows
 from cytocohort.runtime.scratch import cached
 from cytocohort.schema import POPULATIONS, SHEET_COLUMNS
 from cytocohort.sources.versions import Draft
-from cytocohort.streaming.live import LiveTables, Merge, append_only, first_arrivals
+from cytocohort.streaming.live import (
+    BATCH_TIME,
+    IS_FIRST_BATCH,
+    LiveTables,
+    Merge,
+    append_only,
+    first_arrivals,
+)
 
 
 def _first_lines(rows: DataFrame) -> DataFrame:
@@ -56,46 +63,52 @@ class SheetLoad(LiveTables):
 class ArmMeans(LiveTables):
     """`means` holds the number of samples and their mean share for each population and arm.
 
-    A sample counts with its kept row, which `samples` remembers. When an earlier line arrives
-    late, the row that it displaces is taken out of the running `sums` again.
+    A sample enters the running `sums` once, with the best row of the batch in which it first comes.
+    The few samples of which an earlier line comes later are listed in `corrections`, with both
+    rows. So no batch has to look through the samples of the batches before it.
     """
 
     delivery = "sample_sheet"
-    merges = {"samples": _first_lines, "sums": _per_key("sum", ["population", "response"])}
+    merges = {"sums": _per_key("sum", ["population", "response"]), "corrections": _first_lines}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        in_cohort = RESPONSE.condition()
         measured = f"struct(lower(response) AS response, {', '.join(POPULATIONS)})"
-        return typed_rows(stream).selectExpr(
-            "sample", "line_no", "loadable", f"if({in_cohort}, {measured}, NULL) AS measured"
+        return (
+            typed_rows(stream)
+            .where("loadable")
+            .selectExpr("*", BATCH_TIME, f"if({RESPONSE.condition()}, {measured}, NULL) AS row")
+            .groupBy("sample")
+            .agg(
+                *exprs(
+                    f"{IS_FIRST_BATCH} AS is_new",
+                    "min(line_no) AS line_no",
+                    "min(line_no) < min(struct(batch_time, line_no)).line_no AS is_displaced",
+                    "min_by(row, line_no) AS kept",
+                    "min_by(row, struct(batch_time, line_no)) AS summed",
+                )
+            )
+            .where("is_displaced OR is_new AND summed IS NOT NULL")
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        with cached(_first_lines(batch.where("loadable").drop("loadable"))) as arrivals:
-            known = draft.base.read("samples") if draft.base.number else arrivals.limit(0)
-            holders = _first_lines(known.join(arrivals, "sample", "semi"))
-            entries = self._share_entries(arrivals, holders)
-            sums = self.merge_all(draft, "sums", self.merges["sums"](entries))
-            self.merge_recent(draft, "samples", arrivals)
+        add_up = self.merges["sums"]
+        with cached(batch):
+            sums = self.merge_all(draft, "sums", add_up(_entries(batch.where("is_new"), "summed")))
+            corrections = self.merge_all(draft, "corrections", batch.where("is_displaced"))
+        swaps = _entries(corrections, "kept").union(_entries(corrections, "summed", sign=-1))
+        current = add_up(sums.union(swaps)).where("n_samples > 0")
         mean = "CAST(sum_pct AS double) / n_samples AS mean_pct"
-        draft.write("means", sums.where("n_samples > 0").selectExpr("* EXCEPT (sum_pct)", mean))
-
-    @staticmethod
-    def _share_entries(arrivals: DataFrame, holders: DataFrame) -> DataFrame:
-        """The shares of the arrivals that win, and negated, those of the rows they displace."""
-        signed = (
-            arrivals.join(holders.selectExpr("sample", "struct(*) AS holder"), "sample", "left")
-            .where("holder IS NULL OR line_no < holder.line_no")
-            .selectExpr("stack(2, 1L, measured, -1L, holder.measured) AS (sign, row)")
-            .select("sign", "row.*")
-        )
-        # Decimals add up exactly, so taking a share out again leaves no trace of it.
-        return shares(with_total(signed), "sign", "response").selectExpr(
-            "population",
-            "response",
-            "sign AS n_samples",
-            "CAST(sign * percentage AS decimal(38, 18)) AS sum_pct",
-        )
+        draft.write("means", current.selectExpr("population", "response", "n_samples", mean))
+
+
+def _entries(samples: DataFrame, row: str, sign: int = 1) -> DataFrame:
+    """What the counts in a struct column add to the sums. Decimals can be taken out exactly."""
+    return shares(with_total(samples.select(f"{row}.*")), "response").selectExpr(
+        "population",
+        "response",
+        f"{sign}L AS n_samples",
+        f"CAST({sign} * percentage AS decimal(38, 18)) AS sum_pct",
+    )
 
 
 class BaselineCounts(LiveTables):

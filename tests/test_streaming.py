@@ -10,7 +10,7 @@ from cytocohort.sources.versions import Draft, current_version, publish_tables
 from cytocohort.streaming.live import LiveTables
 from cytocohort.streaming.readings import FeedValidation, SampleShares
 from cytocohort.streaming.sheets import ArmMeans, BaselineCounts, DailyIntake, SheetLoad
-from tests.datasets import write_table
+from tests.datasets import sheet_row, write_table
 from tests.support import assert_matches_sql, run_sql, tuples_of
 
 
@@ -65,6 +65,16 @@ def test_arm_means(spark, awkward_dir, location, run_with_stops):
     assert_matches_sql(tables.read("means"), awkward_dir, "stream_arm_means")
 
 
+def test_arm_means_follow_a_sample_that_is_displaced_again_and_again(spark, tmp_path, location):
+    arrivals = [(9, "yes", "yes"), (7, "no", "no"), (8, "yes", "no"), (5, "NA", None)]
+    for line_no, response, counted_as in arrivals:
+        row = sheet_row(line_no, sample="s", response=response)
+        write_table(tmp_path / "arrivals" / f"{line_no}.parquet", "sample_sheet", [row])
+        means = ArmMeans(spark, location).catch_up(f"{tmp_path}/arrivals").read("means")
+        expected = [("b_cell", counted_as, 1, 10.0)] if counted_as else []
+        assert tuples_of(means.where("population = 'b_cell'")) == expected
+
+
 def test_baseline_counts(spark, awkward_dir, location, run_with_stops):
     tables = run_with_stops(BaselineCounts(spark, location))
     assert_matches_sql(tables.read("counts"), awkward_dir, "stream_baseline_counts")
