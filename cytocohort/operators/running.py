@@ -14,9 +14,10 @@ from cytocohort.runtime.scratch import materialize
 
 BLOCK = "_block"
 
-# By default, a group of a hundred billion rows leaves a million summary rows.
+# Small blocks spread evenly over the tasks. Large ones leave fewer summary rows: by default, four
+# million for a group of a hundred billion.
 BLOCK_ROWS_SETTING = "spark.cytocohort.blockRows"
-DEFAULT_BLOCK_ROWS = 100_000
+DEFAULT_BLOCK_ROWS = 25_000
 
 UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

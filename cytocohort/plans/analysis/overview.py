@@ -2,20 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.functions.sql import all_of, array_of, exprs, literal, named, over
-from cytocohort.plans.analysis.cohorts import IS_MALE, STANDARD_COHORTS, Cohort
+from cytocohort.functions.sql import all_of, array_of, exprs, literal, named
+from cytocohort.plans.analysis.cohorts import STANDARD_COHORTS, Cohort
 from cytocohort.plans.analysis.frames import fold_labels, share_columns
 from cytocohort.schema import DAY, LABELS, POPULATIONS
 from cytocohort.sources.store import Store
 
-CUBE_DIMENSIONS = {
-    **{name: f"lower({name})" for name in LABELS},
-    "sex_group": f"if({IS_MALE}, 'male', 'other')",
-}
-
 SKETCH_QUANTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 # An estimated quantile is off by about one position in this many.
 SKETCH_ACCURACY = 10_000
@@ -68,69 +63,6 @@ def attrition(wide: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) ->
     return per_patient.selectExpr(f"array({rows}) AS steps").selectExpr("inline(steps)")
 
 
-def baseline_cube(wide: DataFrame) -> DataFrame:
-    """Day-0 samples, patients and mean counts for all subsets of `CUBE_DIMENSIONS`.
-
-    `cube` with a distinct count would shuffle 32 copies of every count. But a subtotal can count a
-    patient twice only over a dimension in which that patient's samples vary, and few do. So those
-    subtotals are taken for each patient, and all others after the patients have been added up.
-    """
-    dimensions = list(CUBE_DIMENSIONS)
-    patient = over(["patient_id"])
-
-    def subtotals(rows: DataFrame, candidates: str) -> DataFrame:
-        """A copy of each row for each subset of the dimensions whose bits `candidates` sets."""
-        labels = {
-            name: F.expr(f"if(bit_get(left_out, {bit}) = 1, 'ALL', {name})")
-            for bit, name in enumerate(dimensions)
-        }
-        return (
-            rows.selectExpr("*", f"explode(sequence(0, {2 ** len(dimensions) - 1})) AS left_out")
-            .where(f"left_out & {candidates} = left_out")
-            .withColumns(labels)
-        )
-
-    def sums(*figures: str) -> list[Column]:
-        return exprs(*(f"sum({x}_{p}) AS {x}_{p}" for x in figures for p in POPULATIONS))
-
-    varying = " + ".join(
-        f"if(min({name}) {patient} < max({name}) {patient}, {2**bit}, 0)"
-        for bit, name in enumerate(dimensions)
-    )
-    combinations = (
-        wide.where(f"{DAY} = 0")
-        .groupBy("patient_id", *exprs(*named(CUBE_DIMENSIONS)))
-        .agg(
-            *exprs(*(f"count({p}) AS samples_{p}" for p in POPULATIONS)),
-            *exprs(*(f"sum(CAST({p} AS double)) AS cells_{p}" for p in POPULATIONS)),
-        )
-        .selectExpr("*", f"{varying} AS varying")
-    )
-    over_patients = (
-        subtotals(combinations, "varying")
-        .groupBy("patient_id", "varying", *dimensions)
-        .agg(*sums("samples", "cells"))
-        .groupBy("varying", *dimensions)
-        .agg(
-            *sums("samples", "cells"),
-            *exprs(*(f"count_if(samples_{p} > 0) AS patients_{p}" for p in POPULATIONS)),
-        )
-    )
-    figures = (
-        f"""struct(sum(samples_{p}) AS n_samples, sum(patients_{p}) AS n_patients,
-                   try_divide(sum(cells_{p}), sum(samples_{p})) AS avg_count) AS {p}"""
-        for p in POPULATIONS
-    )
-    return (
-        subtotals(over_patients, "~varying")
-        .groupBy(*dimensions)
-        .agg(*exprs(*figures))
-        .unpivot(dimensions, list(POPULATIONS), "population", "figures")
-        .select(*dimensions, "population", "figures.*")
-        .where("n_samples > 0")
-    )
-
-
 def share_quantile_sketches(wide: DataFrame) -> DataFrame:
     """Estimated `SKETCH_QUANTILES` of the shares, for each combination of labels and population."""
     levels = array_of(SKETCH_QUANTILES.values())

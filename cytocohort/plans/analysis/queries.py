@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytocohort.plans.analysis import baseline, frames, overview, response
+from cytocohort.plans.analysis import baseline, cube, frames, overview, response
 from cytocohort.plans.analysis.cohorts import RESPONSE
 from cytocohort.plans.analysis.frames import cohort_samples, wide_samples
 from cytocohort.schema import DAY, LABELS, SHEET_COLUMNS
@@ -86,7 +86,7 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline question for every cohort at once: day-0 mean counts, with all subtotals."""
-    return overview.baseline_cube(wide_samples(open_store(spark, data_dir)))
+    return cube.baseline_cube(wide_samples(open_store(spark, data_dir)))
 
 
 def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

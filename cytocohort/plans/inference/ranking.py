@@ -1,6 +1,6 @@
 """Analyses that need the exact rank of every single share."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,37 @@ from cytocohort.plans.analysis.frames import for_every_population, pooled, share
 from cytocohort.plans.analysis.response import ARM_SIZES, arm_counts
 from cytocohort.schema import POPULATIONS
 
+_PAIRS = tuple(combinations(sorted(POPULATIONS), 2))
+
 
 def rank_correlations(samples: DataFrame) -> DataFrame:
-    """Spearman's correlation for each arm and pair of populations, over samples that have both.
+    """Spearman's correlation for each arm and pair of populations, over samples that have both."""
+    rank_columns = (
+        f"max(if(population = '{own}', ranks.{partner}, NULL)) AS {own}_with_{partner}"
+        for own, partner in permutations(POPULATIONS, 2)
+    )
+    rank_pairs = ", ".join(f"'{a}', '{b}', {a}_with_{b}, {b}_with_{a}" for a, b in _PAIRS)
+    keys = ["response", "population_a", "population_b"]
+    found = (
+        _ranks_by_partner(samples)
+        .groupBy("response", "sample")
+        .agg(*exprs(*rank_columns))
+        .selectExpr(
+            "response", f"stack({len(_PAIRS)}, {rank_pairs}) AS (population_a, population_b, x, y)"
+        )
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .groupBy(*keys)
+        .agg(*exprs("count(*) AS n", f"{correlation('x', 'y')} AS spearman"))
+    )
+    expected = [(arm, *pair) for arm in ARMS for pair in _PAIRS]
+    return complete(constant_rows(samples.sparkSession, keys, expected), found, zeros=["n"])
+
 
-    A share's rank depends on the partner, since other samples lack that partner. One sort gives
-    all these ranks, by counting one series for each partner.
+def _ranks_by_partner(samples: DataFrame) -> DataFrame:
+    """Each share with `ranks`: for each other population, its rank among the samples that have it.
+
+    One sort gives all these ranks, by counting one series for each partner.
     """
-    pairs = list(combinations(sorted(POPULATIONS), 2))
     present = ", ".join(f"{name} IS NOT NULL AS {name}" for name in POPULATIONS)
     counts = arm_counts(samples, "sample").selectExpr("*", f"struct({present}) AS has")
     values = shares(counts, "sample", "response", "has")
@@ -35,31 +58,7 @@ def rank_correlations(samples: DataFrame) -> DataFrame:
     ranks = cumulative_counts(values, groups, "percentage", partners).selectExpr(
         *groups, "percentage", f"struct({by_partner}) AS ranks"
     )
-    ranked_samples = (
-        lookup(values, ranks, [*groups, "percentage"], spread_by="sample")
-        .groupBy("response", "sample")
-        .agg(
-            *exprs(
-                *(
-                    f"max(if(population = '{own}', ranks.{partner}, NULL)) AS {own}_with_{partner}"
-                    for pair in pairs
-                    for own, partner in (pair, pair[::-1])
-                )
-            )
-        )
-    )
-    keys = ["response", "population_a", "population_b"]
-    rank_pairs = ", ".join(f"'{a}', '{b}', {a}_with_{b}, {b}_with_{a}" for a, b in pairs)
-    found = (
-        ranked_samples.selectExpr(
-            "response", f"stack({len(pairs)}, {rank_pairs}) AS (population_a, population_b, x, y)"
-        )
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy(*keys)
-        .agg(*exprs("count(*) AS n", f"{correlation('x', 'y')} AS spearman"))
-    )
-    expected = [(arm, *pair) for arm in ARMS for pair in pairs]
-    return complete(constant_rows(samples.sparkSession, keys, expected), found, zeros=["n"])
+    return lookup(values, ranks, [*groups, "percentage"], spread_by="sample")
 
 
 def percentiles_among_donors(samples: DataFrame, donor_condition: str = "healthy") -> DataFrame:

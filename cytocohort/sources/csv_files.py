@@ -54,6 +54,7 @@ def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     listing = local_rows(spark, "path string", zip(contents.inputFiles()))
 
     def file_name(uri: str) -> str:
+        """The listing writes `file:///a` where the scan writes `file:/a`."""
         return f"regexp_replace({uri}, '^([^/]+:)///', '$1/') AS file_name"
 
     numbered = number_rows(listing.selectExpr(file_name("path")), ["file_name"], "upload_id")
@@ -76,6 +77,7 @@ def with_refusals(uploads: DataFrame) -> DataFrame:
 
     A file is `malformed` if a record is longer than the header or the text ends inside quotes.
     """
+    # The pattern of a whole file, in two halves around the most commas that a record may have.
     before_limit = literal(rf"\A{_BYTE_ORDER_MARK}?+(?:(?!\z){_FIELD}(?:,{_FIELD}){{0,")
     after_limit = literal(rf"}}+{_RECORD_END})*+\z")
     return with_headers(uploads).selectExpr(

@@ -87,7 +87,7 @@ class ArmMeans(LiveTables):
                     "min_by(row, struct(batch_time, line_no)) AS summed",
                 )
             )
-            .where("is_displaced OR is_new AND summed IS NOT NULL")
+            .where("is_displaced OR (is_new AND summed IS NOT NULL)")
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
