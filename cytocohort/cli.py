@@ -156,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("recount", maintenance.apply_recounts, "feed_path", "store")
     command("withdraw", maintenance.apply_withdrawals, "requests_path", "store")
     command("fit", _fit, "store", "output", choose=("model", MODELS))
+    command("assign", models.assign_profiles, "profiles", "store", "output")
     stream = command("stream", _stream, "source", "output", choose=("kind", STREAMS))
     stream.add_argument("--store", help="the store that feed-validation checks readings against")
     stream.add_argument("--every", help='keep running, with a batch this often, as in "5 minutes"')

@@ -52,8 +52,7 @@ def cluster_profiles(
     spark: SparkSession, store: str, output: str, profiles: int = IMMUNE_PROFILES
 ) -> DataFrame:
     """Publish the `centres` of the immune profiles with their sizes; returns the assignments."""
-    wide = frames.fully_counted(frames.wide_samples(open_store(spark, store)))
-    points = materialize(frames.share_columns(wide, "sample"))
+    points = materialize(_profile_points(spark, store))
     centres = clustering.fit_centres(points, profiles)
     assigned = clustering.assign(points, centres)
     sizes = dict(assigned.groupBy("cluster").count().collect())
@@ -63,8 +62,20 @@ def cluster_profiles(
     return assigned.select("sample", "cluster", "distance")
 
 
+def assign_profiles(spark: SparkSession, profiles: str, store: str, output: str) -> DataFrame:
+    """Place a store's samples in the immune profiles saved earlier, and publish `assignments`."""
+    centres = read_centres(current_version(spark, profiles))
+    assigned = clustering.assign(_profile_points(spark, store), centres).drop(*POPULATIONS)
+    return publish_tables(spark, output, assignments=assigned).read("assignments")
+
+
+def _profile_points(spark: SparkSession, store: str) -> DataFrame:
+    wide = frames.fully_counted(frames.wide_samples(open_store(spark, store)))
+    return frames.share_columns(wide, "sample")
+
+
 def read_centres(published: Version) -> np.ndarray:
-    """The centres that `cluster_profiles` saved, for `clustering.assign` to place new samples."""
+    """The centres that `cluster_profiles` saved, in the order of their cluster numbers."""
     centres = published.read("centres").orderBy("cluster").select(*POPULATIONS)
     return np.array(centres.collect(), float).reshape(-1, len(POPULATIONS))
 

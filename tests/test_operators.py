@@ -71,6 +71,19 @@ def test_running_totals_carry_across_blocks_of_bounded_size(spark):
     assert max(size for _, size in found.groupBy(BLOCK).count().collect()) <= 7
 
 
+def test_numbers_and_ranks_survive_the_loss_of_all_shuffle_output(spark):
+    rows = spark.range(500).selectExpr("id", "id % 3 AS g", "hash(id) % 90 AS x")
+    numbered = number_rows(rows, ["x", "id"], "n")
+    results = [
+        running_totals(numbered, ["g"], ["id"], ["n"]),
+        rank_sums(rows, ["g"], "x", yes="id % 2 = 0", no="id % 2 = 1"),
+    ]
+    before = [sorted(result.collect()) for result in results]
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [sorted(result.collect()) for result in results] == before
+
+
 def test_quantiles_are_exact(spark):
     random = np.random.default_rng(3)
     groups = [[7.0], [1.0, 2.0], random.normal(size=201), random.integers(0, 4, 100).astype(float)]
