@@ -84,7 +84,7 @@ class LiveTables(ABC):
         writer = changes.writeStream.outputMode("update").foreachBatch(self._publish)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, source: str, files_per_batch: int | None = None) -> "LiveTables":
@@ -130,17 +130,21 @@ class LiveTables(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start now keep their state in RocksDB, unless the session says otherwise.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose how streams that start now keep their state, where the session doesn't say.
 
-    Without watermarks the state grows with the keys, which the executors' heaps couldn't hold.
+    Without watermarks the state grows with the keys, so it belongs in RocksDB and not on the heap.
+    Its partitions are never coalesced, so a single machine gets only as many as it has cores.
     """
+    defaults = {STATE_STORE_SETTING: ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            yield
-            return
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+            for key in unset:
+                spark.conf.unset(key)
