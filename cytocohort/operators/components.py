@@ -1,41 +1,43 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour with the lowest hash, which merges away a constant
+In each pass every node joins the neighbour with the lowest draw, which merges away a constant
 part of the nodes. So the number of passes is logarithmic, also for long chains, and each pass
 works on fewer edges than the one before.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.operators.joins import lookup
-from cytocohort.runtime.scratch import materialize
+from cytocohort.runtime.scratch import materialize, release
 
-# Contraction stops once this few edges are left; a task joins them up in well under a second.
-FINAL_EDGES = 100_000
+# Two passes under the same draws collapse a star of any size; fresh draws would only halve it.
+PASSES_PER_DRAW = 2
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
-    """Label each `node` of the edges between text columns `a` and `b` with its `component`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` of the edges between columns `a` and `b` with its `component`.
 
     The label is one of the component's nodes. Edges from a node to itself are ignored.
     """
     edges = _distinct_edges(edges)
     passes = []
-    while edges.count() > final_edges:
-        leaders = _choose_leaders(edges, seed=len(passes))
+    while edges.count():
+        leaders = _choose_leaders(edges, seed=len(passes) // PASSES_PER_DRAW)
         passes.append(leaders)
-        edges = _distinct_edges(_contract(edges, leaders))
+        contracted = _distinct_edges(_contract(edges, leaders))
+        release(edges)
+        edges = contracted
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
+    labels = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        of_leaders = labels.withColumnRenamed("node", "leader")
-        joined = lookup(leaders, of_leaders, ["leader"], "left", spread_by="node")
-        labels = materialize(joined.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
+        joined = lookup(
+            leaders, labels.toDF("leader", "component"), ["leader"], "left", spread_by="node"
+        )
+        expanded = materialize(joined.selectExpr("node", "coalesce(component, leader) AS leader"))
+        release(labels, leaders)
+        labels = expanded
+    return labels.toDF("node", "component")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -44,8 +46,14 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    a, b = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS leader)" for end in "ab")
+    """For each node, the one with the lowest draw among itself and its neighbours.
+
+    Under seed 0 all draws tie and the lowest node wins, since edges often point to it already.
+    """
+    a, b = (
+        f"struct({f'xxhash64({seed}, {end})' if seed else 0} AS draw, {end} AS leader)"
+        for end in "ab"
+    )
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
     return materialize(offers.groupBy("node").agg(F.expr("min(offer).leader AS leader")))
 
@@ -55,19 +63,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         of_end = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
         edges = lookup(edges, of_end, [end], spread_by=other_end)
     return edges.selectExpr("leader_a AS a", "leader_b AS b")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(b)] = root(a)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})

@@ -77,6 +77,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of intermediate results that this run made."""
+    system, hadoop_path = _locate(spark, folder)
+    system.delete(hadoop_path, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A token that changes when a file under `path` is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").load(require(spark, path), recursiveFileLookup=True)

@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from cytocohort.runtime import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _intermediate_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_of_block: ContextVar[list[DataFrame]] = ContextVar("tables_of_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +44,7 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a Parquet table that lasts until Spark exits.
+    """Compute rows once, into a Parquet table that lasts until it is released or Spark exits.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table lets later steps read only the columns they need, and tells the planner its true size.
@@ -51,7 +55,29 @@ def materialize(rows: DataFrame) -> DataFrame:
         _intermediate_folders[parent] = files.temporary_folder(spark, parent)
     path = f"{_intermediate_folders[parent]}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    _tables_of_block.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Any other table is left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files.remove_folder(table.sparkSession, path)
+
+
+@contextmanager
+def releasing() -> Iterator[None]:
+    """Release all tables materialized in a block or a decorated job, once it ends."""
+    tables: list[DataFrame] = []
+    outer = _tables_of_block.set(tables)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(outer)
+        release(*tables)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,7 @@ def run_together(
     """
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(steps[name])) for name in steps
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
         }
     return {name: step.result() for name, step in running.items()}

@@ -146,12 +146,11 @@ def test_multiset_difference_counts_copies_and_matches_nulls(spark):
     assert tuples_of(multiset_difference(left, right)) == [("a", 2, 1), ("b", 1, 0), ("c", 0, 1)]
 
 
-@pytest.mark.parametrize("final_edges", [0, 60, 10_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, final_edges):
+def test_components_of_a_long_chain_a_star_and_pairs(spark):
     edges = [(f"chain-{i}", f"chain-{i + 1}") for i in range(150)]
     edges += [("star-0", f"star-{i}") for i in range(100)]
     edges += [(f"pair{i}-0", f"pair{i}-1") for i in range(10)] * 2
-    labels = connected_components(local_rows(spark, "a string, b string", edges), final_edges)
+    labels = connected_components(local_rows(spark, "a string, b string", edges))
     nodes, components = zip(*tuples_of(labels))
     assert list(nodes) == sorted({node for edge in edges for node in edge})
     assert [c.split("-")[0] for c in components] == [node.split("-")[0] for node in nodes]
