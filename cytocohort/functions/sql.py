@@ -52,6 +52,14 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"concat_ws(',', {', '.join(names)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`.
+
+    The value is computed once for each row, even where a lambda in the body uses it.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def over(partition: Iterable[str] = (), order: Iterable[str] = (), frame: str = "") -> str:
     """The OVER clause of a window function."""
     clauses = {"PARTITION BY": ", ".join(partition), "ORDER BY": ", ".join(order)}

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytocohort.functions.sql import one_of
 
@@ -11,6 +12,10 @@ SALTED_KEYS = 100
 KEY_SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
 
+# The Bloom filter has this many 64-bit words at most, and a key sets a few bits in one of them.
+BLOOM_WORDS = 2**20
+BLOOM_BITS_PER_KEY = 3
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
@@ -35,6 +40,25 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def flag_possible_matches(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a column `flag` that is true for all rows whose `key` is in the table, and a few more.
+
+    Filtering on it keeps most other rows out of the shuffle of the exact join that must follow.
+    It comes from a Bloom filter of a fixed size, which only flags more rows as the table grows.
+    """
+    word = f"xxhash64({key}) & {BLOOM_WORDS - 1} AS _word"
+    mask = " | ".join(
+        f"shiftleft(1L, shiftright(hash({key}), {6 * bit}) & 63)"
+        for bit in range(BLOOM_BITS_PER_KEY)
+    )
+    words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    return (
+        rows.selectExpr("*", word)
+        .join(F.broadcast(words), "_word", "left")
+        .selectExpr("* EXCEPT (_word, _bits)", f"({mask}) & ~coalesce(_bits, 0) = 0 AS {flag}")
+    )
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
