@@ -127,14 +127,15 @@ def peak_entropy(value: str, alphabet: str) -> str:
     terms = [0.0, *(count * log2(count) for count in range(1, WINDOW + 1))]
     rise = array_of(after - before for before, after in pairwise(terms))
     enters, leaves = "codes[i]", f"get(codes, i - {WINDOW})"
+    gained = f"{rise}[w.counts[{enters}]]"
+    lost = f"if(i < {WINDOW}, 0, {rise}[w.counts[{leaves}] - 1])"
     slide = f"""aggregate(
         sequence(0, size(codes) - 1),
         struct(array_repeat(0, {len(alphabet)}) AS counts, 0D AS total, double('inf') AS lowest),
         (w, i) -> struct(
             transform(w.counts, (n, code) -> n + int(code = {enters}) - int(code <=> {leaves}))
                 AS counts,
-            w.total + if({enters} <=> {leaves}, 0,
-                {rise}[w.counts[{enters}]] - coalesce({rise}[w.counts[{leaves}] - 1], 0)) AS total,
+            w.total + if({enters} <=> {leaves}, 0, {gained} - {lost}) AS total,
             if(i < {WINDOW}, w.lowest, least(w.lowest, w.total)) AS lowest),
         w -> round(log2({WINDOW}) - least(w.lowest, w.total) / {WINDOW}, 6))"""
     codes = f"transform(split({value}, ''), symbol -> instr({literal(alphabet)}, symbol) - 1)"
