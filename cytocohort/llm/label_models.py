@@ -54,11 +54,11 @@ class IndependentVoters:
 
 @dataclass(frozen=True)
 class CorrelatedVoters:
-    """Voters that fire or not, each depending on the class and on one other voter.
+    """Voters that fire or not, each depending on the class and on at most one other voter.
 
-    The dependences form the tree of most mutual information (Chow and Liu, 1968), so voters that
+    The dependences form the forest of most mutual information (Chow and Liu, 1968), so voters that
     fire together aren't counted twice. `firing[voter, class, parent's vote]` is the chance that a
-    voter fires. Voter 0 is the root, and ignores its parent.
+    voter fires; a root ignores its parent. `accuracies` tells how often each is right if it fires.
     """
 
     prior: np.ndarray
@@ -83,7 +83,10 @@ class CorrelatedVoters:
 
         rates = joint[:, :, 0, YES].sum(axis=2)
         firing = _shares(joint[:, parents, voters])[..., YES].transpose(1, 0, 2).copy()
-        firing[0] = rates[:, :1]
+        # By the Bayesian information criterion, a dependence must earn its two parameters.
+        is_root = information[voters, parents] * mass.sum() <= np.log1p(mass.sum())
+        is_root[0] = True
+        firing[is_root] = rates.T[is_root, :, None]
         spread = np.sqrt(prior @ (rates * (1 - rates)))
         covariances = np.tensordot(prior, (joint - apart)[..., YES, YES], 1)
         accuracies = prior[YES] * rates[YES] / (prior @ rates)
