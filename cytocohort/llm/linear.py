@@ -72,9 +72,9 @@ class SparseRows:
         """For each row, the sum of the given value of each of its entries."""
         return np.bincount(self.rows, values, self.n_rows)
 
-    def unit_rows(self, values: np.ndarray) -> "SparseRows":
-        """The same entries with other values, scaled so that each row has length 1."""
-        lengths = np.sqrt(self.row_sums(values * values)).clip(min=1e-12)
+    def unit_rows(self, values: np.ndarray, damping: float = 1e-12) -> "SparseRows":
+        """The same entries with other values. Rows far longer than `damping` get length 1."""
+        lengths = np.sqrt(self.row_sums(values * values) + damping**2)
         return replace(self, values=values / lengths[self.rows])
 
     def times(self, weights: np.ndarray) -> np.ndarray:

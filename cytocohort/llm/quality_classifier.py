@@ -133,7 +133,8 @@ def _features(texts: pa.Array) -> SparseRows:
     )
     columns = np.concatenate(hashes) & (2**FEATURE_BITS - 1)
     counts = SparseRows.counting(len(texts), np.tile(words.rows, len(hashes)), columns, FEATURE_BITS)
-    return counts.unit_rows(counts.values)
+    # A few words are weak evidence, so a very short text is drawn toward the intercept.
+    return counts.unit_rows(counts.values, damping=2 * MIN_WORDS_TO_REJECT)
 
 
 @dataclass(frozen=True)
