@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import exprs, over
 from cytocohort.llm.documents import only, shelve, unshelve
-from cytocohort.llm.shingles import Similarity, hubs_reached, profile_sets, shingle_sets
+from cytocohort.llm.shingles import Similarity, hubs_reached, profile_sets
 from cytocohort.llm.signature_tree import join_sets, signatures
 from cytocohort.operators.components import connected_components
 from cytocohort.operators.joins import flag_possible_matches, lookup
@@ -76,18 +76,18 @@ def similar_pairs(
 
 @dataclass(frozen=True)
 class _Corpus:
-    """The `profiles` of all rows, the `copies` among them, the `members` of hubs, and their `sets`.
+    """The `docs`, the `profiles` of their sets, the `copies` among them, and the hubs' `members`.
 
-    A member's `max_partner` is the size of the largest set that it can link with in its hub. The
-    hub's `anchor` is the member that has most room for a partner.
+    A member's `max_partner` is the size of the largest set that it can link with, given the
+    shingles that it shares with no other. A hub's `anchor` is the member with most room for one.
     """
 
     similarity: Similarity
     block_weight: int
+    docs: DataFrame
     profiles: DataFrame
     copies: DataFrame
     members: DataFrame
-    sets: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity, block_weight: int) -> "_Corpus":
@@ -95,7 +95,7 @@ class _Corpus:
         profiles = materialize(profile_sets(docs, similarity))
         linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
         distinct = materialize(
-            linkable.groupBy("digest", "size", "min_shared").agg(
+            linkable.groupBy("digest", "size", "probed", "skippable").agg(
                 *exprs("min(doc_id) AS representative", "count(*) AS n_rows")
             )
         )
@@ -107,14 +107,7 @@ class _Corpus:
         members = _hub_members(
             hubs_reached(docs, profiles, similarity), distinct, similarity.percent, block_weight
         )
-        sets = materialize(
-            flag_possible_matches(docs, members, "doc_id", "is_wanted")
-            .where("is_wanted")
-            .join(members, "doc_id", "semi")
-            .distinct()
-            .select("doc_id", shingle_sets(similarity).alias("shingles"))
-        )
-        return cls(similarity, block_weight, profiles, copies, members, sets)
+        return cls(similarity, block_weight, docs, profiles, copies, members)
 
     def anchored_tiles(self) -> DataFrame:
         """Each block against itself, with the hub's anchor in every block."""
@@ -156,12 +149,14 @@ class _Corpus:
         )
 
     def traverse(
-        self, tiles: DataFrame, report: Callable[[pa.Table, int], pa.Table], schema: str
+        self, tiles: DataFrame, report: Callable[[pa.Table, Similarity], pa.Table], schema: str
     ) -> DataFrame:
-        """What `report` makes of each tile's rows and their sets."""
-        percent = self.similarity.percent
-        filled = tiles.join(self.sets, "doc_id").groupBy("hub", "tile")
-        return filled.applyInArrow(lambda tile: report(tile, percent), schema)
+        """What `report` makes of each tile's rows. They carry texts, which are smaller than sets."""
+        similarity = self.similarity
+        wanted = flag_possible_matches(self.docs, tiles, "doc_id", "is_wanted").where("is_wanted")
+        texts = wanted.select("doc_id", "text").repartition("doc_id").distinct()
+        filled = tiles.join(texts, "doc_id").groupBy("hub", "tile")
+        return filled.applyInArrow(lambda tile: report(tile, similarity), schema)
 
 
 def _hub_members(
@@ -169,9 +164,11 @@ def _hub_members(
 ) -> DataFrame:
     routes = materialize(
         reached.join(distinct.withColumnRenamed("representative", "doc_id"), "doc_id")
-        .where(f"n_shared >= min_shared AND 100 * reach >= {percent} * size")
+        .selectExpr("*", "size - probed + n_shared AS max_overlap")
+        .where(f"100 * max_overlap >= {percent} * size AND n_up_to_hub > skippable")
         .selectExpr(
-            "hub", "doc_id", "size", f"reach * {100 + percent} DIV {percent} - size AS max_partner"
+            *("hub", "doc_id", "size"),
+            f"max_overlap * {100 + percent} DIV {percent} - size AS max_partner",
         )
     )
     hubs = materialize(
@@ -207,32 +204,31 @@ def _components(corpus: _Corpus) -> DataFrame:
 
     edges = [corpus.copies, *(forest.select("doc_id", "root") for forest in forests)]
     labels = connected_components(union_all(table.toDF("a", "b") for table in edges))
-    release(corpus.sets, corpus.members, forests[0])
+    release(corpus.members, forests[0])
     lowest = materialize(labels.groupBy("component").agg(*exprs("min(node) AS component_id")))
     named = lookup(labels, lowest, ["component"], spread_by="node")
     return named.selectExpr("node AS doc_id", "component_id")
 
 
-def _links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows at both ends of each link of a tile, and its similarity."""
-    sets = tile["shingles"].combine_chunks()
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-    bitmaps = signatures(sets.flatten().to_numpy(), sizes)
-    a, b, overlaps = join_sets(bitmaps, sizes, left, right, percent)
+    rows, shingles = similarity.sets(tile["text"].combine_chunks())
+    sizes = np.bincount(rows, minlength=len(tile))
+    sides = (np.flatnonzero(tile[side].to_numpy() & (sizes > 0)) for side in ("is_left", "is_right"))
+    a, b, overlaps = join_sets(signatures(shingles, sizes), sizes, *sides, similarity.percent)
     return a, b, overlaps / (sizes[a] + sizes[b] - overlaps)
 
 
-def _all_links(tile: pa.Table, percent: int) -> pa.Table:
-    a, b, jaccard = _links(tile, percent)
+def _all_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    a, b, jaccard = _links(tile, similarity)
     ends = tile["doc_id"].to_numpy()[np.stack([a, b])]
     return pa.table({"a": ends.min(axis=0), "b": ends.max(axis=0), "jaccard": jaccard})
 
 
-def _spanning_forest(tile: pa.Table, percent: int) -> pa.Table:
+def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """For each document of a tile, the lowest id that it reaches, and whether any is settled."""
     ids, nodes = np.unique(tile["doc_id"].to_numpy(), return_inverse=True)
-    a, b = (nodes[rows] for rows in _links(tile, percent)[:2])
+    a, b = (nodes[rows] for rows in _links(tile, similarity)[:2])
     roots = np.arange(len(ids))
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, a, roots[b])

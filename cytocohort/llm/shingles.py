@@ -1,9 +1,9 @@
 """Documents as sets of word shingles, and the hubs in which similar sets are sure to meet.
 
-All shingles are put in one order, rare ones first. The first shingle that two similar sets share
-lies near the start of both (Bayardo, Ma and Srikant, 2007). Each shingle belongs to a *hub*, named
-after one of its documents, and a set goes to the hubs of the shingles near its start. Near copies
-share most of those, so a set goes to few hubs however long it is, and most sets go to none.
+All shingles are put in one order, rare ones first. Two similar sets must share several of the
+shingles near their starts (Wang, Li and Feng, 2012), so only those are *probed*. Each shingle
+belongs to a *hub*, named after one of its documents, and a set goes to the hubs of its probed
+shingles. Near copies share most of those, so a set goes to few hubs, and most sets go to none.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.sql import exprs, over
@@ -22,7 +22,6 @@ from cytocohort.llm.batches import (
     Words,
     chunks,
     lists_by_row,
-    of_text,
     offsets_of,
     places_in_runs,
     positions_in,
@@ -34,8 +33,9 @@ from cytocohort.llm.batches import (
 FREQUENT_IN_CHUNK = 3
 MAX_FREQUENT = 2**17
 
-# Looking up one more shingle in so many rules out the sets that merely share a passage.
-LOOK_AHEAD = 25
+# One shingle in so many is probed beyond those that a partner may lack. A partner must share that
+# many, which rules out the sets and hubs that have merely a passage or a phrase in common.
+LOOK_AHEAD = 10
 
 
 @dataclass(frozen=True)
@@ -69,17 +69,20 @@ class Similarity:
         """How many of the first shingles of a set of each size are looked up."""
         return np.minimum(sizes, self.spare(sizes) + 1 + sizes // LOOK_AHEAD)
 
+    def skippable(self, sizes: np.ndarray) -> np.ndarray:
+        """How many probed shingles a set of each size may leave out of its hubs.
 
-def shingle_sets(similarity: Similarity) -> Column:
-    """The set of the column `text`, as an array of hashes."""
-    return of_text(lambda texts: lists_by_row(*similarity.sets(texts), len(texts)), "array<bigint>")
+        It is under half of those that it shares with any partner, so one is left that neither skips.
+        """
+        smallest_partners = sizes - self.spare(sizes)
+        return (self.probed(smallest_partners) - self.spare(smallest_partners) - 1) // 2
 
 
 def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: `doc_id`, and the `size` and a 128-bit `digest` of its set.
 
-    A set can only have a partner if others have `min_shared` of its probed shingles. The first
-    document of a chunk to have a frequent shingle lists it in `frequent`.
+    `probed` and `skippable` are as in `Similarity`. The first document of a chunk to have a
+    frequent shingle lists it in `frequent`.
     """
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +95,15 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
                     "doc_id": chunk["doc_id"],
                     "size": sizes,
                     "digest": [blake2b(members, digest_size=16).digest() for members in sets],
-                    "min_shared": similarity.probed(sizes) - similarity.spare(sizes),
+                    "probed": similarity.probed(sizes),
+                    "skippable": similarity.skippable(sizes),
                     "frequent": _frequent_in_chunk(rows, hashes, len(texts)),
                 }
             )
 
     return docs.mapInArrow(
         profile,
-        """doc_id bigint, size bigint, digest binary, min_shared bigint,
+        """doc_id bigint, size bigint, digest binary, probed bigint, skippable bigint,
            frequent array<struct<shingle: bigint, n_docs: bigint>>""",
     )
 
@@ -117,8 +121,7 @@ def _frequent_in_chunk(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> pa.
 def hubs_reached(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `doc_id` with each `hub` of the probed shingles that it shares with other documents.
 
-    `reach` is how many shingles the set has from the first one of that hub on, which bounds its
-    overlap with the partners that it is due to meet there. `n_shared` counts over all its hubs.
+    `n_shared` counts those shingles over all its hubs, and `n_up_to_hub` from its smallest hub on.
     """
     frequent = (
         profiles.selectExpr("doc_id", "inline(frequent)")
@@ -135,8 +138,8 @@ def hubs_reached(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -
         for chunk, texts in chunks(batches):
             rows, hashes = similarity.sets(texts)
             sizes = np.bincount(rows, minlength=len(texts))
-            ranks, places = positions_in(hashes, shingles), places_in_runs(sizes)
-            is_probed = places < similarity.probed(sizes)[rows]
+            ranks = positions_in(hashes, shingles)
+            is_probed = places_in_runs(sizes) < similarity.probed(sizes)[rows]
             chosen = np.argsort(rows * (MAX_FREQUENT + 1) + ranks, kind="stable")[is_probed]
             rows, ranks, hashes = rows[chosen], ranks[chosen], hashes[chosen]
             ids = chunk["doc_id"].to_numpy()[rows]
@@ -145,7 +148,6 @@ def hubs_reached(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -
                     # A frequent shingle's hub is known, so its rows are scattered, not gathered.
                     "key": np.where(ranks < 0, hashes, hashes ^ scramble(ids)),
                     "doc_id": ids,
-                    "reach": sizes[rows] - places[is_probed],
                     "known_hub": pa.array(hubs[ranks], mask=ranks < 0),
                 }
             )
@@ -153,10 +155,15 @@ def hubs_reached(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -
     lowest, highest = (f"{end}(doc_id) {over(['key'])}" for end in ("min", "max"))
     return (
         docs.where("doc_id IS NOT NULL")
-        .mapInArrow(probe, "key bigint, doc_id bigint, reach bigint, known_hub bigint")
+        .mapInArrow(probe, "key bigint, doc_id bigint, known_hub bigint")
         .selectExpr("*", f"{lowest} AS lowest", f"{highest} AS highest")
         .where("known_hub IS NOT NULL OR lowest < highest")
         .groupBy("doc_id", F.expr("coalesce(known_hub, lowest) AS hub"))
-        .agg(*exprs("max(reach) AS reach", "count(*) AS n_in_hub"))
-        .selectExpr("doc_id", "hub", "reach", f"sum(n_in_hub) {over(['doc_id'])} AS n_shared")
+        .count()
+        .selectExpr(
+            "doc_id",
+            "hub",
+            f"sum(count) {over(['doc_id'], ['count', 'hub'])} AS n_up_to_hub",
+            f"sum(count) {over(['doc_id'])} AS n_shared",
+        )
     )
