@@ -8,22 +8,29 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cytocohort.functions.sql import array_of, exprs, over
+from cytocohort.functions.sql import array_of, exprs, literal, over
+from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import union_all
+from cytocohort.operators.running import running_totals
 from cytocohort.runtime.scratch import materialize
 
 # `monotonically_increasing_id` holds the row's place within its task in its lower 33 bits.
 _PLACE_IN_TASK = f"monotonically_increasing_id() & {2**33 - 1}L"
 
+# The name of a file that Spark wrote. Its task and file numbers outgrow their padding with zeros.
+_PART_NAME = literal(r"(?<=/part-)(\d+)-[^/]*-c(\d+)[^/]*\z")
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Put a column `name` first that counts from `start` in ascending `order`."""
+    return number_sorted_rows(rows.orderBy(*order), name, start)
+
+
+def number_sorted_rows(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """`number_rows` for rows that are in order already, within their partitions and across them."""
     placed = materialize(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _task", f"{_PLACE_IN_TASK} AS _place"
-        )
+        ordered.selectExpr("*", "spark_partition_id() AS _task", f"{_PLACE_IN_TASK} AS _place")
     )
     size_of = dict(placed.groupBy("_task").count().collect())
     sizes = (size_of.get(task, 0) for task in range(max(size_of, default=0)))
@@ -32,11 +39,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return numbered.drop("_task", "_place")
 
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+def number_in_file_order(scan: DataFrame, name: str, file_column: str | None = None) -> DataFrame:
     """Put a column `name` first that counts a file scan's rows by file name, then position.
 
-    The rows are neither sorted nor shuffled. Their offsets are: one for each piece of a file, a
-    list no longer than the one that Spark holds to plan the scan.
+    Spark's part files go by their numbers. Only the pieces of the files are sorted, not the rows.
+    A `file_column`, if one is named, gets the path of each row's file.
     """
     piece = ["_file", "_offset"]
     placed = materialize(
@@ -47,14 +54,18 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
             f"{_PLACE_IN_TASK} AS _place",
         )
     )
-    shifts = (
-        placed.groupBy(*piece)
-        .agg(*exprs("count(*) AS size", "max(_place) AS last_place"))
-        .selectExpr(*piece, f"sum(size) {over(order=piece)} - last_place AS _shift")
-    )
+    order = [
+        f"regexp_replace(_file, {_PART_NAME}, '')",
+        *(f"try_cast(regexp_extract(_file, {_PART_NAME}, {group}) AS bigint)" for group in (1, 2)),
+        *piece,
+    ]
+    sizes = placed.groupBy(*piece).agg(*exprs("count(*) AS size", "max(_place) AS last_place"))
+    ends = running_totals(sizes, [], order, ["size"])
+    shifts = materialize(ends.selectExpr(*piece, "size_so_far - last_place AS _shift"))
     return (
-        placed.join(F.broadcast(shifts), piece)
+        lookup(placed, shifts, piece, spread_by="_place")
         .selectExpr(f"_place + _shift AS `{name}`", "*")
+        .withColumnRenamed("_file", file_column or "_file")
         .drop(*piece, "_place", "_shift")
     )
 

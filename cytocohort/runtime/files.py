@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.errors import MissingInputError
 
@@ -46,6 +46,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
+def listing_of(scan: DataFrame) -> DataFrame:
+    """The `path` of every file behind a scan, also the empty ones. The names stay in the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, hadoop_path = _locate(spark, path)

@@ -1,19 +1,14 @@
-"""Reading the labs' CSV files.
+"""The CSV grammar, and reading the files that labs upload.
 
 Uploads are many files that each have their own header and are accepted or refused one by one,
-which Spark's CSV reader can't do; regular expressions split them inside the JVM. An export is one
-table in files of any size, and goes through Spark's reader.
+which Spark's CSV reader can't do; regular expressions split them inside the JVM.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cytocohort.functions.fields import text_or_null
 from cytocohort.functions.sql import array_of, literal
 from cytocohort.operators.numbering import number_rows
-from cytocohort.operators.rows import local_rows
 from cytocohort.runtime import files
 from cytocohort.schema import SHEET_COLUMNS
 
@@ -35,7 +30,13 @@ _NEXT_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+{_BLANK_LINES}(?![ \t]*+\z)({_RECO
 _QUOTED_FIELD = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
 
 
-def _fields(record: str) -> str:
+def is_whole_record(text: str) -> str:
+    """Whether the text is one record, and so doesn't end inside quotes."""
+    pattern = literal(rf"\A{_RECORD}\z")
+    return f"({text} RLIKE {pattern})"
+
+
+def fields_of(record: str) -> str:
     """The fields of one record, with their quoting undone."""
     inside, after = (f"regexp_extract(f, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
     unquoted = f"""if(startswith(f, '"'), concat(replace({inside}, '""', '"'), {after}), f)"""
@@ -51,7 +52,7 @@ def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at a path as uploads, numbered by name. Each must be smaller than 2 GB."""
     contents = spark.read.text(files.require(spark, path), wholetext=True, recursiveFileLookup=True)
     # The scan passes over empty files, which must be refused like any other without a header.
-    listing = local_rows(spark, "path string", zip(contents.inputFiles()))
+    listing = files.listing_of(contents)
 
     def file_name(uri: str) -> str:
         """The listing writes `file:///a` where the scan writes `file:/a`."""
@@ -67,7 +68,7 @@ def with_headers(uploads: DataFrame) -> DataFrame:
     first_record = f"regexp_extract(coalesce(content, ''), {literal(_NEXT_RECORD)}, 1)"
     return (
         uploads.selectExpr("*", f"{first_record} AS first_record")
-        .selectExpr(*uploads.columns, f"{_fields('first_record')} AS header")
+        .selectExpr(*uploads.columns, f"{fields_of('first_record')} AS header")
         .selectExpr("*", f"array_except({array_of(sorted(SHEET_COLUMNS))}, header) AS absent")
     )
 
@@ -108,7 +109,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
         .selectExpr("upload_id", "positions", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
         .repartition("upload_id", "record_no")
-        .selectExpr("*", f"{_fields('record')} AS fields")
+        .selectExpr("*", f"{fields_of('record')} AS fields")
         .selectExpr(
             "upload_id",
             "CAST(record_no AS bigint) AS record_no",
@@ -118,37 +119,3 @@ def upload_records(uploads: DataFrame) -> DataFrame:
             ),
         )
     )
-
-
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV table of any size, with all columns as text. Its files must share their header.
-
-    Files are read in parallel pieces, unless a quoted field holds a line break. A record that is
-    longer than the header fails the job, since its values may have slipped into other columns.
-    """
-    whole_record = literal(rf"\A{_BYTE_ORDER_MARK}?+{_RECORD}\z")
-    quoted_lines = spark.read.text(path).where("""contains(value, '"')""")
-    spans_lines = not quoted_lines.where(f"value NOT RLIKE {whole_record}").isEmpty()
-    reader = spark.read.options(**DOUBLED_QUOTES, multiLine=spans_lines)
-
-    names = _distinct_names(reader.csv(path).first() or ())
-    records = reader.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in (*names, "_ragged")]),
-        header=True,
-        enforceSchema=len(quoted_lines.inputFiles()) == 1,
-        columnNameOfCorruptRecord="_ragged",
-    )
-    fits = f"_ragged IS NULL OR size({_fields('_ragged')}) <= {len(names)}"
-    complaint = "concat('A record has more fields than the header: ', _ragged)"
-    return records.where(f"assert_true({fits}, {complaint}) IS NULL").drop("_ragged")
-
-
-def _distinct_names(header: Iterable[str | None]) -> list[str]:
-    """Header names that Spark can tell apart. A required one goes to its first exact occurrence."""
-    names, taken = [], {"", "line_no", *SHEET_COLUMNS}
-    for position, name in enumerate((name or "" for name in header), 1):
-        is_free = name not in names if name in SHEET_COLUMNS else name.lower() not in taken
-        names.append(name if is_free else f"{name}_{position}")
-        taken.add(names[-1].lower())
-    return names

@@ -9,7 +9,9 @@ from cytocohort.functions.sql import exprs
 from cytocohort.operators.numbering import number_in_file_order
 from cytocohort.runtime import files
 from cytocohort.schema import DELIVERY_SCHEMAS, SHEET_COLUMNS
-from cytocohort.sources.csv_files import read_csv_export
+from cytocohort.sources.csv_exports import read_csv_export
+
+_CSV_FILES = "*.[cC][sS][vV]{,.gz}"
 
 
 def delivery_path(data_dir: str, kind: str) -> str:
@@ -49,17 +51,21 @@ def require_columns(rows: DataFrame, required: Iterable[str] = SHEET_COLUMNS) ->
     return rows
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, trim_names: bool = False) -> DataFrame:
     """A sample sheet with its required columns as raw text, and `line_no` to order its rows.
 
-    A path that ends in `.csv` or `.csv.gz` is read as CSV, any other as Parquet. Rows without a
-    `line_no` of their own are numbered in file order.
+    Files that end in `.csv` or `.csv.gz`, and folders of them, are read as CSV, and any other path
+    as Parquet. Rows without a `line_no` of their own are numbered in file order. With
+    `trim_names`, column names may be padded.
     """
     files.require(spark, path)
-    is_csv = path.lower().endswith((".csv", ".csv.gz"))
-    sheet = require_columns(read_csv_export(spark, path) if is_csv else spark.read.parquet(path))
-    if "line_no" not in sheet.columns:
+    if path.lower().endswith((".csv", ".csv.gz")) or files.exists(spark, f"{path}/{_CSV_FILES}"):
+        return read_csv_export(spark, path, trim_names)
+    sheet = spark.read.parquet(path)
+    tidy = str.strip if trim_names else str
+    if "line_no" not in map(tidy, sheet.columns):
         sheet = number_in_file_order(sheet, "line_no")
+    sheet = require_columns(sheet.toDF(*map(tidy, sheet.columns)))
     not_text = [name for name, kind in sheet.dtypes if name in SHEET_COLUMNS and kind != "string"]
     casts = exprs(*(f"CAST({name} AS string)" for name in not_text))
     return sheet.withColumns(dict(zip(not_text, casts)))

@@ -166,4 +166,5 @@ def test_a_large_export_keeps_its_row_order(spark, tmp_path, remark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         sheet = read_sheet(spark, str(path))
     found = tuples_of(sheet, "line_no", "project", "subject")
-    assert found == [(line, f"p{line}", "007") for line in range(1, 301)]
+    lines_each = 1 + remark.count("\n")
+    assert found == [(2 + i * lines_each, f"p{i + 1}", "007") for i in range(300)]

@@ -11,11 +11,14 @@ from cytocohort.functions.sql import exprs
 from cytocohort.operators.components import connected_components
 from cytocohort.operators.distributions import cumulative_counts, quantile
 from cytocohort.operators.false_discovery import adjust_few, adjust_many
-from cytocohort.operators.joins import lookup
+from cytocohort.operators.joins import flag_possible_matches, lookup
 from cytocohort.operators.numbering import number_in_file_order, number_rows
 from cytocohort.operators.rank_tests import mann_whitney, rank_sums
 from cytocohort.operators.rows import first_per_key, local_rows, multiset_difference
 from cytocohort.operators.running import BLOCK, running_totals
+from cytocohort.runtime import files
+from cytocohort.runtime.scratch import materialize, release, releasing
+from cytocohort.runtime.session import run_together
 from tests.support import AS_IF_LARGE, settings, tuples_of
 
 
@@ -58,6 +61,32 @@ def test_file_order_holds_across_files_and_their_pieces(spark, tmp_path):
     assert tuples_of(numbered) == [(line, str(line)) for line in range(1, 1000)]
 
 
+def test_part_files_go_by_their_numbers_beyond_the_padding(spark, tmp_path):
+    parts = [("20000", "000"), ("99999", "999"), ("99999", "1000"), ("100000", "000")]
+    for place, (task, file) in enumerate(parts, 1):
+        (tmp_path / f"part-{task}-0a-c7b1-c{file}.txt").write_text(str(place))
+    numbered = number_in_file_order(spark.read.text(str(tmp_path)), "n")
+    assert tuples_of(numbered) == [(place, str(place)) for place in range(1, 5)]
+
+
+def test_the_bloom_screen_flags_all_matches_and_few_others(spark):
+    flagged = flag_possible_matches(spark.range(200_000), spark.range(0, 200_000, 10), "id", "flag")
+    missed, extra = flagged.selectExpr(
+        "count_if(id % 10 = 0 AND NOT flag)", "count_if(id % 10 > 0 AND flag)"
+    ).first()
+    assert missed == 0
+    assert extra < 20
+
+
+def test_only_own_intermediates_are_released(spark, awkward_dir):
+    given, outside = spark.read.parquet(f"{awkward_dir}/samples.parquet"), materialize(spark.range(1))
+    with releasing():
+        (inside,) = run_together(spark, {"step": lambda: materialize(spark.range(1))}).values()
+        paths = [table.inputFiles()[0] for table in (given, outside, inside)]
+    release(given)
+    assert [files.exists(spark, path) for path in paths] == [True, True, False]
+
+
 def test_running_totals_carry_across_blocks_of_bounded_size(spark):
     random = Random(2)
     rows = [(random.choice(["hot"] * 6 + ["a", None]), i, random.randrange(9)) for i in range(400)]
