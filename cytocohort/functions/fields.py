@@ -1,8 +1,9 @@
 """Reading the raw text fields of a sample sheet."""
 
+import sys
 from collections.abc import Sequence
 
-from cytocohort.functions.sql import literal, one_of
+from cytocohort.functions.sql import let, literal, one_of
 
 # What spreadsheets and data tools write in place of a value. Case and spaces count: the
 # treatment "none" is a real value.
@@ -34,6 +35,9 @@ NOT_GIVEN = "nan"
 # Decimal or scientific notation between optional spaces. A bare cast would also take "7d".
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\z"
 
+# The digits of a number before and after its point, and its exponent.
+_NUMBER_PARTS = r"\A[ +-]*+([0-9]*+)\.?+([0-9]*+)[eE]?+([^ ]*+)"
+
 # The usual case, which is cheaper to recognize and to convert.
 _PLAIN_DIGITS = r"\A[0-9]{1,15}+\z"
 
@@ -57,12 +61,31 @@ def text_or_not_given(field: str) -> str:
 
 
 def number(field: str) -> str:
-    """The field's value as a double, or null if it isn't a number."""
-    value = f"try_cast({field} AS double)"
+    """The field's value as a double, or null if it isn't a number.
+
+    The double has the same whole part as the written value, and a fraction just if that has one.
+    """
+    value = f"if(nearest % 1 = 0, {_unrounded(field)}, nearest)"
+    within_limit = let("value", value, f"if(abs(value) < {literal(NUMBER_LIMIT)}, value, NULL)")
     return f"""CASE
         WHEN {field} RLIKE {literal(_PLAIN_DIGITS)} THEN double(try_cast({field} AS bigint))
-        WHEN {field} RLIKE {literal(NUMBER_PATTERN)} AND abs({value}) < {literal(NUMBER_LIMIT)}
-        THEN {value} END"""
+        WHEN {field} RLIKE {literal(NUMBER_PATTERN)}
+        THEN {let("nearest", f"try_cast({field} AS double)", within_limit)} END"""
+
+
+def _unrounded(field: str) -> str:
+    """The whole double `nearest`, moved a last digit toward the field if that isn't whole."""
+    before, after, exponent = (
+        f"regexp_extract({field}, {literal(_NUMBER_PARTS)}, {group})" for group in (1, 2, 3)
+    )
+    point = f"length({before}) + coalesce(try_cast({exponent} AS double), 0)"
+    # A zero in front stands for all those between the point and the digits of a tiny number.
+    fraction = f"substring(concat('0', {before}, {after}), int(least(greatest({point} + 2, 1), 2e9)))"
+    tiniest = f"if(startswith(ltrim({field}), '-'), -1, 1) * {literal(sys.float_info.min)}"
+    moved = f"""CASE WHEN fraction NOT RLIKE '[1-9]' THEN nearest
+                     WHEN nearest = 0 THEN {tiniest}
+                     ELSE nearest * (1 + if(fraction >= '5', -1, 1) * {literal(2.0**-52)}) END"""
+    return let("fraction", fraction, moved)
 
 
 def truncated_number(field: str) -> str:

@@ -5,9 +5,21 @@ WITH given AS (
                 THEN COLUMNS(* EXCLUDE (line_no, sent_at)) END
     FROM sample_sheet
 ), parsed AS (
-    SELECT *, TRY_CAST(regexp_extract(COLUMNS('^(age|time_from_treatment_start|.*_cell|monocyte)'),
-                                      '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *\z',
-                                      1) AS DOUBLE) AS "number_\1"
+    -- A value that isn't whole, though its nearest double is, moves off that whole number.
+    SELECT *, [
+        CASE WHEN n.nearest <> trunc(n.nearest) OR trim(n.fraction, '0') = '' THEN n.nearest
+             WHEN n.nearest = 0 THEN (n.sign || '2.2250738585072014e-308')::DOUBLE
+             ELSE n.nearest * (1 + if(n.fraction >= '5', -1, 1) * pow(2, -52)) END
+        FOR n IN [
+            {'nearest': TRY_CAST(m.value AS DOUBLE), 'sign': m.sign,
+             'fraction': ('0' || replace(m.digits, '.', ''))[least(greatest(
+                 strpos(m.digits || '.', '.') + 1 + coalesce(TRY_CAST(m.power AS DOUBLE), 0),
+                 1), 2e9)::BIGINT:]}
+            FOR m IN [regexp_extract(
+                COLUMNS('^(age|time_from_treatment_start|.*_cell|monocyte)'),
+                '^ *(([+-]?)([0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE]([+-]?[0-9]+))?) *\z',
+                ['value', 'sign', 'digits', 'power'])]]
+    ][1] AS "number_\1"
     FROM given
 ), fields AS (
     SELECT line_no, project, subject, condition, sex, treatment, response, sample, sample_type,
