@@ -18,6 +18,7 @@ from math import inf, log, sqrt
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
+from cytocohort.errors import ModelFitError
 from cytocohort.functions.numeric import two_sided_normal_p
 from cytocohort.functions.sql import all_of, array_of, exprs, literal
 from cytocohort.operators.rows import local_rows
@@ -29,7 +30,7 @@ from cytocohort.schema import POPULATIONS
 
 # Fitting stops when the effect and its standard error move by less than this part of the latter.
 TOLERANCE = 1e-3
-MAX_PASSES = 40
+MAX_PASSES = 500
 
 # The likelihood's derivatives for a unit's own level of log-odds, and for the response effect.
 _DERIVATIVES = ("level_score", "effect_score", "level_weight", "cross_weight", "effect_weight")
@@ -68,8 +69,9 @@ class _Model:
 def abundance_tests(samples: DataFrame) -> DataFrame:
     """One row per population: the log odds ratio of responders, its test, and the variances.
 
-    Uses the fully counted samples. The figures are null if an arm is empty, or holds none or
-    nothing but that population.
+    Uses the fully counted samples: the total of one that lacks a count is too small, which would
+    inflate its odds for every other population. The figures are null if an arm is empty, or holds
+    none or nothing but that population. A fit that doesn't converge raises `ModelFitError`.
     """
     ids = ("project_id", "patient_id")
     counts = frequencies(arm_counts(fully_counted(samples), *ids), *ids, "response")
@@ -78,12 +80,7 @@ def abundance_tests(samples: DataFrame) -> DataFrame:
     sizes = {row.population: row for row in _sizes(patients).collect()}
 
     models = {p: _Model(log(row.mean / (1 - row.mean))) for p, row in sizes.items() if row.testable}
-    for _ in range(MAX_PASSES):
-        active = {name: model for name, model in models.items() if not model.converged}
-        if not active:
-            break
-        for sums in _likelihood_sums(patients, active).collect():
-            active[sums.population].advance(sums)
+    _fit_all(patients, models)
 
     def result(name: str) -> tuple:
         estimates = astuple(models[name])[1:] if name in models else [None] * 5
@@ -94,6 +91,17 @@ def abundance_tests(samples: DataFrame) -> DataFrame:
     return adjust_over_populations(results.selectExpr("*", f"{p_value} AS p_value"))
 
 
+def _fit_all(patients: DataFrame, models: dict[str, _Model]) -> None:
+    """Advance the models together, until each has converged."""
+    passes = 0
+    while active := {name: model for name, model in models.items() if not model.converged}:
+        if passes == MAX_PASSES:
+            raise ModelFitError(f"{', '.join(active)} didn't converge in {MAX_PASSES} passes")
+        for sums in _likelihood_sums(patients, active).collect():
+            active[sums.population].advance(sums)
+        passes += 1
+
+
 def _by_population(values: dict[str, str]) -> str:
     """The constant given for the row's population, or null."""
     entries = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())

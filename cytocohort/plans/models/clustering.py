@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cytocohort.errors import ModelFitError
 from cytocohort.functions.sql import literal
 from cytocohort.operators.array_sums import as_matrix, sum_arrays
 from cytocohort.schema import POPULATIONS
@@ -22,7 +23,7 @@ SUMMARY_POINTS = 256
 RESTARTS = 30
 # Polishing stops when a pass lowers the summed squared distances by less than this part.
 TOLERANCE = 1e-3
-MAX_PASSES = 30
+MAX_PASSES = 500
 
 
 def fit_centres(points: DataFrame, k: int) -> np.ndarray:
@@ -44,8 +45,8 @@ def fit_centres(points: DataFrame, k: int) -> np.ndarray:
         gain = sizes @ ((means - centres) ** 2).sum(axis=1)
         centres = means
         if gain <= TOLERANCE * cost:
-            break
-    return np.unique(centres, axis=0)
+            return np.unique(centres, axis=0)
+    raise ModelFitError(f"The centres didn't come to rest in {MAX_PASSES} passes")
 
 
 def assign(points: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -10,7 +10,7 @@ from cytocohort.plans.analysis import frames
 from cytocohort.plans.analysis.cohorts import PRETREATMENT
 from cytocohort.plans.models import clustering, composition, prediction, project_effects
 from cytocohort.plans.models.logistic import Fit
-from cytocohort.runtime.scratch import materialize
+from cytocohort.runtime.scratch import materialize, releasing
 from cytocohort.schema import POPULATIONS
 from cytocohort.sources.store import open_store
 from cytocohort.sources.versions import Version, current_version, next_version, publish_tables
@@ -80,6 +80,7 @@ def read_centres(published: Version) -> np.ndarray:
     return np.array(centres.collect(), float).reshape(-1, len(POPULATIONS))
 
 
+@releasing()
 def find_components(spark: SparkSession, store: str, output: str) -> Version:
     """Publish the composition's `loadings`, and each sample's `scores` on the first two."""
     vectors = materialize(composition.log_ratios(frames.wide_samples(open_store(spark, store))))
@@ -92,6 +93,7 @@ def find_components(spark: SparkSession, store: str, output: str) -> Version:
     )
 
 
+@releasing()
 def remove_project_effects(spark: SparkSession, store: str, output: str) -> Version:
     """Publish the projects' batch `effects`, and the `adjusted_shares` of all samples."""
     wide = frames.fold_labels(frames.wide_samples(open_store(spark, store)))

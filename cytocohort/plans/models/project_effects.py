@@ -1,43 +1,65 @@
 """Batch effects of projects: share = stratum level + project effect, with a ridge on the effects.
 
-A stratum is a condition and sample type. The fit needs only the count and sum of the shares in
-each *cell*, a population, project and stratum. With the stratum levels eliminated, the effects
-solve a positive definite system, whose product with a vector takes two group sums over the cells.
-Conjugate gradients solve it: locally if the cells are few, and otherwise on the cluster.
+A stratum is a population, condition and sample type. The fit needs only the count and mean of the
+shares in each *cell*, a project and stratum. Given the levels, a project's effect follows from its
+own cells. So conjugate gradients solve for the levels alone, and each step is one pass over the
+projects that returns a number for each stratum. Cells and effects stay distributed.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cytocohort.errors import ModelFitError
-from cytocohort.functions.sql import exprs, literal
+from cytocohort.functions.sql import exprs
+from cytocohort.operators.array_sums import sum_arrays
 from cytocohort.operators.joins import lookup
+from cytocohort.operators.numbering import number_rows
 from cytocohort.plans.analysis.frames import shares
 from cytocohort.runtime.scratch import materialize
 
-LOCAL_CELLS = 1_000_000
 # Solving stops when the residual has fallen to this part of the right-hand side.
-TOLERANCE = 1e-13
+TOLERANCE = 1e-11
 MAX_STEPS = 10_000
 
 _EFFECT = ["project", "population"]
 _STRATUM = ["population", "condition", "sample_type"]
 
 
-def fit_project_effects(samples: DataFrame, local_cells: int = LOCAL_CELLS) -> DataFrame:
+def fit_project_effects(samples: DataFrame) -> DataFrame:
     """From wide rows with folded labels: `n_samples`, `mean_pct` and `effect` of each project."""
     cells = materialize(
         shares(samples, "project", "condition", "sample_type")
         .groupBy("project", *_STRATUM)
         .agg(*exprs("count(*) AS n", "avg(percentage) AS mean"))
     )
-    effects = _solve_locally(cells) if cells.count() <= local_cells else _solve_on_cluster(cells)
-    sizes = cells.groupBy(*_EFFECT).agg(
-        *exprs("sum(n) AS n_samples", "sum(n * mean) / sum(n) AS mean_pct")
+    totals = exprs("sum(n) AS size", "sum(n * mean) / sum(n) AS start")
+    strata = number_rows(cells.groupBy(*_STRATUM).agg(*totals), _STRATUM, "stratum", start=0)
+    # Levels are measured from their stratum's mean, in units that make all strata weigh alike.
+    cell = "struct(stratum, n, mean - start AS gap, 1 / sqrt(size) AS unit)"
+    projects = materialize(
+        lookup(cells, strata, _STRATUM, spread_by="project")
+        .groupBy(*_EFFECT)
+        .agg(
+            *exprs(
+                "sum(n) AS n_samples",
+                "sum(n * mean) / sum(n) AS mean_pct",
+                f"collect_list({cell}) AS cells",
+            )
+        )
     )
-    return sizes.join(effects, _EFFECT)
+    levels = _solve_levels(projects.select("cells"), strata.count())
+
+    def with_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            effects, _ = _fit_projects(batch, levels, with_gaps=True)
+            yield batch.drop_columns("cells").append_column("effect", pa.array(effects))
+
+    schema = f"{projects.drop('cells').schema.toDDL()}, effect double"
+    return projects.mapInArrow(with_effects, schema)
 
 
 def adjusted_shares(samples: DataFrame, effects: DataFrame) -> DataFrame:
@@ -47,64 +69,32 @@ def adjusted_shares(samples: DataFrame, effects: DataFrame) -> DataFrame:
     return with_effects.selectExpr(*values.columns, "percentage - effect AS adjusted_pct")
 
 
-def _solve_locally(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow().to_pandas()
-    project = table.groupby(_EFFECT, sort=False).ngroup().to_numpy()
-    stratum = table.groupby(_STRATUM, sort=False).ngroup().to_numpy()
-    n = table["n"].to_numpy(float)
-
-    def deviations(values: np.ndarray) -> np.ndarray:
-        levels = np.bincount(stratum, n * values) / np.bincount(stratum, n)
-        return np.bincount(project, n * (values - levels[stratum]))
-
-    scale = np.bincount(project, n) + 1
-    residual = deviations(table["mean"].to_numpy())
-    effect, direction = np.zeros(len(scale)), residual / scale
-    size = first_size = residual @ direction
-    for _ in range(MAX_STEPS):
-        if size <= TOLERANCE**2 * first_size:
-            solved = table[_EFFECT].drop_duplicates().assign(effect=effect)
-            return cells.sparkSession.createDataFrame(
-                pa.Table.from_pandas(solved, preserve_index=False),
-                "project string, population string, effect double",
-            )
-        product = direction + deviations(direction[project])
-        stride = size / (direction @ product)
-        effect, residual = effect + stride * direction, residual - stride * product
-        size, previous_size = residual @ (residual / scale), size
-        direction = residual / scale + size / previous_size * direction
-    raise ModelFitError(f"The project effects didn't converge in {MAX_STEPS} steps")
-
+def _fit_projects(
+    batch: pa.RecordBatch, levels: np.ndarray, with_gaps: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each project's best effect under these levels, and how the residuals pull on each level."""
+    project = batch["cells"].value_parent_indices().to_numpy()
+    stratum, n, gap, unit = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+    unexplained = gap * with_gaps - unit * levels[stratum]
+    effects = np.bincount(project, n * unexplained) / (np.bincount(project, n) + 1)
+    return effects, np.bincount(stratum, unit * n * (unexplained - effects[project]), len(levels))
 
-def _solve_on_cluster(cells: DataFrame) -> DataFrame:
-    def deviations(valued_cells: DataFrame, value: str) -> DataFrame:
-        level = F.expr(f"sum(n * {value}) / sum(n) AS level")
-        levels = valued_cells.groupBy(*_STRATUM).agg(level)
-        return (
-            lookup(valued_cells, levels, _STRATUM, spread_by="project")
-            .groupBy(*_EFFECT)
-            .agg(*exprs(f"sum(n * ({value} - level)) AS deviation", "sum(n) + 1 AS scale"))
-        )
 
-    def total(rows: DataFrame, term: str) -> float:
-        return rows.selectExpr(f"coalesce(sum({term}), 0D)").first()[0]
+def _solve_levels(projects: DataFrame, n_strata: int) -> np.ndarray:
+    def pull(levels: np.ndarray, with_gaps: bool) -> np.ndarray:
+        fit = partial(_fit_projects, levels=levels, with_gaps=with_gaps)
+        return sum_arrays(projects, lambda batch: fit(batch)[1], (n_strata,))
 
-    state = materialize(deviations(cells, "mean")).selectExpr(
-        *_EFFECT, "0D AS effect", "deviation AS residual", "deviation / scale AS direction"
-    )
-    size = first_size = total(state, "residual * direction")
+    levels = np.zeros(n_strata)
+    direction = residual = pull(levels, with_gaps=True)
+    size = residual @ residual
+    small_enough = TOLERANCE**2 * max(size, 1)
     for _ in range(MAX_STEPS):
-        if size <= TOLERANCE**2 * first_size:
-            return state.select(*_EFFECT, "effect")
-        directed = lookup(cells, state, _EFFECT, spread_by="condition, sample_type")
-        state = materialize(state.join(deviations(directed, "direction"), _EFFECT))
-        stride = literal(size / total(state, "direction * (direction + deviation)"))
-        residual = f"(residual - {stride} * (direction + deviation))"
-        size, previous_size = total(state, f"pow({residual}, 2) / scale"), size
-        state = state.selectExpr(
-            *_EFFECT,
-            f"effect + {stride} * direction AS effect",
-            f"{residual} AS residual",
-            f"{residual} / scale + {literal(size / previous_size)} * direction AS direction",
-        )
+        if size <= small_enough:
+            return levels
+        product = -pull(direction, with_gaps=False)
+        stride = size / (direction @ product)
+        levels, residual = levels + stride * direction, residual - stride * product
+        size, previous_size = residual @ residual, size
+        direction = residual + size / previous_size * direction
     raise ModelFitError(f"The project effects didn't converge in {MAX_STEPS} steps")

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from cytocohort.catalog import sql_of
+from cytocohort.errors import ModelFitError
 from cytocohort.plans.analysis.frames import fold_labels, wide_samples
-from cytocohort.plans.models import jobs, queries
+from cytocohort.plans.models import abundance, clustering, jobs, project_effects, queries
 from cytocohort.plans.models.mixed import ESTIMATES
 from cytocohort.plans.models.project_effects import fit_project_effects
 from cytocohort.schema import DAY, POPULATIONS
@@ -174,14 +175,14 @@ def test_project_effects_minimize_the_penalized_squares(spark, filled_dir, tmp_p
     assert_same_rows(rows_of(written), shares[written.columns].to_dict("records"))
 
 
-def test_project_effects_solved_on_the_cluster(spark, tmp_path):
+def test_project_effects_with_strata_of_unequal_size(spark, tmp_path):
     samples = [
         {"project_id": i % 3, "condition": f"c{i % 4 // 3}", "counts": [i * i, 50, 7, 8, 9]}
         for i in range(11)
     ]
     folder = folder_of(tmp_path, samples)
     wide = fold_labels(wide_samples(open_store(spark, folder)))
-    fitted = fit_project_effects(wide, local_cells=0)
+    fitted = fit_project_effects(wide)
     found = {(row.project, row.population): row.effect for row in fitted.collect()}
     assert found == pytest.approx(dense_project_effects(stored_shares(folder)))
 
@@ -338,3 +339,17 @@ def test_proportional_samples_have_no_components(spark, tmp_path):
 )
 def test_models_of_an_empty_store(spark, empty_dir, query, n_rows):
     assert len(query(spark, empty_dir).collect()) == n_rows
+
+
+@pytest.mark.parametrize(
+    ("query", "module", "limit", "allowed"),
+    [
+        (queries.differential_abundance_model, abundance, "MAX_PASSES", 1),
+        (queries.immune_profile_clusters, clustering, "MAX_PASSES", 0),
+        (queries.project_effect_fit, project_effects, "MAX_STEPS", 1),
+    ],
+)
+def test_an_unfinished_fit_raises(spark, awkward_dir, monkeypatch, query, module, limit, allowed):
+    monkeypatch.setattr(module, limit, allowed)
+    with pytest.raises(ModelFitError):
+        query(spark, awkward_dir)
