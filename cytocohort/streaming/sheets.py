@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cytocohort.functions.fields import NOT_GIVEN
 from cytocohort.functions.numeric import utc_date
 from cytocohort.functions.sql import exprs
+from cytocohort.operators.joins import flag_possible_matches
 from cytocohort.operators.rows import first_per_key
 from cytocohort.plans.analysis.baseline import BREAKDOWN_KEY, breakdown_members
 from cytocohort.plans.analysis.cohorts import BASELINE, RESPONSE
@@ -14,7 +15,7 @@ from cytocohort.plans.analysis.frames import shares, with_total
 from cytocohort.plans.loading.sheet import typed_and_raw_rows, typed_rows
 from cytocohort.runtime.scratch import cached
 from cytocohort.schema import POPULATIONS, SHEET_COLUMNS
-from cytocohort.sources.versions import Draft
+from cytocohort.sources.versions import Draft, Version
 from cytocohort.streaming.live import (
     BATCH_TIME,
     IS_FIRST_BATCH,
@@ -63,9 +64,9 @@ class SheetLoad(LiveTables):
 class ArmMeans(LiveTables):
     """`means` holds the number of samples and their mean share for each population and arm.
 
-    A sample enters the running `sums` once, with the best row of the batch in which it first comes.
-    The few samples of which an earlier line comes later are listed in `corrections`, with both
-    rows. So no batch has to look through the samples of the batches before it.
+    A sample enters the running `sums` with the best row of the batch in which it first comes. When
+    an earlier line comes later, that batch swaps the rows in the sums and notes the new one in
+    `corrections`, in case it is displaced in turn. Samples outside the cohort leave no trace there.
     """
 
     delivery = "sample_sheet"
@@ -82,24 +83,36 @@ class ArmMeans(LiveTables):
                 *exprs(
                     f"{IS_FIRST_BATCH} AS is_new",
                     "min(line_no) AS line_no",
-                    "min(line_no) < min(struct(batch_time, line_no)).line_no AS is_displaced",
+                    "min(struct(line_no, batch_time)).batch_time = max(batch_time) AS is_better",
+                    "any(row IS NOT NULL) AS matters",
                     "min_by(row, line_no) AS kept",
-                    "min_by(row, struct(batch_time, line_no)) AS summed",
+                    "min_by(row, struct(batch_time, line_no)) AS first_kept",
                 )
             )
-            .where("is_displaced OR (is_new AND summed IS NOT NULL)")
+            .where("is_better AND matters")
         )
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        add_up = self.merges["sums"]
         with cached(batch):
-            sums = self.merge_all(draft, "sums", add_up(_entries(batch.where("is_new"), "summed")))
-            corrections = self.merge_all(draft, "corrections", batch.where("is_displaced"))
-        swaps = _entries(corrections, "kept").union(_entries(corrections, "summed", sign=-1))
-        current = add_up(sums.union(swaps)).where("n_samples > 0")
+            displaced = batch.where("NOT is_new")
+            withdrawn = _entries(self._summed_rows(displaced, draft.base), "summed", sign=-1)
+            change = self.merges["sums"](_entries(batch, "kept").union(withdrawn))
+            current = self.merge_all(draft, "sums", change).where("n_samples > 0")
+            self.merge_recent(draft, "corrections", displaced.select("sample", "line_no", "kept"))
         mean = "CAST(sum_pct AS double) / n_samples AS mean_pct"
         draft.write("means", current.selectExpr("population", "response", "n_samples", mean))
 
+    @staticmethod
+    def _summed_rows(displaced: DataFrame, published: Version) -> DataFrame:
+        """The row `summed` that stands in the published sums for each displaced sample."""
+        if "corrections" not in published.tables or displaced.isEmpty():
+            return displaced.selectExpr("first_kept AS summed")
+        noted = flag_possible_matches(published.read("corrections"), displaced, "sample", "is_due")
+        latest = _first_lines(noted.where("is_due")).selectExpr("sample", "struct(kept) AS note")
+        return displaced.join(latest, "sample", "left").selectExpr(
+            "if(note IS NULL, first_kept, note.kept) AS summed"
+        )
+
 
 def _entries(samples: DataFrame, row: str, sign: int = 1) -> DataFrame:
     """What the counts in a struct column add to the sums. Decimals can be taken out exactly."""

@@ -75,6 +75,25 @@ def test_arm_means_follow_a_sample_that_is_displaced_again_and_again(spark, tmp_
         assert tuples_of(means.where("population = 'b_cell'")) == expected
 
 
+def test_arm_means_keep_few_corrections_and_leave_earlier_ones(spark, tmp_path, location):
+    def arrive(line_no: int, response: str, samples: str) -> list[str]:
+        rows = [sheet_row(line_no + i, sample=s, response=response) for i, s in enumerate(samples)]
+        rows.append(sheet_row(line_no + 9, sample="donor", condition="healthy"))
+        write_table(tmp_path / "arrivals" / f"{line_no}.parquet", "sample_sheet", rows)
+        tables.catch_up(f"{tmp_path}/arrivals")
+        return current_version(spark, location).tables["corrections"].paths
+
+    tables = ArmMeans(spark, location)
+    arrive(30, "yes", "abc")
+    (earlier,) = arrive(20, "no", "abc")
+    untouched, latest = arrive(10, "yes", "a")
+    assert untouched == earlier
+    assert tuples_of(spark.read.parquet(earlier), "sample") == [("a",), ("b",), ("c",)]
+    assert tuples_of(spark.read.parquet(latest), "sample") == [("a",)]
+    means = tables.read("means").where("population = 'b_cell'")
+    assert tuples_of(means, "response", "n_samples") == [("no", 2), ("yes", 1)]
+
+
 def test_baseline_counts(spark, awkward_dir, location, run_with_stops):
     tables = run_with_stops(BaselineCounts(spark, location))
     assert_matches_sql(tables.read("counts"), awkward_dir, "stream_baseline_counts")
