@@ -33,7 +33,7 @@ def lookup(
 
     key_hash = f"xxhash64({', '.join(keys)})"
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_frequent = one_of(key_hash, _most_frequent(rows, key_hash))
+    is_frequent = one_of(key_hash, most_frequent(rows, key_hash))
     salts = f"if({is_frequent}, {SALTS_PER_PARTITION * partitions}L, 1L)"
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
@@ -66,7 +66,7 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _most_frequent(rows: DataFrame, key_hash: str) -> list[int]:
+def most_frequent(rows: DataFrame, key_hash: str) -> list[int]:
     """The commonest key hashes in a sample. They steer the partitioning, never the result."""
     sample = rows.selectExpr(f"{key_hash} AS key").sample(KEY_SAMPLE_FRACTION, seed=0)
     repeated = sample.groupBy("key").count().where("count > 1")

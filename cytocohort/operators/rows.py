@@ -41,21 +41,24 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows whose numbers of copies, `n_left` and `n_right`, differ. Nulls match.
-
-    One aggregation answers both directions, where `exceptAll` would need one for each.
-    """
+def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows of two tables, with their copies `n_left` and `n_right`. Nulls match."""
     sides = left.selectExpr("*", "true AS _left").unionByName(
         right.selectExpr("*", "false AS _left")
     )
-    return (
-        sides.groupBy(*left.columns)
-        .agg(*exprs("count_if(_left) AS n_left", "count_if(NOT _left) AS n_right"))
-        .where("n_left <> n_right")
+    return sides.groupBy(*left.columns).agg(
+        *exprs("count_if(_left) AS n_left", "count_if(NOT _left) AS n_right")
     )
 
 
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of `count_copies` whose numbers differ.
+
+    One aggregation answers both directions, where `exceptAll` would need one for each.
+    """
+    return count_copies(left, right).where("n_left <> n_right")
+
+
 def constant_rows(
     spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | int | float]]
 ) -> DataFrame:

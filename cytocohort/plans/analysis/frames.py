@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cytocohort.functions.numeric import percent
 from cytocohort.functions.sql import all_of, exprs
 from cytocohort.functions.text import folded, population_position
-from cytocohort.operators.false_discovery import adjust_few
+from cytocohort.operators.false_discovery import FALSE_DISCOVERY_RATE, adjust_few
 from cytocohort.operators.joins import lookup
 from cytocohort.operators.rows import complete, constant_rows
 from cytocohort.plans.analysis.cohorts import Cohort
@@ -65,9 +65,10 @@ def with_total(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", f"{' + '.join(POPULATIONS)} AS total_count")
 
 
-def wide_samples(store: Store) -> DataFrame:
-    """The wide row of every sample that has a count."""
-    return described_samples(store).join(counts_by_sample(store.cell_counts), "sample")
+def wide_samples(store: Store, uncounted_too: bool = False) -> DataFrame:
+    """The wide row of every sample that has a count, and on request nulls for the others."""
+    how = "left" if uncounted_too else "inner"
+    return described_samples(store).join(counts_by_sample(store.cell_counts), "sample", how)
 
 
 def fold_labels(samples: DataFrame) -> DataFrame:
@@ -121,12 +122,14 @@ def pooled(wide: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     return wide.groupBy(*keys).agg(*exprs(*sums, *aggregates))
 
 
-def for_every_population(found: DataFrame, zeros: Sequence[str]) -> DataFrame:
-    """Pad a table of at most one row per population to all five, with 0 in the `zeros` columns."""
-    expected = constant_rows(found.sparkSession, ["population"], zip(POPULATIONS))
+def for_every_population(
+    found: DataFrame, zeros: Sequence[str], populations: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """Pad a table of at most one row per population to them all, with 0 in the `zeros` columns."""
+    expected = constant_rows(found.sparkSession, ["population"], zip(dict.fromkeys(populations)))
     return complete(expected, found, zeros)
 
 
-def adjust_over_populations(tests: DataFrame) -> DataFrame:
+def adjust_over_populations(tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Correct one test per population for false discoveries, and list them in standard order."""
-    return adjust_few(tests).orderBy(F.expr(population_position("population")))
+    return adjust_few(tests, rate).orderBy(F.expr(population_position("population")))

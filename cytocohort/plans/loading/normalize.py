@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import array_of
 from cytocohort.operators.joins import lookup
-from cytocohort.operators.numbering import number_rows
+from cytocohort.operators.numbering import number_rows, number_sorted_rows
 from cytocohort.operators.rows import first_per_key
+from cytocohort.plans.loading.sheet import kept_in_order
 from cytocohort.runtime.session import run_together
 from cytocohort.schema import DAY, LABELS, POPULATIONS
 from cytocohort.sources.store import Store
@@ -23,9 +24,9 @@ PATIENT_COLUMNS = ("patient_id", "project_id", "subject AS subject_code", "age",
 SAMPLE_COLUMNS = ("sample AS sample_id", "patient_id", *LABELS, DAY)
 
 
-def number_samples(kept: DataFrame) -> DataFrame:
-    """Add `sample_no` to kept rows. The result is materialized, for the tables to share."""
-    return number_rows(kept, ["sample"], "sample_no")
+def number_samples(sheet: DataFrame) -> DataFrame:
+    """A sheet's kept rows with their `sample_no`, materialized for the tables to share."""
+    return number_sorted_rows(kept_in_order(sheet), "sample_no")
 
 
 def distinct_patients(kept: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def patients_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def samples_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of the sheet, each once, with their labels and the id of their patient."""
-    kept = sheet.kept_rows(read_delivery(spark, data_dir, "sample_sheet"))
-    return normalize.normalize(normalize.number_samples(kept)).samples
+    kept = normalize.number_samples(read_delivery(spark, data_dir, "sample_sheet"))
+    return normalize.normalize(kept).samples
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ number or missing. Of the loadable rows of one sample, the one with the lowest `
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cytocohort.functions.fields import (
     is_missing,
@@ -13,9 +14,10 @@ from cytocohort.functions.fields import (
     text_or_null,
     truncated_number,
 )
-from cytocohort.functions.sql import all_of, exprs, named, names_where
-from cytocohort.operators.joins import lookup
+from cytocohort.functions.sql import all_of, exprs, named, names_where, one_of
+from cytocohort.operators.joins import flag_possible_matches, lookup, most_frequent
 from cytocohort.operators.rows import first_per_key
+from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import DAY, NUMERIC_COLUMNS, POPULATIONS, SHEET_COLUMNS
 
 # What makes a field unfit for the store, as conditions on the typed row.
@@ -73,13 +75,43 @@ def first_lines(sheet: DataFrame) -> DataFrame:
     )
 
 
+def kept_in_order(sheet: DataFrame) -> DataFrame:
+    """`kept_rows`, sorted by sample. One shuffle and one sort both order and choose the rows.
+
+    The most frequent samples are settled beforehand, and send just their kept row into it.
+    """
+    raw = sheet.selectExpr("line_no", *SHEET_COLUMNS, f"{_typed('sample')} AS key")
+    frequent = raw.where(one_of("xxhash64(key)", most_frequent(raw, "xxhash64(key)")))
+    settled = first_lines(frequent).toDF("key", "first_line", "n_settled")
+    ranges = (
+        raw.join(F.broadcast(settled), "key", "left")
+        .where("n_settled IS NULL OR line_no = first_line")
+        .repartitionByRange("key")
+    )
+    others = [name for name in SHEET_COLUMNS if name != "sample"]
+    typed = typed_rows(ranges, "key", "n_settled").drop("sample", "bad_columns")
+    return (
+        first_per_key(typed, ["key"], "line_no", among="loadable")
+        .sortWithinPartitions("key")
+        .selectExpr("line_no", "key AS sample", *others, "coalesce(n_settled, n_rows) AS n_rows")
+    )
+
+
+def doubtful_rows(sheet: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The `typed_and_raw_rows` that are unloadable or may be of a `repeated` sample."""
+    flagged = flag_possible_matches(typed_and_raw_rows(sheet), repeated, "sample", "may_repeat")
+    return flagged.where("may_repeat OR NOT loadable").select(
+        "line_no", "sample", "loadable", "bad_columns", "_raw"
+    )
+
+
 def set_aside_rows(sheet: DataFrame, kept: DataFrame) -> DataFrame:
     """The raw rows that aren't kept, with a `reason`.
 
     It is `bad_field`, with the `bad_columns`, or `repeated_sample`, with the `kept_line_no`.
     """
     repeated = kept.where("n_rows > 1").selectExpr("sample", "line_no AS kept_line_no")
-    typed = typed_and_raw_rows(sheet)
+    typed = materialize(doubtful_rows(sheet, repeated))
     verdict = {
         "reason": "if(loadable, 'repeated_sample', 'bad_field')",
         "bad_columns": "bad_columns",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cytocohort.functions.fields import is_missing, text_or_not_given, text_or_null
 from cytocohort.functions.sql import exprs, literal
 from cytocohort.operators.constraints import count_matches, outside_domain, repeated_keys
+from cytocohort.operators.joins import flag_possible_matches
 from cytocohort.operators.rows import union_all
 from cytocohort.schema import DAY, POPULATIONS, SHEET_COLUMNS
 
@@ -33,7 +34,10 @@ def missing_values(sheet: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(sheet: DataFrame, feed: DataFrame) -> DataFrame:
-    """The keys that arrive more than once. More than one of `n_versions` means a conflict."""
+    """The keys that arrive more than once. More than one of `n_versions` means a conflict.
+
+    The sheet's repeated samples are found first, so that only their rows are shuffled whole.
+    """
     key = ["table_name", "sample_id", "population"]
     sheet_rows = sheet.selectExpr(
         "'sample_sheet' AS table_name",
@@ -41,12 +45,14 @@ def repeated_deliveries(sheet: DataFrame, feed: DataFrame) -> DataFrame:
         "'all' AS population",
         f"struct({', '.join(SHEET_COLUMNS)}) AS content",
     )
+    repeated = repeated_keys(sheet_rows, ["sample_id"])
+    suspects = flag_possible_matches(sheet_rows, repeated, "sample_id", "may_repeat")
     readings = feed.dropna(subset=["sample_id", "population"]).selectExpr(
         "'count_feed' AS table_name", "sample_id", "population", "struct(count) AS content"
     )
     return union_all(
         repeated_keys(rows, key, "count(DISTINCT content) AS n_versions")
-        for rows in (sheet_rows, readings)
+        for rows in (suspects.where("may_repeat"), readings)
     )
 
 

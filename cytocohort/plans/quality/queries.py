@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cytocohort.plans.analysis.frames import wide_samples
 from cytocohort.plans.loading.jobs import load_sheet
 from cytocohort.plans.loading.normalize import normalize, number_samples
-from cytocohort.plans.loading.sheet import kept_rows
 from cytocohort.plans.quality import (
     identities,
     incoming,
@@ -82,7 +81,8 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored samples whose counts are incomplete, negative, few, rounded or copied."""
-    return measurements.implausible_samples(wide_samples(open_store(spark, data_dir)))
+    samples = wide_samples(open_store(spark, data_dir), uncounted_too=True)
+    return measurements.implausible_samples(samples)
 
 
 def recount_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def roundtrip_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the sheet and rebuild it; list the rows that have no equal on the other side."""
     sheet = _sheet(spark, data_dir)
-    store = normalize(number_samples(kept_rows(sheet)))
+    store = normalize(number_samples(sheet))
     differences = reconcile.round_trip_differences(sheet, store)
     return reconcile.surplus_rows(differences.where("n_left = 0 OR n_right = 0"))
 

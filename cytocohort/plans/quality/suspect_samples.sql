@@ -14,3 +14,6 @@ SELECT sample, project, total_count,
        ) AS issues
 FROM counted
 QUALIFY issues <> ''
+UNION ALL
+SELECT sample, project, NULL, 1, 'incomplete'
+FROM ($described_samples) ANTI JOIN cell_counts USING (sample_id)
