@@ -40,12 +40,12 @@ STREAMS = {
 }
 
 
-def _run(spark: SparkSession, sheet_path: str, store: str, output: str, **study: str) -> None:
+def _run(spark: SparkSession, sheet_path: str, store: str, output: str, **study) -> None:
     """Load a sheet and publish its analysis, going on from where an earlier run stopped."""
     publishing.load_and_publish(spark, sheet_path, store, output, Study(**study))
 
 
-def _analyze(spark: SparkSession, store: str, output: str, **study: str) -> None:
+def _analyze(spark: SparkSession, store: str, output: str, **study) -> None:
     """Publish the summaries, statistics, baseline subsets, box plots and report of a store."""
     publishing.publish_analysis(spark, store, output, study=Study(**study))
 
@@ -148,7 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
     analyze = command("analyze", _analyze, "store", "output")
     for subparser in (run, analyze):
         for label, default in asdict(STANDARD_STUDY).items():
-            subparser.add_argument(f"--{label}", default=default, help=f"by default {default}")
+            kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+            option = "--" + label.replace("_", "-")
+            subparser.add_argument(option, default=default, help=f"by default {default}", **kind)
     command("dashboard", _dashboard, "results")
     command("export", publishing.export_records, "results", "output")
     command("merge", maintenance.merge_sheet, "sheet_path", "store")

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cytocohort.errors import CytocohortError
 from cytocohort.functions.sql import all_of, one_of
 from cytocohort.functions.text import folded
-from cytocohort.schema import DAY
+from cytocohort.operators.false_discovery import FALSE_DISCOVERY_RATE
+from cytocohort.schema import DAY, POPULATIONS
 
 MALE = ("m", "male")
 IS_MALE = one_of("lower(sex)", MALE)
@@ -54,10 +56,22 @@ def _matches(column: str, values: Sequence[str | int]) -> str:
 
 @dataclass(frozen=True)
 class Study:
-    """The question of a trial, and the three cohorts in which the standard analysis asks it."""
+    """The question of a trial, and the three cohorts in which the standard analysis asks it.
+
+    The arms are compared in `populations`, whose tests are corrected together to the given rate of
+    false discoveries. Shares are always taken of all counted cells.
+    """
 
     condition: str = "melanoma"
     treatment: str = "miraclib"
+    populations: Sequence[str] = POPULATIONS
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE
+
+    def __post_init__(self) -> None:
+        if not self.populations or not set(self.populations) <= set(POPULATIONS):
+            raise CytocohortError(f"The populations must be some of {', '.join(POPULATIONS)}")
+        if not 0 < self.false_discovery_rate < 1:
+            raise CytocohortError("The false-discovery rate must lie between 0 and 1")
 
     @property
     def response(self) -> Cohort:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.numeric import percent
-from cytocohort.functions.sql import any_of, exprs, named
+from cytocohort.functions.sql import any_of, exprs, named, one_of
 from cytocohort.functions.text import display_label, population_position
 from cytocohort.operators.distributions import cumulative_counts, quantile
 from cytocohort.operators.rank_tests import RANK_SUMS, mann_whitney
-from cytocohort.plans.analysis.cohorts import ARMS
+from cytocohort.plans.analysis.cohorts import ARMS, STANDARD_STUDY, Study
 from cytocohort.plans.analysis.frames import adjust_over_populations, for_every_population, shares
 from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
@@ -26,21 +26,22 @@ WHISKER_REACH = 1.5
 _BOX = ["population", "response"]
 
 
-def compare_arms(samples: DataFrame) -> DataFrame:
+def compare_arms(samples: DataFrame, study: Study = STANDARD_STUDY) -> DataFrame:
     """One row per population: each arm's mean, median and size, and the corrected rank test."""
     centres = {}
     for arm, name in ARM_NAMES.items():
         centres[f"{name}_mean_pct"] = f"try_divide(sum(percentage * {arm}), sum({arm}))"
     for arm, name in ARM_NAMES.items():
         centres[f"{name}_median_pct"] = quantile("percentage", 0.5, arm)
+    values = shares(samples, "response").where(one_of("population", study.populations))
     sums = (
-        cumulative_counts(shares(samples, "response"), ["population"], "percentage", ARMS)
+        cumulative_counts(values, ["population"], "percentage", ARMS)
         .groupBy("population")
         .agg(*exprs(*RANK_SUMS, *named(centres)))
     )
-    tests = mann_whitney(for_every_population(sums, zeros=["n_yes", "n_no"]))
+    tests = mann_whitney(for_every_population(sums, ["n_yes", "n_no"], study.populations))
     columns = ("population", *centres, "mannwhitney_u", "p_value", *ARM_SIZES)
-    return adjust_over_populations(tests.selectExpr(*columns))
+    return adjust_over_populations(tests.selectExpr(*columns), study.false_discovery_rate)
 
 
 def arm_means(samples: DataFrame) -> DataFrame:
@@ -96,10 +97,11 @@ def _shares_with_boxes(samples: DataFrame, *columns: str) -> DataFrame:
     return values.join(F.broadcast(boxes), _BOX)
 
 
-def box_plots(samples: DataFrame) -> DataFrame:
+def box_plots(samples: DataFrame, study: Study = STANDARD_STUDY) -> DataFrame:
     """Exact quartiles per population and arm. Whiskers end at the last share inside the fences."""
     return (
         _shares_with_boxes(samples)
+        .where(one_of("population", study.populations))
         .groupBy(*_BOX)
         .agg(
             *exprs(

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.functions.sql import literal
-from cytocohort.operators.numbering import number_in_file_order
 from cytocohort.operators.rows import union_all
 from cytocohort.plans.analysis.frames import wide_samples
 from cytocohort.plans.publishing import dashboard, jobs
@@ -35,8 +34,7 @@ def load_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the frequency summary as sorted CSV, and serve it with row numbers."""
-    results = _publish(spark, data_dir, ["summary_table"])
-    return number_in_file_order(read_result(results, "summary_table"), "row_no")
+    return jobs.publish_numbered_summary(spark, data_dir, new_location(spark, "results"))
 
 
 def baseline_subset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cytocohort.functions.sql import exprs
 from cytocohort.functions.text import population_position
 from cytocohort.schema import DAY, POPULATIONS
 from cytocohort.sources.csv_files import DOUBLED_QUOTES
-from cytocohort.sources.versions import Draft, Version
+from cytocohort.sources.versions import Draft, Table, Version
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ def layout_of(name: str) -> Layout:
 
 def write_result(draft: Draft, name: str, ordered_rows: DataFrame) -> None:
     """Write a result whose rows are already in published order. Text is kept exactly."""
-    ordered_rows.write.options(**_WRITING).csv(draft.add(name, layout_of(name).schema))
+    ordered_rows.write.options(**_WRITING).csv(draft.add(name, ordered_rows.schema.toDDL()))
 
 
 def is_published(results: Version, name: str) -> bool:
@@ -96,6 +96,5 @@ def is_published(results: Version, name: str) -> bool:
 
 def read_result(results: Version, name: str) -> DataFrame:
     """A result exactly as it was written; an empty table if it hasn't been published."""
-    reader = results.spark.read.schema(layout_of(name).schema).options(**_READING)
-    table = results.tables.get(full_name(name))
-    return reader.csv(list(table.paths) if table else [])
+    table = results.tables.get(full_name(name), Table([], layout_of(name).schema))
+    return results.spark.read.schema(table.schema).options(**_READING).csv(list(table.paths))

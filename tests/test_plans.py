@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import DataFrame
 
 from cytocohort.catalog import QUERIES
+from cytocohort.plans.analysis.frames import wide_samples
+from cytocohort.plans.loading import sheet
+from cytocohort.plans.maintenance.recounts import merge_readings
+from cytocohort.plans.publishing.tables import SUBSETS, inputs_of
+from cytocohort.sources.deliveries import read_delivery
+from cytocohort.sources.store import open_store
 from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture
 def plan_of(spark, trial_dir, capsys):
-    def explain(name: str) -> str:
-        rows: DataFrame = QUERIES[name](spark, trial_dir)
+    def explain(query: str | DataFrame) -> str:
+        rows = QUERIES[query](spark, trial_dir) if isinstance(query, str) else query
         rows.explain("formatted")
         return capsys.readouterr().out
 
@@ -52,3 +58,43 @@ def test_numbers_are_parsed_once(plan_of):
 def test_tables_that_grow_are_not_broadcast_when_large(spark, plan_of, name):
     with settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(name))
+
+
+def test_the_long_frame_is_never_pivoted(plan_of):
+    assert not re.search("Aggregate|Expand", plan_of("analysis_frame"))
+
+
+@pytest.mark.parametrize("names", [SUBSETS, ["cohort_report"]])
+def test_baseline_results_read_only_day_zero(spark, trial_dir, plan_of, names):
+    inputs = inputs_of(wide_samples(open_store(spark, trial_dir)), names)
+    assert "EqualTo(time_from_treatment_start,0)" in plan_of(inputs)
+
+
+def test_a_load_chooses_and_orders_its_rows_in_one_sort(spark, trial_dir, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(sheet.kept_in_order(read_delivery(spark, trial_dir, "sample_sheet")))
+    assert operators(plan, "Sort") == 1
+    assert len(re.findall(r"\) Exchange\nInput.*treatment", plan)) == 1
+
+
+def test_only_doubtful_rows_carry_raw_fields_into_a_shuffle(spark, trial_dir, plan_of):
+    rows = read_delivery(spark, trial_dir, "sample_sheet")
+    with settings(spark, AS_IF_LARGE):
+        doubtful = sheet.doubtful_rows(rows, sheet.first_lines(rows).where("n_rows > 1"))
+        assert not re.search(r"Exchange\nInput.*(_raw|remark)", plan_of(doubtful))
+        assert doubtful.count() < rows.count() / 10
+
+
+def test_the_uniqueness_check_screens_rows_before_it_compares_them(plan_of):
+    assert re.search(r"Filter\nInput.*content.*_bits", plan_of("unique_check"))
+
+
+def test_a_recount_reads_the_counts_once_and_returns_what_it_wrote(spark, trial_dir, plan_of):
+    feed = read_delivery(spark, trial_dir, "count_feed")
+    merge = plan_of(merge_readings(open_store(spark, trial_dir), feed))
+    assert (merge.count("cell_counts.parquet"), operators(merge, "Exchange")) == (1, 1)
+    assert not re.search("Exchange|Join", plan_of("count_upsert"))
+
+
+def test_the_numbered_summary_is_served_without_a_join(plan_of):
+    assert not re.search("Exchange|Join|csv", plan_of("summary_table"))
