@@ -43,7 +43,7 @@ def shelve(docs: DataFrame, *needed: str) -> DataFrame:
 
 def unshelve(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     """The shelved columns of `docs`, then the `added` ones, which replace any of the same name."""
-    kept = {f"_{place}": name for place, name in enumerate(docs.columns) if name.lower() not in added}
+    kept = {f"_{i}": name for i, name in enumerate(docs.columns) if name.lower() not in added}
     return rows.select(*kept, *added).toDF(*kept.values(), *added)
 
 

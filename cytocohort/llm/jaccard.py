@@ -53,7 +53,8 @@ def keep_one_of_each_group(
 
     Of rows that repeat both an id and a text, one stays.
     """
-    followers = _components(_Corpus.of(docs, similarity, block_weight)).where("doc_id > component_id")
+    corpus = _Corpus.of(docs, similarity, block_weight)
+    followers = _components(corpus).where("doc_id > component_id")
     copy_no = f"row_number() {over(['doc_id', 'xxhash64(text)'], ['doc_id'])} AS copy_no"
     rows = shelve(docs, "doc_id", "text").join(followers, "doc_id", "anti")
     return unshelve(rows.selectExpr("*", copy_no).where("copy_no = 1"), docs)
@@ -151,7 +152,7 @@ class _Corpus:
     def traverse(
         self, tiles: DataFrame, report: Callable[[pa.Table, Similarity], pa.Table], schema: str
     ) -> DataFrame:
-        """What `report` makes of each tile's rows. They carry texts, which are smaller than sets."""
+        """What `report` makes of each tile. Its rows carry texts, which are smaller than sets."""
         similarity = self.similarity
         wanted = flag_possible_matches(self.docs, tiles, "doc_id", "is_wanted").where("is_wanted")
         texts = wanted.select("doc_id", "text").repartition("doc_id").distinct()
@@ -214,7 +215,8 @@ def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarr
     """The rows at both ends of each link of a tile, and its similarity."""
     rows, shingles = similarity.sets(tile["text"].combine_chunks())
     sizes = np.bincount(rows, minlength=len(tile))
-    sides = (np.flatnonzero(tile[side].to_numpy() & (sizes > 0)) for side in ("is_left", "is_right"))
+    has_set = sizes > 0
+    sides = (np.flatnonzero(tile[side].to_numpy() & has_set) for side in ("is_left", "is_right"))
     a, b, overlaps = join_sets(signatures(shingles, sizes), sizes, *sides, similarity.percent)
     return a, b, overlaps / (sizes[a] + sizes[b] - overlaps)
 

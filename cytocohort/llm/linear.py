@@ -46,7 +46,9 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def counting(cls, n_rows: int, rows: np.ndarray, columns: np.ndarray, bits: int) -> "SparseRows":
+    def counting(
+        cls, n_rows: int, rows: np.ndarray, columns: np.ndarray, bits: int
+    ) -> "SparseRows":
         """How often each pair of a row and a column below `2**bits` occurs."""
         narrow = np.int32 if n_rows << bits < 2**31 else np.int64
         keys = rows.astype(narrow) << bits | columns.astype(narrow)
@@ -134,9 +136,8 @@ class Ftrl:
 
             logits = replace(batch, columns=slots).times(weights) + weights[:, -1]
             errors = (softmax(logits) - targets[part]).T
-            gradient = np.array(
-                [np.append(np.bincount(slots, e[batch.rows] * batch.values), e.sum()) for e in errors]
-            )
+            by_column = [np.bincount(slots, error[batch.rows] * batch.values) for error in errors]
+            gradient = np.column_stack([by_column, errors.sum(axis=1)])
             before = np.sqrt(squares[:, used])
             squares[:, used] += gradient**2
             pull[:, used] += gradient - (np.sqrt(squares[:, used]) - before) / self.rate * weights

@@ -113,7 +113,8 @@ def _vote_patterns(texts: pa.Array) -> pa.Array:
     for name, labeller in LABELLERS.items():
         flawed = np.bincount(traits.words.rows[flaws[name]], minlength=len(texts))
         is_bad = (flawed > labeller.bad_above * n_words) & (n_words >= MIN_WORDS_TO_REJECT)
-        votes.append(np.select([is_bad, flawed < labeller.good_below * n_words], [NO, YES], ABSTAIN))
+        is_good = flawed < labeller.good_below * n_words
+        votes.append(np.select([is_bad, is_good], [NO, YES], ABSTAIN))
     return pa.array(_DIGITS @ np.array(votes))
 
 
@@ -131,8 +132,8 @@ def _features(texts: pa.Array) -> SparseRows:
         scramble(~(shapes << 8 | echoes)),
         StringHashes(words.vocabulary).whole()[words.codes],
     )
-    columns = np.concatenate(hashes) & (2**FEATURE_BITS - 1)
-    counts = SparseRows.counting(len(texts), np.tile(words.rows, len(hashes)), columns, FEATURE_BITS)
+    rows, columns = np.tile(words.rows, len(hashes)), np.concatenate(hashes) & (2**FEATURE_BITS - 1)
+    counts = SparseRows.counting(len(texts), rows, columns, FEATURE_BITS)
     # A few words are weak evidence, so a very short text is drawn toward the intercept.
     return counts.unit_rows(counts.values, damping=2 * MIN_WORDS_TO_REJECT)
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cytocohort.functions.sql import array_of, exprs, let, literal, named
+from cytocohort.functions.sql import array_of, exprs, let, literal
 from cytocohort.llm.documents import WORD, only
 from cytocohort.runtime.scratch import materialize
 
@@ -112,7 +112,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
             f"filter(split(text, '\\n'), line -> line RLIKE {WORD}) AS lines",
         )
         .selectExpr("*", "array_distinct(lines) AS distinct_lines")
-        .selectExpr("doc_id", *named({name: f"bigint({how})" for name, how in MEASUREMENTS.items()}))
+        .selectExpr("doc_id", *(f"bigint({how}) AS {name}" for name, how in MEASUREMENTS.items()))
         .selectExpr("*", f"{failures} AS failure_bits")
     )
 

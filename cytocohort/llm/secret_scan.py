@@ -88,15 +88,19 @@ def scan_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> Dat
     return texts.selectExpr("doc_id", f"CAST({findings} AS {typed}) AS findings")
 
 
-def _finding(start: str, value: str, kind: str, char_class: str = "NULL", bits: str = "NULL") -> str:
-    return f"""struct({start} AS start, {KINDS.index(kind)} AS rank, {start} + length({value}) AS end,
+def _finding(
+    start: str, value: str, kind: str, char_class: str = "NULL", bits: str = "NULL"
+) -> str:
+    return f"""struct(
+        {start} AS start, {KINDS.index(kind)} AS rank, {start} + length({value}) AS end,
         '{kind}' AS kind, string({char_class}) AS char_class, double({bits}) AS bits)"""
 
 
 def _known_findings(kind: str) -> str:
     form = KNOWN_FORMS[kind]
     secret = f"regexp_extract(m.value, {literal(form.pattern)}, {form.group})"
-    matches = f"filter({_matches('text', form.pattern)}, m -> length({secret}) >= {form.min_length})"
+    is_long_enough = f"length({secret}) >= {form.min_length}"
+    matches = f"filter({_matches('text', form.pattern)}, m -> {is_long_enough})"
     return f"transform({matches}, m -> {_finding('m.start', 'm.value', kind)})"
 
 
@@ -149,7 +153,8 @@ def _matches(text: str, pattern: str) -> str:
     """
     gaps = f"slice(split({text}, {literal(pattern)}), 1, size(hits))"
     ends = _running_sums(f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))")
-    placed = f"zip_with({ends}, hits, (stop, hit) -> struct(stop - length(hit) AS start, hit AS value))"
+    match = "struct(stop - length(hit) AS start, hit AS value)"
+    placed = f"zip_with({ends}, hits, (stop, hit) -> {match})"
     hits = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
     return let("hits", hits, f"if(size(hits) = 0, array(), {placed})")
 

@@ -72,7 +72,7 @@ class Similarity:
     def skippable(self, sizes: np.ndarray) -> np.ndarray:
         """How many probed shingles a set of each size may leave out of its hubs.
 
-        It is under half of those that it shares with any partner, so one is left that neither skips.
+        It is under half of those that it shares with any partner, so they never skip them all.
         """
         smallest_partners = sizes - self.spare(sizes)
         return (self.probed(smallest_partners) - self.spare(smallest_partners) - 1) // 2

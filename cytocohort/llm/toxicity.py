@@ -134,7 +134,7 @@ def _vote_patterns(lexicons: Lexicons, texts: pa.Array) -> pa.Array:
         *(words_in(members) > 0 for members in lexicons.members.values()),
         in_any > 1,
         in_any * DENSE_WORDS > words.per_text,
-        *(pc.match_substring_regex(texts, phrase, ignore_case=True) for phrase in PATTERNS.values()),
+        *(pc.match_substring_regex(texts, f"(?i){phrase}") for phrase in PATTERNS.values()),
     ]
     return pa.array(2 ** np.arange(len(votes)) @ np.stack(votes))
 

@@ -41,7 +41,8 @@ def edited(random: Random, text: str, n_edits: int) -> str:
     words = text.split(" ")
     for _ in range(n_edits):
         place = random.randrange(len(words))
-        words[place : place + random.randint(0, 1)] = [f"x{random.randrange(4)}"] * random.randint(0, 1)
+        new = [f"x{random.randrange(4)}"] * random.randint(0, 1)
+        words[place : place + random.randint(0, 1)] = new
     return " ".join(words)
 
 

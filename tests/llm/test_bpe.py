@@ -24,7 +24,9 @@ def rank_lines() -> bytes:
 @pytest.fixture(scope="module")
 def whole(rank_lines) -> tiktoken.Encoding:
     ranks = {b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("x", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

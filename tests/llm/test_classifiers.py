@@ -12,6 +12,7 @@ from tests.llm.corpus import SYLLABLES, documents, junk, prose
 from tests.support import tuples_of
 
 SEEN, UNSEEN = "doc_id < 400", "doc_id >= 400"
+LABELS = "doc_id bigint, toxic int"
 
 
 def test_quality_is_learned_without_labels(spark, odd_docs):
@@ -54,7 +55,7 @@ def abusive_docs(spark):
 
     def text(i: int) -> str:
         endings = random.choices(SYLLABLES["xb"], k=3)
-        abuse = ["You stupid idiot, shut up!", " ".join(f"grolm{ending}," for ending in endings), ""]
+        abuse = ["You stupid idiot, shut up!", " ".join(f"grolm{end}," for end in endings), ""]
         return f"{prose(random, 30, 'xb')} {abuse[min(i % 10, 2)]} {prose(random, 30, 'xb')}"
 
     return documents(spark, [(i, text(i)) for i in range(600)])
@@ -62,13 +63,13 @@ def abusive_docs(spark):
 
 def test_toxic_stems_are_learned_from_a_few_labels(spark, abusive_docs, odd_docs):
     given = [(i, int(i % 10 < 2)) for i in range(150)] + [(0, 0), (5, None), (None, 1), (999, 1)]
-    model = fit_toxicity(abusive_docs.where(SEEN), local_rows(spark, "doc_id bigint, toxic int", given))
+    model = fit_toxicity(abusive_docs.where(SEEN), local_rows(spark, LABELS, given))
     found = tuples_of(score_toxicity(abusive_docs.where(UNSEEN), model), "doc_id", "predicted")
     assert found == [(i, int(i % 10 < 2)) for i in range(400, 600)]
     assert all(0 < score < 0.5 for (score,) in tuples_of(score_toxicity(odd_docs, model), "score"))
 
 
 def test_the_stated_lexicons_teach_without_any_label(spark, abusive_docs):
-    model = fit_toxicity(abusive_docs.where(SEEN), local_rows(spark, "doc_id bigint, toxic int", []))
+    model = fit_toxicity(abusive_docs.where(SEEN), local_rows(spark, LABELS, []))
     toxic = score_toxicity(abusive_docs.where(UNSEEN), model).where("predicted = 1")
     assert tuples_of(toxic, "doc_id") == [(i,) for i in range(400, 600, 10)]

@@ -24,7 +24,7 @@ def test_identities_across_levels_with_a_hot_group(spark):
 
 def test_odd_rows(odd_docs):
     marked = mark_duplicates(odd_docs)
-    copies = [(1, 2, 2, False), (2, 2, 2, True), (4, 5, 3, False), (4, 5, 3, False), (5, 5, 3, True)]
+    copies = [(1, 2, 2, False), (2, 2, 2, True), (5, 5, 3, True)] + [(4, 5, 3, False)] * 2
     alone = [(doc_id, doc_id, 1, True) for doc_id in (3, 6, 7, 8, 8, 9, 10, None, -(2**63))]
     found = tuples_of(marked, "doc_id", "keep_id", "group_size", "kept")
     assert Counter(found) == Counter(copies + alone)

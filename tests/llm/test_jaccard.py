@@ -16,6 +16,7 @@ from tests.llm.corpus import documents, edited, lowered, prose, words_of
 from tests.support import AS_IF_LARGE, settings, tuples_of
 
 SMALL_BLOCKS = 6 * jaccard.SET_WEIGHT
+SMALL_SETS = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40)
 
 
 def shingles_of(text: str | None, width: int = 5) -> frozenset:
@@ -40,7 +41,7 @@ def join_in_trees(sets: list, left: range, right: range, percent: int) -> list[t
 
 
 @trials(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.integers(1, 100))
+@given(SMALL_SETS, st.integers(1, 100))
 def test_dual_traversal_finds_exactly_the_links(sets, percent):
     links, everyone, half = sorted(links_among(sets, percent)), range(len(sets)), len(sets) // 2
     assert join_in_trees(sets, everyone, everyone, percent) == links
@@ -93,9 +94,11 @@ def test_all_pairs_of_representatives_under_another_similarity(spark, texts):
     first = [sets.index(members) for members in sets]
     docs = documents(spark, list(enumerate(texts)))
     pairs, copies = jaccard.similar_pairs(docs, Similarity(width=3, percent=85), SMALL_BLOCKS)
-    assert tuples_of(copies) == [(i, first[i]) for i in range(len(sets)) if sets[i] and first[i] < i]
+    assert tuples_of(copies) == [(i, j) for i, j in enumerate(first) if sets[i] and j < i]
     assert tuples_of(pairs) == [
-        (a, b, value) for (a, b), value in links_among(sets, 85).items() if (first[a], first[b]) == (a, b)
+        (a, b, value)
+        for (a, b), value in links_among(sets, 85).items()
+        if (first[a], first[b]) == (a, b)
     ]
 
 

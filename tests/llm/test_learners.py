@@ -95,6 +95,7 @@ def test_training_learns_what_lies_two_steps_back():
     trainer = gru.Trainer(gru.Network(TINY, TINY.initial_weights(np.full(12, 1 / 12))))
     openers = np.random.default_rng(6).choice([2, 3], 12_000)
     trainer.learn(np.array([[opener, 5, opener + 6, gru.END] for opener in openers]).ravel())
-    right, wrong = trainer.network.log_likelihoods(np.array([2, 5, 8, 0, 2, 5, 9, 0]), np.full(2, 4))
+    two_texts = np.array([2, 5, 8, gru.END, 2, 5, 9, gru.END])
+    right, wrong = trainer.network.log_likelihoods(two_texts, np.full(2, 4))
     assert np.exp(right) > 0.4
     assert np.exp(wrong) < 0.02

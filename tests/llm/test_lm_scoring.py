@@ -25,7 +25,8 @@ def test_an_untrained_network_scores_odd_rows_by_their_word_counts(odd_docs, mon
         return len(tokens), sum(t in counts for t in tokens), score
 
     monkeypatch.setattr(lm_scoring, "MAX_COMMON_WORDS", 40)
-    model = lm_scoring.fit_corpus_model(odd_docs.where("doc_id IN (1, 4, 8, 9)"), SMALL, averagings=0)
+    counted = odd_docs.where("doc_id IN (1, 4, 8, 9)")
+    model = lm_scoring.fit_corpus_model(counted, SMALL, averagings=0)
     found = tuples_of(lm_scoring.score_documents(odd_docs, model).drop("doc_id"))
     by_hand = sorted(expected(tokens_of(text)) for _, text, *_ in odd_rows())
     assert [row[:3] for row in found] == [pytest.approx(row, rel=1e-9) for row in by_hand]

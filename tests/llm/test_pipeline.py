@@ -11,7 +11,8 @@ from tests.support import tuples_of
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
     random = Random(12)
     texts = [prose(random, 120) for _ in range(99)] + [prose(random, 3000)]
-    texts += [texts[0].lower(), texts[1] + " more", None, " ", *(junk(random, i, 90) for i in range(20))]
+    texts += [texts[0].lower(), texts[1] + " more", None, " "]
+    texts += [junk(random, i, 90) for i in range(20)]
     rows = [(i, text, None, "web" if i % 10 else None) for i, text in enumerate(texts)]
     docs = with_clashing_columns(documents(spark, [*rows, rows[5], (None, texts[6])]))
     docs.write.parquet(f"{tmp_path}/documents.parquet")

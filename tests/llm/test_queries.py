@@ -68,7 +68,8 @@ def test_every_odd_row_gets_a_whole_answer(result_of, name):
 
 
 def test_odd_sources_are_all_mixed_in(result_of):
-    assert {row["source"] for row in result_of("source_mixture", "odd")} == {None, "", "web", "books"}
+    drawn = result_of("source_mixture", "odd")
+    assert {row["source"] for row in drawn} == {None, "", "web", "books"}
 
 
 @pytest.mark.parametrize("name", ["near_duplicate_groups", "exact_duplicate_groups"])

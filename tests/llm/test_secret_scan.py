@@ -11,8 +11,12 @@ from cytocohort.llm.secret_scan import WINDOW, peak_entropy, scan_secrets
 from cytocohort.operators.rows import local_rows
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+NAMES = "password|passwd|secret|token|api_?key"
+FORMS = [
+    ("assign", f"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 MADE_UP_KEY = "q7Zx3VbN9kLm2PwR8tYc5HdJ"
 
 
@@ -33,7 +37,7 @@ def findings_in(spark, texts: list[str], **options) -> list[list[tuple]]:
 
 def test_known_forms_in_odd_and_random_texts(spark):
     random = Random(4)
-    pieces = ["Token", "api_KEY", "=", " : ", '"', "abc12", "0f" * 6, "AKIA", "Q7" * 4, " ", "𝐀", "ſ"]
+    pieces = ["Token", "api_KEY", "=", " : ", '"', "abc12", "0f" * 6, "AKIA", "Q7" * 4, *" 𝐀ſ"]
     rows = [(i, "".join(random.choices(pieces, k=40))) for i in range(100, 600)] + odd_rows()
     rows.append((99, "é secret=abcdef " * 20_000))
     found = scan_secrets(with_clashing_columns(documents(spark, rows))).collect()
