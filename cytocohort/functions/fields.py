@@ -80,7 +80,8 @@ def _unrounded(field: str) -> str:
     )
     point = f"length({before}) + coalesce(try_cast({exponent} AS double), 0)"
     # A zero in front stands for all those between the point and the digits of a tiny number.
-    fraction = f"substring(concat('0', {before}, {after}), int(least(greatest({point} + 2, 1), 2e9)))"
+    digits = f"concat('0', {before}, {after})"
+    fraction = f"substring({digits}, int(least(greatest({point} + 2, 1), 2e9)))"
     tiniest = f"if(startswith(ltrim({field}), '-'), -1, 1) * {literal(sys.float_info.min)}"
     moved = f"""CASE WHEN fraction NOT RLIKE '[1-9]' THEN nearest
                      WHEN nearest = 0 THEN {tiniest}

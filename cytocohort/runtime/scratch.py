@@ -84,7 +84,7 @@ def releasing() -> Iterator[None]:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows on the executors for the length of a block; a lost part is computed again.
 
-    For streams, which would pile up a materialized table with every batch.
+    Unlike a materialized table, they keep their partitions and their order.
     """
     try:
         rows.persist().count()

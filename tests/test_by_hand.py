@@ -246,7 +246,8 @@ CASES = {
         ),
         Case(
             "project_overview",
-            "project_code n_patients mean_age n_samples n_baseline_samples n_responders total_cells",
+            "project_code n_patients mean_age n_samples "
+            "n_baseline_samples n_responders total_cells",
             [("p1", 3, 50.0, 9, 5, 2, 900), ("p2", 4, 42.5, 6, 4, 1, 600)],
         ),
         Case(
@@ -342,13 +343,23 @@ CASES = {
         Case(
             "not_null_check",
             "column_name n_rows n_missing first_id",
-            [("count", 5, 1, 2), ("monocyte", 8, 1, 7), ("project", 8, 1, 7), ("sample_id", 5, 1, 4)],
+            [
+                ("count", 5, 1, 2),
+                ("monocyte", 8, 1, 7),
+                ("project", 8, 1, 7),
+                ("sample_id", 5, 1, 4),
+            ],
             "n_missing > 0",
         ),
         Case(
             "unique_check",
             "sample_id population n_rows n_versions",
-            [("s0", "b_cell", 2, 2), ("s5", "all", 3, 2), ("s9", "B_cell", 2, 1), ("x", "all", 2, 2)],
+            [
+                ("s0", "b_cell", 2, 2),
+                ("s5", "all", 3, 2),
+                ("s9", "B_cell", 2, 1),
+                ("x", "all", 2, 2),
+            ],
         ),
         Case("domain_check", "population n_rows n_readings n_samples", [("B_cell", 3, 2, 1)]),
         Case(

@@ -79,7 +79,8 @@ def test_the_bloom_screen_flags_all_matches_and_few_others(spark):
 
 
 def test_only_own_intermediates_are_released(spark, awkward_dir):
-    given, outside = spark.read.parquet(f"{awkward_dir}/samples.parquet"), materialize(spark.range(1))
+    given = spark.read.parquet(f"{awkward_dir}/samples.parquet")
+    outside = materialize(spark.range(1))
     with releasing():
         (inside,) = run_together(spark, {"step": lambda: materialize(spark.range(1))}).values()
         paths = [table.inputFiles()[0] for table in (given, outside, inside)]
