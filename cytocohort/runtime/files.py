@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cytocohort.errors import MissingInputError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for `path`."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -15,13 +15,13 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     return system.makeQualified(hadoop_path).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path, which may be a glob pattern, names anything."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     return bool(system.globStatus(hadoop_path))
 
 
@@ -34,13 +34,13 @@ def require(spark: SparkSession, path: str) -> str:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file, rather than a folder or a pattern."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     return system.isFile(hadoop_path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    system, hadoop_path = _locate(spark, folder)
+    system, hadoop_path = locate(spark, folder)
     if not system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
@@ -56,7 +56,7 @@ def listing_of(scan: DataFrame) -> DataFrame:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, hadoop_path = _locate(spark, path)
+    system, hadoop_path = locate(spark, path)
     stream = system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -66,8 +66,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole or not at all. Returns False if the path is taken."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    system, target = locate(spark, path)
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -79,18 +79,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new random name inside `parent`; it is removed when Spark exits."""
     folder = f"{parent}/{uuid.uuid4().hex}"
-    system, hadoop_path = _locate(spark, folder)
+    system, hadoop_path = locate(spark, folder)
     system.mkdirs(hadoop_path)
     system.deleteOnExit(hadoop_path)
     return folder
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder of intermediate results that this run made."""
-    system, hadoop_path = _locate(spark, folder)
-    system.delete(hadoop_path, True)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A token that changes when a file under `path` is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").load(require(spark, path), recursiveFileLookup=True)

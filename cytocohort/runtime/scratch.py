@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -65,7 +65,8 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned. Any other table is left alone."""
     for table in tables:
         if path := _table_paths.pop(table, None):
-            files.remove_folder(table.sparkSession, path)
+            system, own_folder = files.locate(table.sparkSession, path)
+            system.delete(own_folder, True)
 
 
 @contextmanager
@@ -80,6 +81,15 @@ def releasing() -> Iterator[None]:
         release(*tables)
 
 
+def materialize_result(step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a step returns, and release the tables that it made on the way."""
+    with releasing():
+        result = materialize(step())
+        _tables_of_block.get().pop()
+    _tables_of_block.get([]).append(result)
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows on the executors for the length of a block; a lost part is computed again.

@@ -17,7 +17,7 @@ from cytocohort.operators.rank_tests import mann_whitney, rank_sums
 from cytocohort.operators.rows import first_per_key, local_rows, multiset_difference
 from cytocohort.operators.running import BLOCK, running_totals
 from cytocohort.runtime import files
-from cytocohort.runtime.scratch import materialize, release, releasing
+from cytocohort.runtime.scratch import materialize, materialize_result, release, releasing
 from cytocohort.runtime.session import run_together
 from tests.support import AS_IF_LARGE, settings, tuples_of
 
@@ -88,6 +88,18 @@ def test_only_own_intermediates_are_released(spark, awkward_dir):
     assert [files.exists(spark, path) for path in paths] == [True, True, False]
 
 
+def test_a_result_outlasts_the_tables_that_it_was_made_from(spark):
+    paths = []
+
+    def step():
+        table = materialize(spark.range(3))
+        paths.extend(table.inputFiles())
+        return table.where("id > 0")
+
+    assert tuples_of(materialize_result(step)) == [(1,), (2,)]
+    assert not any(files.exists(spark, path) for path in paths)
+
+
 def test_running_totals_carry_across_blocks_of_bounded_size(spark):
     random = Random(2)
     rows = [(random.choice(["hot"] * 6 + ["a", None]), i, random.randrange(9)) for i in range(400)]
