@@ -8,6 +8,7 @@ part of one stage at most.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from cytocohort.llm.exact_dedup import drop_duplicates
 from cytocohort.llm.jaccard import keep_one_of_each_group
 from cytocohort.llm.mixing import mixed_documents
 from cytocohort.llm.quality_classifier import fit_quality, keep_good_documents
-from cytocohort.runtime.scratch import materialize, release
+from cytocohort.runtime.scratch import materialize_result, release
 from cytocohort.runtime.session import build_session
 
 
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        written = materialize(stage(spark, docs, sf_dir))
+        written = materialize_result(partial(stage, spark, docs, sf_dir))
         release(docs)
         docs = written
     return docs
