@@ -23,10 +23,10 @@ from cytocohort.operators.rows import union_all
 from cytocohort.operators.running import running_totals
 from cytocohort.runtime.scratch import materialize, release
 
-# A block weighs about this much. A set weighs its size and a fixed amount, which bounds both the
-# memory and the number of pairs of a tile.
-BLOCK_WEIGHT = 2**18
-SET_WEIGHT = 2**10
+# A block weighs about this much. A set weighs the bytes of its text and a fixed amount, which
+# bounds both the memory and the number of pairs of a tile.
+BLOCK_WEIGHT = 2**21
+SET_WEIGHT = 2**13
 
 
 def similarity_groups(
@@ -97,7 +97,11 @@ class _Corpus:
         linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
         distinct = materialize(
             linkable.groupBy("digest", "size", "probed", "skippable").agg(
-                *exprs("min(doc_id) AS representative", "count(*) AS n_rows")
+                *exprs(
+                    "min(doc_id) AS representative",
+                    "count(*) AS n_rows",
+                    f"min_by(n_bytes, doc_id) + {SET_WEIGHT} AS weight",
+                )
             )
         )
         copies = (
@@ -125,11 +129,10 @@ class _Corpus:
     def open_tiles(self, members: DataFrame) -> DataFrame:
         """The pairs of blocks that aren't both `settled`, and whose roots' sizes allow a link."""
         ranked = members.selectExpr(
-            *("hub", "settled", "doc_id", "size", "max_partner"),
+            *("hub", "settled", "doc_id", "size", "max_partner", "weight"),
             "if(settled, size, max_partner) AS rank",
-            f"size + {SET_WEIGHT} AS weight",
         ).distinct()
-        order = ["rank", "doc_id", "size", "max_partner"]
+        order = ["rank", "doc_id", "size", "max_partner", "weight"]
         block = f"struct(settled, (weight_so_far - weight) DIV {self.block_weight} AS number)"
         blocks = materialize(
             running_totals(ranked, ["hub", "settled"], order, ["weight"]).selectExpr(
@@ -168,7 +171,7 @@ def _hub_members(
         .selectExpr("*", "size - probed + n_shared AS max_overlap")
         .where(f"100 * max_overlap >= {percent} * size AND n_up_to_hub > skippable")
         .selectExpr(
-            *("hub", "doc_id", "size"),
+            *("hub", "doc_id", "size", "weight"),
             f"max_overlap * {100 + percent} DIV {percent} - size AS max_partner",
         )
     )
@@ -177,7 +180,7 @@ def _hub_members(
         .agg(
             *exprs(
                 "count(*) AS n_members",
-                f"ceil(sum(size + {SET_WEIGHT}) / {block_weight}) AS n_blocks",
+                f"ceil(sum(weight) / {block_weight}) AS n_blocks",
                 "max(struct(max_partner / size, doc_id)).doc_id AS anchor",
             )
         )

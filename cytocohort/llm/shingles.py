@@ -79,7 +79,7 @@ class Similarity:
 
 
 def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: `doc_id`, and the `size` and a 128-bit `digest` of its set.
+    """For each row: `doc_id`, its text's `n_bytes`, and the `size` and a 128-bit `digest` of its set.
 
     `probed` and `skippable` are as in `Similarity`. The first document of a chunk to have a
     frequent shingle lists it in `frequent`.
@@ -93,6 +93,7 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
+                    "n_bytes": pc.binary_length(texts).cast(pa.int64()),
                     "size": sizes,
                     "digest": [blake2b(members, digest_size=16).digest() for members in sets],
                     "probed": similarity.probed(sizes),
@@ -103,8 +104,8 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     return docs.mapInArrow(
         profile,
-        """doc_id bigint, size bigint, digest binary, probed bigint, skippable bigint,
-           frequent array<struct<shingle: bigint, n_docs: bigint>>""",
+        """doc_id bigint, n_bytes bigint, size bigint, digest binary, probed bigint,
+           skippable bigint, frequent array<struct<shingle: bigint, n_docs: bigint>>""",
     )
 
 

@@ -62,6 +62,15 @@ def test_dual_traversal_prunes_unrelated_nodes(monkeypatch):
     assert sum(visited) < 1000
 
 
+@given(st.integers(1, 3000), st.integers(0, 700), st.integers(0, 700), st.integers(50, 100))
+def test_similar_sets_never_skip_all_the_probed_shingles_that_they_share(common, a, b, percent):
+    similarity, own = Similarity(percent=percent), np.array([a, b])
+    # At worst, each set has all of its own shingles first.
+    probed_by_both = (similarity.probed(common + own) - own).min()
+    are_similar = 100 * common >= percent * (common + a + b)
+    assert not are_similar or probed_by_both > similarity.skippable(common + own).sum()
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
     """A large group that straddles the threshold, a chain, boilerplate, copies and short texts."""
