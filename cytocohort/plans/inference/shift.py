@@ -17,7 +17,7 @@ from cytocohort.operators.rows import local_rows
 from cytocohort.operators.running import running_totals
 from cytocohort.plans.analysis.cohorts import ARMS
 from cytocohort.plans.analysis.frames import shares
-from cytocohort.runtime.scratch import materialize
+from cytocohort.runtime.scratch import materialize, releasing
 from cytocohort.schema import POPULATIONS
 
 # Grid steps to a percentage point. A difference of two gridded shares is off by one step at most.
@@ -47,6 +47,7 @@ class _Search:
             self.low = max(self.low, difference + 1)
 
 
+@releasing()
 def median_differences(samples: DataFrame) -> DataFrame:
     """One row per population: the arms' sizes, and `shift_pct` to within 1 / `GRID`."""
     gridded = shares(samples, "response").selectExpr("*", f"rint(percentage * {GRID}) AS step")

@@ -25,7 +25,7 @@ from cytocohort.operators.rows import local_rows
 from cytocohort.plans.analysis.cohorts import ARMS
 from cytocohort.plans.analysis.frames import adjust_over_populations, frequencies, fully_counted
 from cytocohort.plans.analysis.response import arm_counts
-from cytocohort.runtime.scratch import materialize
+from cytocohort.runtime.scratch import materialize, releasing
 from cytocohort.schema import POPULATIONS
 
 # Fitting stops when the effect and its standard error move by less than this part of the latter.
@@ -66,6 +66,7 @@ class _Model:
         self.project_variance += max(sums.project_step, -0.9 * self.project_variance)
 
 
+@releasing()
 def abundance_tests(samples: DataFrame) -> DataFrame:
     """One row per population: the log odds ratio of responders, its test, and the variances.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cytocohort.plans.analysis.cohorts import PRETREATMENT, RESPONSE
 from cytocohort.plans.analysis.frames import cohort_samples
 from cytocohort.plans.models import abundance, jobs, mixed, prediction
-from cytocohort.runtime.scratch import new_location
+from cytocohort.runtime.scratch import new_location, releasing
 from cytocohort.sources.store import open_store
 
 
@@ -32,12 +32,14 @@ def response_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_classifier(spark, data_dir, new_location(spark, "classifier"))
 
 
+@releasing()
 def response_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the one to three populations whose baseline shares predict response best."""
     samples = cohort_samples(open_store(spark, data_dir), PRETREATMENT)
     return prediction.select_features(prediction.labelled_examples(samples))
 
 
+@releasing()
 def response_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether a model of response carries over to projects that it has never seen."""
     samples = cohort_samples(open_store(spark, data_dir), PRETREATMENT)
