@@ -1,6 +1,7 @@
 """Language identification by sparse logistic regression on TF-IDF character n-grams."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from cytocohort.llm.linear import (
     LinearModel,
     SparseRows,
     draw_sample,
-    fetch_sample,
+    fit_on_sample,
     softmax,
 )
 from cytocohort.operators.array_sums import sum_arrays
@@ -91,9 +92,11 @@ def fit_languages(
 
     features = of_text(lambda texts: _tf_idf(texts, idf).to_arrow(), FEATURES_TYPE, _CHUNK_BYTES)
     sample = draw_sample(known, max_training_docs, balanced_by="lang").where(has_letter)
-    examples = fetch_sample(
-        sample.select("draw", "lang", features.alias("features")), max_training_docs
-    )
+    examples = sample.select("draw", "lang", features.alias("features"))
+    return fit_on_sample(examples, max_training_docs, partial(_fit_and_calibrate, idf, learner))
+
+
+def _fit_and_calibrate(idf: np.ndarray, learner: Ftrl, examples: pa.Table) -> LanguageModel:
     languages, classes = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     targets = np.eye(max(len(languages), 1))[classes]
     calibrates = (targets.cumsum(axis=0) * targets).sum(axis=1) % CALIBRATION_STEP == 0

@@ -1,16 +1,21 @@
 """Sparse linear classifiers, and the bounded samples that they are fitted on."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.errors import ModelFitError
 from cytocohort.llm.batches import lists_by_row
 
+Fitted = TypeVar("Fitted")
+
 FEATURES_TYPE = "struct<columns: array<int>, values: array<float>>"
 
 MAX_CLASSES = 256
@@ -31,9 +36,19 @@ def draw_sample(rows: DataFrame, max_rows: int, balanced_by: str = "0") -> DataF
     return drawn.where(F.col("draw") < limit_of[F.expr(balanced_by)]) if limits else drawn
 
 
-def fetch_sample(sample: DataFrame, max_rows: int) -> pa.Table:
-    """The `max_rows` rows with the lowest `draw`, in that order, which shuffles them."""
-    return sample.orderBy("draw").limit(max_rows).drop("draw").toArrow()
+def fit_on_sample(sample: DataFrame, max_rows: int, fit: Callable[[pa.Table], Fitted]) -> Fitted:
+    """What `fit` makes of the `max_rows` rows with the lowest `draw`, an order that shuffles them.
+
+    It runs in a task, so that only the model comes back, and none of the examples.
+    """
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield pa.record_batch({"model": [cloudpickle.dumps(fit(pa.Table.from_batches(parts)))]})
+
+    examples = sample.orderBy("draw").limit(max_rows).coalesce(1)
+    found = examples.mapInArrow(fit_in_task, "model binary").collect()
+    return cloudpickle.loads(found[0].model) if found else fit(sample.limit(0).toArrow())
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from cytocohort.llm.linear import (
     LinearModel,
     SparseRows,
     draw_sample,
-    fetch_sample,
+    fit_on_sample,
     softmax,
 )
 
@@ -166,11 +166,13 @@ def fit_quality(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) ->
     n_docs = tally["count"].to_numpy() * (votes != ABSTAIN).any(axis=1)
     voters = fit_label_model(IndependentVoters.estimate, votes, n_docs, (votes != NO).all(axis=1))
 
+    def fit_scorer(examples: pa.Table) -> LinearModel:
+        targets = voters.posterior(_votes_in(examples["pattern"]))
+        return Ftrl().fit(examples["features"], targets, 2**FEATURE_BITS)
+
     features = of_text(lambda texts: _features(texts).to_arrow(), FEATURES_TYPE).alias("features")
     sample = draw_sample(docs, max_training_docs).where("text <> ''")
-    examples = fetch_sample(sample.select("draw", pattern, features), max_training_docs)
-    targets = voters.posterior(_votes_in(examples["pattern"]))
-    scorer = Ftrl().fit(examples["features"], targets, 2**FEATURE_BITS)
+    scorer = fit_on_sample(sample.select("draw", pattern, features), max_training_docs, fit_scorer)
     return QualityModel(scorer, dict(zip(LABELLERS, voters.accuracies.tolist())))
 
 

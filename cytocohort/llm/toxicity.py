@@ -23,7 +23,7 @@ from cytocohort.llm.linear import (
     LinearModel,
     SparseRows,
     draw_sample,
-    fetch_sample,
+    fit_on_sample,
     softmax,
 )
 from cytocohort.llm.toxic_lexicons import Lexicons, learn_lexicons
@@ -85,21 +85,22 @@ def fit_toxicity(
         CorrelatedVoters.estimate, votes, n_docs, votes.any(axis=1), labels=given
     )
 
+    def fit_classifier(examples: pa.Table) -> LinearModel:
+        toxic = examples["toxic"].to_numpy()
+        inferred = label_model.posterior(_votes_in(examples["pattern"], len(voters)))
+        targets = np.where(toxic[:, None] == UNLABELLED, inferred, np.eye(2)[toxic])
+        # One harmless empty text makes that the default, even with nothing else to learn from.
+        blank = _features(lexicons, pa.array([""])).to_arrow().cast(examples["features"].type)
+        return Ftrl(l1=0.5).fit(
+            pa.chunked_array([*examples["features"].chunks, blank]),
+            np.vstack([targets, [1, 0]]),
+            2 * len(lexicons.cues) + 2,
+        )
+
     features = of_text(lambda texts: _features(lexicons, texts).to_arrow(), FEATURES_TYPE)
     sample = draw_sample(rows, max_training_docs)
-    examples = fetch_sample(
-        sample.select("draw", "toxic", pattern, features.alias("features")), max_training_docs
-    )
-    given = examples["toxic"].to_numpy()
-    inferred = label_model.posterior(_votes_in(examples["pattern"], len(voters)))
-    targets = np.where(given[:, None] == UNLABELLED, inferred, np.eye(2)[given])
-    # One harmless empty text makes that the default, even if there is nothing else to learn from.
-    blank = _features(lexicons, pa.array([""])).to_arrow().cast(examples["features"].type)
-    classifier = Ftrl(rate=1.0, l1=0.5).fit(
-        pa.chunked_array([*examples["features"].chunks, blank]),
-        np.vstack([targets, [1, 0]]),
-        2 * len(lexicons.cues) + 2,
-    )
+    examples = sample.select("draw", "toxic", pattern, features.alias("features"))
+    classifier = fit_on_sample(examples, max_training_docs, fit_classifier)
     return ToxicityModel(lexicons, voters, label_model, classifier)
 
 
