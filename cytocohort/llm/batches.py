@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A chunk holds about this much text, or one longer document. Each row counts for a little more
@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 2**21
 ROW_BYTES = 256
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, after limiting the size of Arrow batches if their session sets no limit.
+
+    Spark's default suits short rows. With documents, both the JVM and each Python worker would
+    hold several copies of a batch of tens of megabytes.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return docs
+
 
 def _cuts(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES

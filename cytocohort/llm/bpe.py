@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from cytocohort.errors import MissingInputError
-from cytocohort.llm.batches import chunks
+from cytocohort.llm.batches import chunks, in_small_batches
 from cytocohort.llm.documents import only
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -96,7 +96,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, decode_again: bool = F
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, token_ids array<int>" + (", decoded binary" if decode_again else "")
-    return only(docs, "doc_id", "text").mapInArrow(encode_task, schema)
+    return only(in_small_batches(docs), "doc_id", "text").mapInArrow(encode_task, schema)
 
 
 def decode(tokens: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def decode(tokens: DataFrame, rank_file: str | None = None) -> DataFrame:
             decoded = [codec.decode(ids.as_py() or []) for ids in batch["token_ids"]]
             yield batch.select(["doc_id"]).append_column("decoded", pa.array(decoded, pa.binary()))
 
-    rows = only(tokens, "doc_id", "token_ids")
+    rows = only(in_small_batches(tokens), "doc_id", "token_ids")
     return rows.mapInArrow(decode_task, "doc_id bigint, decoded binary")
 
 

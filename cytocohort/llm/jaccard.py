@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import exprs, over
+from cytocohort.llm.batches import in_small_batches
 from cytocohort.llm.documents import only, shelve, unshelve
 from cytocohort.llm.shingles import Similarity, hubs_reached, profile_sets
 from cytocohort.llm.signature_tree import join_sets, signatures
@@ -92,7 +93,7 @@ class _Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity, block_weight: int) -> "_Corpus":
-        docs = only(docs, "doc_id", "text")
+        docs = only(in_small_batches(docs), "doc_id", "text")
         profiles = materialize(profile_sets(docs, similarity))
         linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
         distinct = materialize(

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cytocohort.functions.sql import literal
-from cytocohort.llm.batches import chunks, of_text
+from cytocohort.llm.batches import chunks, in_small_batches, of_text
 from cytocohort.llm.documents import only, shelve, unshelve
 from cytocohort.llm.linear import (
     FEATURES_TYPE,
@@ -86,7 +86,7 @@ def fit_languages(
     Document frequencies are counted over all of them. The weights and the temperature are fitted
     on at most `max_training_docs`, in which each language has an equal part.
     """
-    known = only(docs, "doc_id", "text", "lang").where("lang IS NOT NULL")
+    known = only(in_small_batches(docs), "doc_id", "text", "lang").where("lang IS NOT NULL")
     has_letter = f"text RLIKE {literal(_LETTER)}"
     idf = _inverse_document_frequencies(known.where(has_letter))
 
@@ -116,7 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     may be null or repeated, and an empty table gives an empty one.
     """
     guess = of_text(model.predictions, "struct<lang_pred: string, score: double>", _CHUNK_BYTES)
-    guessed = shelve(docs, "text").withColumn("guess", guess).select("*", "guess.*")
+    rows = shelve(in_small_batches(docs), "text")
+    guessed = rows.withColumn("guess", guess).select("*", "guess.*")
     return unshelve(guessed, docs, "lang_pred", "score")
 
 

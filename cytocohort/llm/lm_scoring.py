@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.sql import exprs, literal
-from cytocohort.llm.batches import Words, chunks, lists_by_row, of_text, positions_in
+from cytocohort.llm.batches import (
+    Words,
+    chunks,
+    in_small_batches,
+    lists_by_row,
+    of_text,
+    positions_in,
+)
 from cytocohort.llm.documents import only
 from cytocohort.llm.gru import END, Design, Network, Trainer
 from cytocohort.runtime.scratch import materialize
@@ -37,7 +44,9 @@ MIN_COMMON_SHARE = 2**-23
 
 # The weights are averaged in this many slices, each by one task.
 _SLICES = 16
-_CHUNK_BYTES = 2**23
+
+# A whole batch of ordinary documents, since more of them share each word and each step.
+_CHUNK_BYTES = 10 * 2**20
 
 
 @dataclass(frozen=True)
@@ -84,7 +93,7 @@ def fit_corpus_model(
 
     The counts are exact. The weights vary a little with the way the rows are split into tasks.
     """
-    docs = only(docs, "doc_id", "text")
+    docs = only(in_small_batches(docs), "doc_id", "text")
     counts = count_words(docs)
     listed = counts.common["word"][: design.n_tokens - FIRST_WORD].combine_chunks()
     chances = counts.token_counts(design)
@@ -105,7 +114,7 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """
     counts = model.counts
     measured = materialize(
-        only(docs, "doc_id", "text")
+        only(in_small_batches(docs), "doc_id", "text")
         .select("doc_id", _measurements(model).alias("found"))
         .selectExpr("monotonically_increasing_id() AS row", "doc_id", "found.*")
     )

@@ -12,7 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cytocohort.llm.batches import StringHashes, Words, bytes_of, of_text, offsets_of, scramble
+from cytocohort.llm.batches import (
+    StringHashes,
+    Words,
+    bytes_of,
+    in_small_batches,
+    of_text,
+    offsets_of,
+    scramble,
+)
 from cytocohort.llm.documents import only, shelve, unshelve
 from cytocohort.llm.label_models import ABSTAIN, NO, YES, IndependentVoters, fit_label_model
 from cytocohort.llm.linear import (
@@ -158,7 +166,7 @@ def fit_quality(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) ->
     The label model sees the votes on all documents, and the scorer at most `max_training_docs` of
     them. Without any, the scorer gives 0.5 to every text that has words.
     """
-    docs = only(docs, "doc_id", "text")
+    docs = only(in_small_batches(docs), "doc_id", "text")
     pattern = of_text(_vote_patterns, "bigint").alias("pattern")
     tally = docs.select(pattern).groupBy("pattern").count().toArrow()
     votes = _votes_in(tally["pattern"])
@@ -192,5 +200,6 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float =
 
 
 def _scored(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    scored = shelve(docs, "text").withColumn("score", of_text(model.scores, "double"))
+    rows = shelve(in_small_batches(docs), "text")
+    scored = rows.withColumn("score", of_text(model.scores, "double"))
     return scored.withColumn("kept", scored["score"] >= threshold)

@@ -79,7 +79,7 @@ class Similarity:
 
 
 def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: `doc_id`, its text's `n_bytes`, and the `size` and a 128-bit `digest` of its set.
+    """For each row: `doc_id`, `n_bytes`, and the `size` and a 128-bit `digest` of its set.
 
     `probed` and `skippable` are as in `Similarity`. The first document of a chunk to have a
     frequent shingle lists it in `frequent`.

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytocohort.llm.batches import Words, of_text
+from cytocohort.llm.batches import Words, in_small_batches, of_text
 from cytocohort.llm.documents import only, shelve, unshelve
 from cytocohort.llm.label_models import UNLABELLED, YES, CorrelatedVoters, fit_label_model
 from cytocohort.llm.linear import (
@@ -72,7 +72,7 @@ def fit_toxicity(
     `max_training_docs`. Null labels are ignored, and of several labels for one id, toxic wins.
     """
     known = F.broadcast(_sample_labels(labels, max_labels))
-    rows = only(docs, "doc_id", "text").join(known, "doc_id", "left")
+    rows = only(in_small_batches(docs), "doc_id", "text").join(known, "doc_id", "left")
     lexicons = learn_lexicons(materialize(rows.where("toxic IS NOT NULL").drop("doc_id")))
 
     rows = rows.fillna(UNLABELLED, "toxic")
@@ -110,7 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is read, and all of it. A null or empty one gets the score of a text without
     cues. Ids may be null or repeated, and an empty table gives an empty one.
     """
-    scored = shelve(docs, "text").withColumn("score", of_text(model.scores, "double"))
+    rows = shelve(in_small_batches(docs), "text")
+    scored = rows.withColumn("score", of_text(model.scores, "double"))
     decided = scored.selectExpr("*", "int(score >= 0.5) AS predicted")
     return unshelve(decided, docs, "score", "predicted")
 
