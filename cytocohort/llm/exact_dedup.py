@@ -45,9 +45,9 @@ def drop_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
 def _marked(docs: DataFrame, block_bytes: int) -> DataFrame:
     # The checksum in the key only tells apart different texts that came under the same id.
-    rows = shelve(docs, "doc_id", "text").selectExpr(
-        "*", "struct(doc_id, xxhash64(coalesce(text, '')) AS variant) AS key"
-    )
+    # Given the type that it has once stored, the join and the window below share a shuffle.
+    key = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, variant: bigint>)"
+    rows = shelve(docs, "doc_id", "text").selectExpr("*", f"{key} AS key")
     named = identities(rows.selectExpr("key", f"binary({NORMALIZED_TEXT}) AS content"), block_bytes)
     groups = materialize(
         named.groupBy("identity").agg(*exprs("max(key) AS keeper", "sum(n_rows) AS group_size"))
