@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if parent not in _intermediate_folders:
         _intermediate_folders[parent] = files.temporary_folder(spark, parent)
     path = f"{_intermediate_folders[parent]}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     _tables_of_block.get([]).append(table)

@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # A load alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where in Python each column was made takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans are described again after every stage, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     # Join by hashing instead of sorting, once all partitions of a side are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
