@@ -17,7 +17,7 @@ from cytocohort.plans.maintenance import jobs as maintenance
 from cytocohort.plans.models import jobs as models
 from cytocohort.plans.publishing import dashboard
 from cytocohort.plans.publishing import jobs as publishing
-from cytocohort.plans.quality.jobs import verify_round_trip
+from cytocohort.plans.quality.jobs import verify_round_trip, verify_uploads
 from cytocohort.runtime.session import build_session
 from cytocohort.sources.csv_files import read_upload_files
 from cytocohort.sources.results import read_result
@@ -74,6 +74,11 @@ def _verify(spark: SparkSession, sheet_path: str, store: str, report: str) -> No
     current_version(spark, report).read("examples").show(truncate=False)
 
 
+def _verify_files(spark: SparkSession, folder: str, store: str, report: str) -> None:
+    """Check for each CSV file in a folder whether the store holds its records unchanged."""
+    verify_uploads(read_upload_files(spark, folder), store, report).groupBy("status").count().show()
+
+
 def _dashboard(spark: SparkSession, results: str) -> None:
     """Show the key figures and the first rows of the published results."""
     published = current_version(spark, results)
@@ -145,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-files", _load_files, "folder", "store")
     command("scan-files", _scan_files, "folder", "output")
     command("verify", _verify, "sheet_path", "store", "report")
+    command("verify-files", _verify_files, "folder", "store", "report")
     analyze = command("analyze", _analyze, "store", "output")
     for subparser in (run, analyze):
         for label, default in asdict(STANDARD_STUDY).items():
@@ -156,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge", maintenance.merge_sheet, "sheet_path", "store")
     command("refresh", maintenance.refresh_summary, "feed_path", "store", "output")
     command("recount", maintenance.apply_recounts, "feed_path", "store")
+    command("history", maintenance.record_history, "feed_path", "store", "output")
     command("withdraw", maintenance.apply_withdrawals, "requests_path", "store")
     command("fit", _fit, "store", "output", choose=("model", MODELS))
     command("assign", models.assign_profiles, "profiles", "store", "output")

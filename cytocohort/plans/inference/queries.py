@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.plans.analysis.cohorts import ARMS, PRETREATMENT, RESPONSE, Cohort
-from cytocohort.plans.analysis.frames import cohort_samples, fold_labels, wide_samples
-from cytocohort.plans.inference import bootstrap, comparisons, ranking, shift
+from cytocohort.plans.analysis.frames import (
+    cohort_samples,
+    described_samples,
+    fold_labels,
+    wide_samples,
+)
+from cytocohort.plans.inference import bootstrap, comparisons, ranking, response_rates, shift
 from cytocohort.schema import DAY
 from cytocohort.sources.store import open_store
 
@@ -57,3 +62,8 @@ def bootstrap_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval for the difference in mean share that resamples patients, not samples."""
     samples = cohort_samples(open_store(spark, data_dir), RESPONSE)
     return bootstrap.mean_difference_intervals(samples)
+
+
+def treatment_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of patients who respond to each treatment, tested against placebo by project."""
+    return response_rates.rates_against_placebo(described_samples(open_store(spark, data_dir)))

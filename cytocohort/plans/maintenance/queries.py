@@ -34,3 +34,9 @@ def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_location(spark, "results")
     publish_analysis(spark, data_dir, output, ["summary_table"])
     return jobs.refresh_summary(spark, delivery_path(data_dir, "count_feed"), data_dir, output)
+
+
+def count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every value that each count has had through its recounts, and when it held."""
+    feed_path = delivery_path(data_dir, "count_feed")
+    return jobs.record_history(spark, feed_path, data_dir, new_location(spark, "history"))

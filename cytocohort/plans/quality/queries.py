@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.plans.analysis.frames import wide_samples
-from cytocohort.plans.loading.jobs import load_sheet
+from cytocohort.plans.loading.jobs import load_sheet, load_uploads
 from cytocohort.plans.loading.normalize import normalize, number_samples
 from cytocohort.plans.quality import (
     identities,
@@ -13,7 +13,7 @@ from cytocohort.plans.quality import (
     measurements,
     reconcile,
 )
-from cytocohort.plans.quality.jobs import verify_round_trip
+from cytocohort.plans.quality.jobs import verify_round_trip, verify_uploads
 from cytocohort.runtime.scratch import new_location
 from cytocohort.sources.deliveries import delivery_path, read_delivery
 from cytocohort.sources.store import open_store
@@ -113,3 +113,10 @@ def roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet_path, store = delivery_path(data_dir, "sample_sheet"), new_location(spark, "store")
     load_sheet(spark, sheet_path, store)
     return verify_round_trip(spark, sheet_path, store, new_location(spark, "verification"))
+
+
+def upload_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploaded files, and tell for each how many of its records arrived unchanged."""
+    uploads, store = read_delivery(spark, data_dir, "lab_uploads"), new_location(spark, "store")
+    load_uploads(uploads, store)
+    return verify_uploads(uploads, store, new_location(spark, "verification"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.functions.fields import text_or_null
 from cytocohort.functions.sql import array_of, literal
+from cytocohort.functions.text import stripped
 from cytocohort.operators.numbering import number_rows
 from cytocohort.runtime import files
 from cytocohort.schema import SHEET_COLUMNS
@@ -63,17 +64,19 @@ def read_upload_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.join(texts, "file_name", "left")
 
 
-def with_headers(uploads: DataFrame) -> DataFrame:
+def with_headers(uploads: DataFrame, trim_names: bool = False) -> DataFrame:
     """Add each upload's `header` names, and the sorted required names that are `absent`."""
     first_record = f"regexp_extract(coalesce(content, ''), {literal(_NEXT_RECORD)}, 1)"
+    names = fields_of("first_record")
+    header = f"transform({names}, name -> {stripped('name')})" if trim_names else names
     return (
         uploads.selectExpr("*", f"{first_record} AS first_record")
-        .selectExpr(*uploads.columns, f"{fields_of('first_record')} AS header")
+        .selectExpr(*uploads.columns, f"{header} AS header")
         .selectExpr("*", f"array_except({array_of(sorted(SHEET_COLUMNS))}, header) AS absent")
     )
 
 
-def with_refusals(uploads: DataFrame) -> DataFrame:
+def with_refusals(uploads: DataFrame, trim_names: bool = False) -> DataFrame:
     """Add the header columns and `refusal`: why the upload can't be read, or null if it can.
 
     A file is `malformed` if a record is longer than the header or the text ends inside quotes.
@@ -81,7 +84,7 @@ def with_refusals(uploads: DataFrame) -> DataFrame:
     # The pattern of a whole file, in two halves around the most commas that a record may have.
     before_limit = literal(rf"\A{_BYTE_ORDER_MARK}?+(?:(?!\z){_FIELD}(?:,{_FIELD}){{0,")
     after_limit = literal(rf"}}+{_RECORD_END})*+\z")
-    return with_headers(uploads).selectExpr(
+    return with_headers(uploads, trim_names).selectExpr(
         "*",
         f"""CASE WHEN size(absent) > 0 THEN 'missing_columns'
                  WHEN content NOT RLIKE concat({before_limit}, size(header) - 1, {after_limit})
@@ -90,7 +93,7 @@ def with_refusals(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
+def upload_records(uploads: DataFrame, trim_names: bool = False) -> DataFrame:
     """The data records of all readable uploads: `upload_id`, `record_no` and the sheet columns.
 
     Columns bind by header name, and missing fields are null. Records are spread over all tasks
@@ -99,7 +102,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in SHEET_COLUMNS)
     records = f"regexp_extract_all(content, {literal(_NEXT_RECORD)}, 1)"
     return (
-        with_refusals(uploads)
+        with_refusals(uploads, trim_names)
         .selectExpr(
             "upload_id",
             f"array({positions}) AS positions",

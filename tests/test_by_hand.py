@@ -8,7 +8,7 @@ import pytest
 
 from cytocohort.catalog import QUERIES
 from cytocohort.schema import DAY
-from tests.datasets import START, sheet_row, store_tables, write_folder
+from tests.datasets import START, TEN_SAMPLES, sheet_row, store_tables, write_folder
 from tests.support import assert_same_rows, rows_of
 
 
@@ -87,6 +87,24 @@ def long_decimals() -> dict[str, list[dict]]:
     return {"sample_sheet": [sheet_row(i, b_cell=value) for i, value in enumerate(values, 1)]}
 
 
+def deliveries() -> dict[str, list[dict]]:
+    """A trial against placebo, recounts that return to an earlier value, and four uploads."""
+    arms = {"miraclib": "yes yes yes no", "Placebo": "yes no no no"}
+    tables = store_tables(
+        [with_share(10, treatment=arm, response=x) for arm in arms for x in arms[arm].split()]
+    )
+    tables["count_feed"] = [
+        {"reading_id": key, "sample_id": "s0", "population": "b_cell", "count": count}
+        | {"measured_at": START.replace(day=day)}
+        for key, day, count in [(1, 1, 10), (2, 2, 7), (3, 2, 8), (3, 2, 8), (4, 3, 8), (5, 4, 10)]
+    ]
+    header, first, *_ = TEN_SAMPLES.splitlines()
+    resent = [f" {header}", first, first.replace(",50,", ",51,"), first.replace("s01", "s99")]
+    contents = [TEN_SAMPLES, "\n".join(resent), header, None]
+    uploads = [{"upload_id": key, "content": text} for key, text in enumerate(contents)]
+    return tables | {"lab_uploads": uploads}
+
+
 @dataclass(frozen=True)
 class Case:
     query: str
@@ -413,6 +431,37 @@ CASES = {
         ),
         Case("roundtrip_check", "source_rows rebuilt_rows left_only right_only", [(8, 4, 5, 1)]),
     ],
+    deliveries: [
+        Case(
+            "treatment_response_rates",
+            "treatment n_patients response_pct n_projects odds_ratio p_value",
+            [
+                ("miraclib", 4, 75.0, 1, 9.0, erfc(1 / sqrt(2 * 4 / 7))),
+                ("placebo", 4, 25.0, 0, None, None),
+            ],
+        ),
+        Case(
+            "count_history",
+            "sample_id version count reading_id valid_from valid_to",
+            [
+                ("s0", 1, 10, None, None, START.replace(day=2)),
+                ("s0", 2, 8, 3, START.replace(day=2), START.replace(day=4)),
+                ("s0", 3, 10, 5, START.replace(day=4), None),
+                ("s1", 1, 10, None, None, None),
+            ],
+            f"{B_CELLS} AND sample_id < 's2'",
+        ),
+        Case(
+            "upload_verification",
+            "upload_id status n_records n_same n_changed n_absent",
+            [
+                (0, "verified", 10, 10, 0, 0),
+                (1, "mismatch", 3, 1, 1, 1),
+                (2, "verified", 0, 0, 0, 0),
+                (3, "unreadable", None, None, None, None),
+            ],
+        ),
+    ],
     long_decimals: [
         Case("typed_load", "line_no b_cell", WHOLE_PARTS),
         Case("unpivot_counts", "line_no count", WHOLE_PARTS, B_CELLS),
