@@ -21,6 +21,7 @@ from cytocohort.plans.quality.jobs import verify_round_trip, verify_uploads
 from cytocohort.runtime.session import build_session
 from cytocohort.sources.csv_files import read_upload_files
 from cytocohort.sources.results import read_result
+from cytocohort.sources.store import panel_of
 from cytocohort.sources.versions import current_version, publish_tables, superseded_folders
 from cytocohort.streaming import readings, sheets
 
@@ -50,6 +51,18 @@ def _analyze(spark: SparkSession, store: str, output: str, **study) -> None:
     publishing.publish_analysis(spark, store, output, study=Study(**study))
 
 
+def _update(
+    spark: SparkSession, sheet: str, feed: str, requests: str, store: str, output: str, **study
+) -> None:
+    """Apply a sheet, recounts and withdrawals to a store as one change, and publish its results."""
+    maintenance.update_and_publish(spark, sheet, feed, requests, store, output, Study(**study))
+
+
+def _extend(spark: SparkSession, feed_path: str, store: str, output: str, **study) -> None:
+    """Widen a store to the listed populations from a feed's readings, and publish its results."""
+    maintenance.extend_and_publish(spark, feed_path, store, output, Study(**study))
+
+
 def _reload(spark: SparkSession, sheet_path: str, store: str) -> None:
     """Replace the store with a sheet, unless it has any bad row or repeated sample."""
     if not loading.load_sheet_strictly(spark, sheet_path, store).accepted:
@@ -84,7 +97,8 @@ def _dashboard(spark: SparkSession, results: str) -> None:
     published = current_version(spark, results)
     dashboard.key_figures(published).show()
     tables = {name: read_result(published, name) for name in dashboard.DASHBOARD_TABLES}
-    dashboard.previews(tables).show(len(tables) * dashboard.PREVIEW_ROWS, truncate=False)
+    first_rows = dashboard.previews(tables, panel=panel_of(published))
+    first_rows.show(len(tables) * dashboard.PREVIEW_ROWS, truncate=False)
 
 
 def _fit(spark: SparkSession, model: str, store: str, output: str) -> None:
@@ -152,7 +166,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("verify", _verify, "sheet_path", "store", "report")
     command("verify-files", _verify_files, "folder", "store", "report")
     analyze = command("analyze", _analyze, "store", "output")
-    for subparser in (run, analyze):
+    update = command("update", _update, "sheet", "feed", "requests", "store", "output")
+    extend = command("extend", _extend, "feed_path", "store", "output")
+    for subparser in (run, analyze, update, extend):
         for label, default in asdict(STANDARD_STUDY).items():
             kind = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
             option = "--" + label.replace("_", "-")

@@ -1,5 +1,7 @@
 """Cleaning and displaying text."""
 
+from collections.abc import Sequence
+
 from cytocohort.functions.sql import array_of, literal
 from cytocohort.schema import POPULATIONS
 
@@ -30,9 +32,9 @@ def display_label(name: str) -> str:
     return f"initcap(replace({name}, '_', ' '))"
 
 
-def population_position(name: str) -> str:
-    """A population's place in the standard order, from 1."""
-    return f"CAST(array_position({array_of(POPULATIONS)}, {name}) AS int)"
+def population_position(name: str, panel: Sequence[str] = POPULATIONS) -> str:
+    """A population's place in the panel, from 1."""
+    return f"CAST(array_position({array_of(panel)}, {name}) AS int)"
 
 
 def two_decimals(value: str) -> str:

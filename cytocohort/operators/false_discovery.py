@@ -15,6 +15,11 @@ from cytocohort.runtime.scratch import materialize
 FALSE_DISCOVERY_RATE = 0.05
 
 
+def flag_name(rate: float) -> str:
+    """The name of the column that tells whether a test is significant at this rate."""
+    return f"significant_{rate:f}".rstrip("0").replace(".", "_")
+
+
 def adjust_few(tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Correct a family whose size is fixed and small, such as one test per population."""
     bound = "try_divide(p_value * count(p_value) OVER (), count(p_value) OVER (ORDER BY p_value))"
@@ -40,9 +45,8 @@ def adjust_many(
 
 def _with_verdict(lowest_bounds: DataFrame, columns: Sequence[str], rate: float) -> DataFrame:
     adjusted = "if(p_value IS NULL, NULL, bound_so_far)"
-    flag = f"significant_{rate:f}".rstrip("0").replace(".", "_")
     return lowest_bounds.selectExpr(
         *columns,
         f"{adjusted} AS p_adjusted_bh",
-        f"coalesce({adjusted} < {literal(rate)}, false) AS {flag}",
+        f"coalesce({adjusted} < {literal(rate)}, false) AS {flag_name(rate)}",
     )

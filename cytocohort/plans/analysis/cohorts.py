@@ -1,5 +1,6 @@
 """Which samples an analysis is about."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from cytocohort.errors import CytocohortError
 from cytocohort.functions.sql import all_of, one_of
 from cytocohort.functions.text import folded
 from cytocohort.operators.false_discovery import FALSE_DISCOVERY_RATE
-from cytocohort.schema import DAY, POPULATIONS
+from cytocohort.schema import DAY, POPULATIONS, SHEET_COLUMNS
 
 MALE = ("m", "male")
 IS_MALE = one_of("lower(sex)", MALE)
@@ -22,6 +23,22 @@ BASELINE_TYPES = ("PBMC", "WB")
 
 _DAY_0 = {DAY: [0]}
 
+# A population becomes a column of the wide rows, beside those of a sheet and these.
+_POPULATION_NAME = re.compile("[a-z][a-z0-9_]*")
+_TAKEN_NAMES = (set(SHEET_COLUMNS) - set(POPULATIONS)) | {
+    "count",
+    "patient_id",
+    "percentage",
+    "population",
+    "position",
+    "project_id",
+    "readings",
+    "sample_id",
+    "sample_no",
+    "subset",
+    "total_count",
+}
+
 
 @dataclass(frozen=True)
 class Cohort:
@@ -58,8 +75,9 @@ def _matches(column: str, values: Sequence[str | int]) -> str:
 class Study:
     """The question of a trial, and the three cohorts in which the standard analysis asks it.
 
-    The arms are compared in `populations`, whose tests are corrected together to the given rate of
-    false discoveries. Shares are always taken of all counted cells.
+    The arms are compared in `populations`, some or all of a store's panel, whose tests are
+    corrected together to the given rate of false discoveries. Shares are always taken of all
+    counted cells.
     """
 
     condition: str = "melanoma"
@@ -68,8 +86,11 @@ class Study:
     false_discovery_rate: float = FALSE_DISCOVERY_RATE
 
     def __post_init__(self) -> None:
-        if not self.populations or not set(self.populations) <= set(POPULATIONS):
-            raise CytocohortError(f"The populations must be some of {', '.join(POPULATIONS)}")
+        if not self.populations or len(set(self.populations)) < len(self.populations):
+            raise CytocohortError("List at least one population, and none twice")
+        for name in self.populations:
+            if name in _TAKEN_NAMES or not _POPULATION_NAME.fullmatch(name):
+                raise CytocohortError(f"{name!r} can't be the name of a population's column")
         if not 0 < self.false_discovery_rate < 1:
             raise CytocohortError("The false-discovery rate must lie between 0 and 1")
 

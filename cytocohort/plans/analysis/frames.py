@@ -52,10 +52,10 @@ def described_samples(store: Store) -> DataFrame:
     return _with_parents(store.samples, store, "sample_id").withColumnsRenamed(_SHEET_NAMES)
 
 
-def counts_by_sample(cell_counts: DataFrame) -> DataFrame:
+def counts_by_sample(cell_counts: DataFrame, panel: Sequence[str] = POPULATIONS) -> DataFrame:
     """One row per `sample`: each population's count, null if it has none, and `total_count`."""
     return cell_counts.groupBy(F.expr("sample_id AS sample")).agg(
-        *exprs(*(f"sum(if(population = '{p}', count, NULL)) AS {p}" for p in POPULATIONS)),
+        *exprs(*(f"sum(if(population = '{p}', count, NULL)) AS {p}" for p in panel)),
         F.expr("sum(count) AS total_count"),
     )
 
@@ -68,7 +68,8 @@ def with_total(counts: DataFrame) -> DataFrame:
 def wide_samples(store: Store, uncounted_too: bool = False) -> DataFrame:
     """The wide row of every sample that has a count, and on request nulls for the others."""
     how = "left" if uncounted_too else "inner"
-    return described_samples(store).join(counts_by_sample(store.cell_counts), "sample", how)
+    counts = counts_by_sample(store.cell_counts, store.panel)
+    return described_samples(store).join(counts, "sample", how)
 
 
 def fold_labels(samples: DataFrame) -> DataFrame:
@@ -81,27 +82,30 @@ def cohort_samples(store: Store, cohort: Cohort) -> DataFrame:
     return fold_labels(cohort.members(wide_samples(store)))
 
 
-def frequencies(wide: DataFrame, *columns: str) -> DataFrame:
+def frequencies(wide: DataFrame, *columns: str, panel: Sequence[str] = POPULATIONS) -> DataFrame:
     """One row per count: `columns`, `total_count`, `population`, `count` and `percentage`.
 
     The percentage is null if the total is 0. The rows of a sample come in code-point order of
     population, so wide rows sorted by sample give a fully sorted table.
     """
     return (
-        wide.unpivot([*columns, "total_count"], sorted(POPULATIONS), "population", "count")
+        wide.unpivot([*columns, "total_count"], sorted(panel), "population", "count")
         .where("count IS NOT NULL")
         .selectExpr("*", f"{percent('count', 'total_count')} AS percentage")
     )
 
 
-def shares(wide: DataFrame, *columns: str) -> DataFrame:
+def shares(wide: DataFrame, *columns: str, panel: Sequence[str] = POPULATIONS) -> DataFrame:
     """The frequencies that statistics can use: `columns`, `population` and a `percentage`."""
-    return frequencies(wide.where("total_count <> 0"), *columns).drop("count", "total_count")
+    counted = wide.where("total_count <> 0")
+    return frequencies(counted, *columns, panel=panel).drop("count", "total_count")
 
 
-def summary(wide: DataFrame, metadata: Sequence[str] = ()) -> DataFrame:
+def summary(
+    wide: DataFrame, metadata: Sequence[str] = (), panel: Sequence[str] = POPULATIONS
+) -> DataFrame:
     """The frequency summary: `SUMMARY_COLUMNS`, then any `metadata` columns."""
-    return frequencies(wide, "sample", *metadata).select(*SUMMARY_COLUMNS, *metadata)
+    return frequencies(wide, "sample", *metadata, panel=panel).select(*SUMMARY_COLUMNS, *metadata)
 
 
 def share_columns(wide: DataFrame, *columns: str) -> DataFrame:
@@ -130,6 +134,8 @@ def for_every_population(
     return complete(expected, found, zeros)
 
 
-def adjust_over_populations(tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Correct one test per population for false discoveries, and list them in standard order."""
-    return adjust_few(tests, rate).orderBy(F.expr(population_position("population")))
+def adjust_over_populations(
+    tests: DataFrame, rate: float = FALSE_DISCOVERY_RATE, panel: Sequence[str] = POPULATIONS
+) -> DataFrame:
+    """Correct one test per population for false discoveries, and list them in the panel's order."""
+    return adjust_few(tests, rate).orderBy(F.expr(population_position("population", panel)))

@@ -28,13 +28,14 @@ def sample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each population's percentage of each sample, with the sample's and patient's details."""
-    return frames.summary(wide_samples(open_store(spark, data_dir)), frames.METADATA_COLUMNS)
+    store = open_store(spark, data_dir)
+    return frames.summary(wide_samples(store), frames.METADATA_COLUMNS, store.panel)
 
 
 def response_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequencies that the responder comparison uses, with labels in their customary case."""
-    samples = cohort_samples(open_store(spark, data_dir), RESPONSE)
-    return frames.summary(samples, frames.METADATA_COLUMNS)
+    store = open_store(spark, data_dir)
+    return frames.summary(cohort_samples(store, RESPONSE), frames.METADATA_COLUMNS, store.panel)
 
 
 def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ The functions take the wide rows of a cohort, with folded labels. The unit is th
 visits count as separate observations, and one patient can be in both arms.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytocohort.functions.numeric import percent
-from cytocohort.functions.sql import any_of, exprs, named, one_of
+from cytocohort.functions.sql import any_of, exprs, named
 from cytocohort.functions.text import display_label, population_position
 from cytocohort.operators.distributions import cumulative_counts, quantile
 from cytocohort.operators.rank_tests import RANK_SUMS, mann_whitney
@@ -33,7 +35,7 @@ def compare_arms(samples: DataFrame, study: Study = STANDARD_STUDY) -> DataFrame
         centres[f"{name}_mean_pct"] = f"try_divide(sum(percentage * {arm}), sum({arm}))"
     for arm, name in ARM_NAMES.items():
         centres[f"{name}_median_pct"] = quantile("percentage", 0.5, arm)
-    values = shares(samples, "response").where(one_of("population", study.populations))
+    values = shares(samples, "response", panel=study.populations)
     sums = (
         cumulative_counts(values, ["population"], "percentage", ARMS)
         .groupBy("population")
@@ -41,7 +43,9 @@ def compare_arms(samples: DataFrame, study: Study = STANDARD_STUDY) -> DataFrame
     )
     tests = mann_whitney(for_every_population(sums, ["n_yes", "n_no"], study.populations))
     columns = ("population", *centres, "mannwhitney_u", "p_value", *ARM_SIZES)
-    return adjust_over_populations(tests.selectExpr(*columns), study.false_discovery_rate)
+    return adjust_over_populations(
+        tests.selectExpr(*columns), study.false_discovery_rate, study.populations
+    )
 
 
 def arm_means(samples: DataFrame) -> DataFrame:
@@ -73,15 +77,17 @@ def chart_feed(means: DataFrame) -> DataFrame:
     )
 
 
-def arm_counts(samples: DataFrame, *columns: str) -> DataFrame:
+def arm_counts(samples: DataFrame, *columns: str, panel: Sequence[str] = POPULATIONS) -> DataFrame:
     """Just the counts and `columns` of both arms, materialized to be read more than once."""
     in_arms = samples.where(any_of(ARMS.values()))
-    return materialize(in_arms.select(*columns, "response", *POPULATIONS, "total_count"))
+    return materialize(in_arms.select(*columns, "response", *panel, "total_count"))
 
 
-def _shares_with_boxes(samples: DataFrame, *columns: str) -> DataFrame:
+def _shares_with_boxes(
+    samples: DataFrame, *columns: str, panel: Sequence[str] = POPULATIONS
+) -> DataFrame:
     """Each share of either arm, with the quartiles and fences of its population and arm."""
-    values = shares(arm_counts(samples, *columns), *columns, "response")
+    values = shares(arm_counts(samples, *columns, panel=panel), *columns, "response", panel=panel)
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     boxes = (
         cumulative_counts(values, _BOX, "percentage")
@@ -93,15 +99,14 @@ def _shares_with_boxes(samples: DataFrame, *columns: str) -> DataFrame:
             f"q3 + {WHISKER_REACH} * (q3 - q1) AS high_fence",
         )
     )
-    # Five populations in two arms make ten boxes at most.
+    # There are two boxes for each population at most.
     return values.join(F.broadcast(boxes), _BOX)
 
 
 def box_plots(samples: DataFrame, study: Study = STANDARD_STUDY) -> DataFrame:
     """Exact quartiles per population and arm. Whiskers end at the last share inside the fences."""
     return (
-        _shares_with_boxes(samples)
-        .where(one_of("population", study.populations))
+        _shares_with_boxes(samples, panel=study.populations)
         .groupBy(*_BOX)
         .agg(
             *exprs(

@@ -45,12 +45,17 @@ def number_projects(rows: DataFrame, first_id: int = 1) -> DataFrame:
     return number_rows(rows.select("project").distinct(), ["project"], "project_id", first_id)
 
 
-def count_rows(numbered: DataFrame, first_id: int = 1, carried: Sequence[str] = ()) -> DataFrame:
-    """Five `cell_counts` rows for each numbered sample, with its `carried` columns.
+def count_rows(
+    numbered: DataFrame,
+    first_id: int = 1,
+    carried: Sequence[str] = (),
+    panel: Sequence[str] = POPULATIONS,
+) -> DataFrame:
+    """A `cell_counts` row for each population of each numbered sample, with its `carried` columns.
 
     Their ids follow from the sample's number, so the largest table is never sorted or shuffled.
     """
-    names = sorted(POPULATIONS)
+    names = sorted(panel)
     counts = f"posexplode(array({', '.join(names)})) AS (position, count)"
     return numbered.selectExpr("*", counts).selectExpr(
         f"{first_id} + (sample_no - 1) * {len(names)} + position AS cell_count_id",

@@ -6,7 +6,7 @@ from cytocohort.operators.joins import lookup
 from cytocohort.operators.numbering import number_rows
 from cytocohort.operators.rows import first_per_key
 from cytocohort.operators.running import running_totals
-from cytocohort.plans.maintenance.recounts import IS_USABLE
+from cytocohort.plans.maintenance.recounts import is_usable
 from cytocohort.runtime.scratch import materialize
 from cytocohort.sources.store import Store
 
@@ -19,9 +19,10 @@ def count_versions(store: Store, feed: DataFrame) -> DataFrame:
     Rows meet their neighbours by joins on their numbers, since a window would put all readings of
     a control sample into one task.
     """
-    known = lookup(
-        feed.where(IS_USABLE), store.samples, ["sample_id"], "semi", spread_by="reading_id"
-    ).selectExpr(*_KEY, "count", "reading_id", "measured_at AS valid_from")
+    usable = feed.where(is_usable(store.panel))
+    known = lookup(usable, store.samples, ["sample_id"], "semi", spread_by="reading_id").selectExpr(
+        *_KEY, "count", "reading_id", "measured_at AS valid_from"
+    )
     readings = first_per_key(known, [*_KEY, "valid_from"], "-reading_id").drop("n_rows")
     stored = store.cell_counts.select(*_KEY, "count")
     values = number_rows(

@@ -2,13 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytocohort.functions.text import population_position
+from cytocohort.operators.false_discovery import flag_name
+from cytocohort.plans.analysis.cohorts import Study
 from cytocohort.plans.maintenance import jobs
 from cytocohort.plans.maintenance.sheet_merge import merge_report
 from cytocohort.plans.publishing.jobs import publish_analysis
 from cytocohort.runtime.scratch import new_location
+from cytocohort.schema import POPULATIONS
 from cytocohort.sources.deliveries import delivery_path
+from cytocohort.sources.results import read_result
 from cytocohort.sources.store import Store, clone_store
 
+# The instruments also count regulatory T cells, dendritic cells and granulocytes.
+EXTENDED_STUDY = Study(
+    populations=(*POPULATIONS, "t_reg", "dendritic", "granulocyte"), false_discovery_rate=0.1
+)
+
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove withdrawn projects, patients and samples with all below them; list what went."""
@@ -29,6 +39,25 @@ def count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.apply_recounts(spark, feed_path, clone_store(spark, data_dir)).drop("cell_count_id")
 
 
+def update_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply sheet, recounts and withdrawals as one change and republish; returns all shares."""
+    inputs = (delivery_path(data_dir, n) for n in ("sample_sheet", "count_feed", "withdrawals"))
+    store, output = clone_store(spark, data_dir), new_location(spark, "results")
+    return read_result(jobs.update_and_publish(spark, *inputs, store, output), "summary_table_full")
+
+
+def panel_extension(spark: SparkSession, data_dir: str, study: Study = EXTENDED_STUDY) -> DataFrame:
+    """Add populations from the readings and republish; returns the wider responder comparison."""
+    feed_path = delivery_path(data_dir, "count_feed")
+    store, output = clone_store(spark, data_dir), new_location(spark, "results")
+    stats = read_result(jobs.extend_and_publish(spark, feed_path, store, output, study), "stats")
+    return stats.withColumnRenamed(flag_name(study.false_discovery_rate), "significant").selectExpr(
+        "population",
+        f"{population_position('population', study.populations)} AS position",
+        "* EXCEPT (population)",
+    )
+
+
 def summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary and patch it with the recounts; returns the rows of changed samples."""
     output = new_location(spark, "results")

@@ -6,7 +6,7 @@ from cytocohort.functions.sql import all_of, any_of, exprs, names_where
 from cytocohort.operators.constraints import repeated_keys
 from cytocohort.operators.joins import lookup
 from cytocohort.plans.analysis.frames import for_every_population
-from cytocohort.plans.maintenance.recounts import IS_USABLE
+from cytocohort.plans.maintenance.recounts import is_usable
 from cytocohort.runtime.scratch import materialize
 from cytocohort.schema import POPULATIONS
 
@@ -51,7 +51,7 @@ def repeatability(feed: DataFrame) -> DataFrame:
     coefficient of variation. Each sample weighs the same in it, so a control that is measured with
     every run doesn't speak for all.
     """
-    readings = feed.where(f"{IS_USABLE} AND count > 0")
+    readings = feed.where(f"{is_usable(POPULATIONS)} AND count > 0")
     per_population = (
         readings.select("reading_id", "sample_id", "population", "count")
         .distinct()

@@ -1,5 +1,6 @@
 """Published results: CSV tables with a header, whose part files are in row order by name."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,14 @@ class Layout:
     schema: str
     order: tuple[str, ...]
 
-    def sort(self, rows: DataFrame) -> DataFrame:
+    def order_for(self, panel: Sequence[str]) -> list[str]:
+        """`order`, with the panel's order of populations in place of the standard one."""
+        by_panel = population_position("population", panel)
+        return [by_panel if key == _STANDARD_ORDER else key for key in self.order]
+
+    def sort(self, rows: DataFrame, panel: Sequence[str] = POPULATIONS) -> DataFrame:
         """The rows in published order."""
-        return rows.orderBy(*exprs(*self.order))
+        return rows.orderBy(*exprs(*self.order_for(panel)))
 
 
 _STANDARD_ORDER = population_position("population")

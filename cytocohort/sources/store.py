@@ -4,29 +4,42 @@ A store location is either one that the jobs have published to, or a plain folde
 `projects.parquet`, `patients.parquet`, `samples.parquet` and `cell_counts.parquet`.
 """
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cytocohort.runtime import files
 from cytocohort.runtime.scratch import new_location
-from cytocohort.schema import STORE_SCHEMAS, STORE_TABLES
-from cytocohort.sources.versions import Table, Version, current_version, next_version
+from cytocohort.schema import POPULATIONS, STORE_SCHEMAS, STORE_TABLES
+from cytocohort.sources.versions import Draft, Table, Version, current_version, next_version
+
+# The notes that last until a store is loaded anew: the populations that it may hold counts of, and
+# the digests of the updates that it has had.
+PANEL = "populations"
+UPDATES = "updates"
+
+
+def panel_of(version: Version) -> tuple[str, ...]:
+    """The populations of a store, or of the results published from one, in their order."""
+    return tuple(version.notes.get(PANEL, POPULATIONS))
 
 
 @dataclass(frozen=True)
 class Store:
-    """The four tables of one version of a store."""
+    """The four tables of one version of a store, and the populations that it may count."""
 
     projects: DataFrame
     patients: DataFrame
     samples: DataFrame
     cell_counts: DataFrame
+    panel: tuple[str, ...] = POPULATIONS
 
     @classmethod
     def of(cls, version: Version) -> "Store":
         """Read the four tables of a version; fails if one is absent."""
-        return cls(*map(version.read, STORE_TABLES))
+        return cls(*map(version.read, STORE_TABLES), panel_of(version))
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name, parents first."""
@@ -54,13 +67,26 @@ def open_store(spark: SparkSession, location: str) -> Store:
     return Store.of(store_version(spark, location))
 
 
+@contextmanager
+def changing(live: Version, keep: Iterable[str] = ()) -> Iterator[Draft]:
+    """`next_version` for a job that changes a store rather than replacing it."""
+    with next_version(live, keep) as draft:
+        draft.notes.update(_lasting_notes(live))
+        yield draft
+
+
+def _lasting_notes(version: Version) -> dict:
+    return {name: value for name, value in version.notes.items() if name in (PANEL, UPDATES)}
+
+
 def clone_store(spark: SparkSession, source: str, target: str | None = None) -> str:
     """Start a store that equals `source` and can be changed apart from it; returns its location.
 
     Jobs never alter a written file, so the clone points to the source's files and copies none.
     """
     target = target or new_location(spark, "store")
-    tables = store_version(spark, files.require(spark, source)).tables
+    original = store_version(spark, files.require(spark, source))
     with next_version(current_version(spark, target)) as draft:
-        draft.tables.update(tables)
+        draft.tables.update(original.tables)
+        draft.notes.update(_lasting_notes(original))
     return target

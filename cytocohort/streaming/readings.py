@@ -7,7 +7,7 @@ from cytocohort.operators.rows import first_per_key
 from cytocohort.plans.analysis.frames import summary, with_total
 from cytocohort.plans.maintenance.recounts import latest_counts, with_status
 from cytocohort.runtime.scratch import cached
-from cytocohort.sources.store import store_version
+from cytocohort.sources.store import panel_of, store_version
 from cytocohort.sources.versions import Draft
 from cytocohort.streaming.live import LiveTables, append_only, first_arrivals
 
@@ -29,8 +29,9 @@ class FeedValidation(LiveTables):
         return first_arrivals(stream)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        samples = store_version(self.spark, self.store).read("samples")
-        with cached(batch), cached(with_status(batch, samples)) as judged:
+        live = store_version(self.spark, self.store)
+        samples, panel = live.read("samples"), panel_of(live)
+        with cached(batch), cached(with_status(batch, samples, panel)) as judged:
             self.merge_recent(draft, "accepted", judged.where("status = 'accepted'"))
             self.merge_recent(draft, "quarantine", judged.where("status <> 'accepted'"))
 
