@@ -6,6 +6,7 @@ one over the vocabulary. Many sequences run side by side as *lanes*, which are t
 recurrent arrays.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import prod
@@ -21,6 +22,9 @@ END = 0
 _WINDOW_TOKENS = 2**13
 _MIN_WINDOW_STEPS = 8
 
+# The output layer takes this many positions at once, so that its logits stay in a core's cache.
+_SLAB_POSITIONS = 880
+
 
 @dataclass(frozen=True)
 class Design:
@@ -102,7 +106,7 @@ class Network:
             steps = np.arange(done, done + n_steps)[:, None]
             places = starts[:lanes] + np.minimum(steps, sizes[:lanes] - 1)
             trace = self._forward(inputs[places], state[:, :lanes])
-            logs = _Output(self._weights, trace.after, tokens[places]).log_chances
+            logs = _Output(self._weights, trace.after, tokens[places]).log_chances()
             totals[order[:lanes]] += (logs * (steps < sizes[:lanes])).sum(axis=0, dtype=float)
             state, done = trace.after[-1], done + n_steps
         return totals
@@ -125,19 +129,30 @@ class Network:
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         weights, size = self._weights, self.design.hidden
         embedded = weights["embedding"].take(inputs, axis=0)
-        gates = weights["from_input"] @ embedded.transpose(0, 2, 1)
-        gates += weights["gate_bias"]
-        recurrent = np.empty_like(gates)
-        before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
-        for step, goes_on in enumerate((inputs != END).astype(state.dtype)):
+        # sigmoid(x) is (1 + tanh(x / 2)) / 2. Halving the weights spares every step the inner half.
+        half = np.array(0.5, state.dtype)
+        scale = np.where(np.arange(3 * size) < 2 * size, half, 1)[:, None]
+        from_state = scale * weights["from_state"]
+        gates = (scale * weights["from_input"]) @ np.ascontiguousarray(embedded.transpose(0, 2, 1))
+        gates += scale * weights["gate_bias"]
+        before, recurrent, after = np.empty((3, len(inputs), *state.shape), state.dtype)
+        echo = np.empty_like(gates[0])
+        echo_of_switches, echo_of_candidate = echo[: 2 * size], echo[2 * size :]
+        steps = zip((inputs != END).astype(state.dtype), *np.split(gates, [2 * size], axis=1))
+        for step, (goes_on, switches, candidate) in enumerate(steps):
             state = np.multiply(state, goes_on, out=before[step])
-            echo = np.matmul(weights["from_state"], state, out=recurrent[step])
-            switches, candidate = gates[step, : 2 * size], gates[step, 2 * size :]
-            switches += echo[: 2 * size]
-            _sigmoid_in_place(switches)
-            candidate += switches[:size] * echo[2 * size :]
+            from_state.dot(state, out=echo)
+            recurrent[step] = echo_of_candidate
+            switches += echo_of_switches
+            np.tanh(switches, out=switches)
+            switches *= half
+            switches += half
+            echo_of_candidate *= switches[:size]
+            candidate += echo_of_candidate
             np.tanh(candidate, out=candidate)
-            state = np.add(candidate, switches[size:] * (state - candidate), out=after[step])
+            state = np.subtract(state, candidate, out=after[step])
+            state *= switches[size:]
+            state += candidate
         return _Trace(inputs, embedded, before, recurrent, gates, after)
 
     def _backward(
@@ -151,10 +166,10 @@ class Network:
             at_reset, at_update, at_candidate = at_gates[step].reshape(3, size, -1)
             at_state = at_states[step] + carried
             renewed = at_state * (1 - update)
-            at_candidate[:] = renewed * (1 - candidate * candidate)
-            at_update[:] = renewed * update * (trace.before[step] - candidate)
+            np.multiply(renewed, 1 - candidate * candidate, out=at_candidate)
+            np.multiply(renewed, trace.after[step] - candidate, out=at_update)
             let_through = at_candidate * reset
-            at_reset[:] = let_through * (1 - reset) * trace.recurrent[step, 2 * size :]
+            np.multiply(let_through * (1 - reset), trace.recurrent[step], out=at_reset)
             at_echo = np.concatenate([at_reset, at_update, let_through])
             gradients["from_state"] += at_echo @ trace.before[step].T
             carried = (weights["from_state"].T @ at_echo + at_state * update) * goes_on[step]
@@ -172,37 +187,49 @@ class _Output:
     """The class-factored softmax of one window. Positions are sorted by their target's class."""
 
     def __init__(self, weights: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray):
-        n_classes, class_size, width = weights["to_token"].shape
-        classes, members = np.divmod(targets.ravel(), class_size)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        _, class_size, width = weights["to_token"].shape
+        order = np.argsort((targets.ravel() // class_size).astype(np.uint16), kind="stable")
         self._weights, self._places = weights, np.empty_like(order)
         self._places[order] = np.arange(len(order))
         self._places = self._places.reshape(targets.shape)
-        cuts = pairwise(offsets_of(np.bincount(classes, minlength=n_classes)).tolist())
-        self._spans = {number: slice(*cut) for number, cut in enumerate(cuts) if cut[0] < cut[1]}
 
         with_bias = np.ones((*targets.shape, width), states.dtype)
         with_bias[:, :, :-1] = states.transpose(0, 2, 1)
         self._states = with_bias.reshape(-1, width).take(order, axis=0)
-        token_logits = np.empty((class_size, len(order)), states.dtype)
-        for number, span in self._spans.items():
-            np.matmul(weights["to_token"][number], self._states[span].T, out=token_logits[:, span])
-        self._of_class = _Softmax(weights["to_class"] @ self._states.T, classes[order])
-        self._of_token = _Softmax(token_logits, members[order])
+        self._classes, self._members = np.divmod(targets.take(order), class_size)
 
-    @property
     def log_chances(self) -> np.ndarray:
-        return (self._of_class.log_chances + self._of_token.log_chances)[self._places]
+        logs = [first.log_chances() + second.log_chances() for *_, first, second in self._slabs()]
+        return np.concatenate(logs)[self._places]
 
     def backward(self, gradients: dict[str, np.ndarray]) -> np.ndarray:
-        """Fill in the gradients of the output weights, and return those at the states."""
-        class_errors, token_errors = self._of_class.errors(), self._of_token.errors()
-        gradients["to_class"][:] = class_errors @ self._states
-        at_states = class_errors.T @ self._weights["to_class"]
-        for number, span in self._spans.items():
-            gradients["to_token"][number] = token_errors[:, span] @ self._states[span]
-            at_states[span] += token_errors[:, span].T @ self._weights["to_token"][number]
-        return at_states.take(self._places, axis=0)[:, :, :-1].transpose(0, 2, 1)
+        """Add to the gradients of the output weights, and return those at the states."""
+        to_class, to_token = (self._weights[name][..., :-1] for name in ("to_class", "to_token"))
+        parts = []
+        for states, spans, of_class, of_token in self._slabs():
+            class_errors, token_errors = of_class.errors(), of_token.errors()
+            gradients["to_class"] += class_errors @ states
+            at_states = class_errors.T @ to_class
+            for number, span in spans.items():
+                gradients["to_token"][number] += token_errors[:, span] @ states[span]
+                at_states[span] += token_errors[:, span].T @ to_token[number]
+            parts.append(at_states)
+        return np.concatenate(parts).take(self._places, axis=0).transpose(0, 2, 1)
+
+    def _slabs(self) -> Iterator[tuple[np.ndarray, dict[int, slice], "_Softmax", "_Softmax"]]:
+        """For each run of positions: its states, the span of each class, and both softmaxes."""
+        to_class, to_token = self._weights["to_class"], self._weights["to_token"]
+        for start in range(0, len(self._states), _SLAB_POSITIONS):
+            slab = slice(start, start + _SLAB_POSITIONS)
+            states, classes = self._states[slab], self._classes[slab]
+            columns = np.ascontiguousarray(states.T)
+            cuts = pairwise(classes.searchsorted(np.arange(len(to_class) + 1)).tolist())
+            spans = {number: slice(*cut) for number, cut in enumerate(cuts) if cut[0] < cut[1]}
+            token_logits = np.empty((to_token.shape[1], len(states)), states.dtype)
+            for number, span in spans.items():
+                np.matmul(to_token[number], columns[:, span], out=token_logits[:, span])
+            of_token = _Softmax(token_logits, self._members[slab])
+            yield states, spans, _Softmax(to_class @ columns, classes), of_token
 
 
 class _Softmax:
@@ -211,10 +238,12 @@ class _Softmax:
     def __init__(self, logits: np.ndarray, chosen: np.ndarray):
         self._chosen = chosen.astype(int) * len(chosen) + np.arange(len(chosen))
         logits -= logits.max(axis=0)
-        own = logits.take(self._chosen)
+        self._own = logits.take(self._chosen)
         self._odds = np.exp(logits, out=logits)
-        self._totals = self._odds.sum(axis=0)
-        self.log_chances = own - np.log(self._totals)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
+
+    def log_chances(self) -> np.ndarray:
+        return self._own - np.log(self._totals)
 
     def errors(self) -> np.ndarray:
         self._odds *= 1 / self._totals
@@ -222,13 +251,6 @@ class _Softmax:
         return self._odds
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
-
-
 class Trainer:
     """Truncated backpropagation through time, with Adam (Kingma and Ba, 2015)."""
 

@@ -64,7 +64,9 @@ def network() -> gru.Network:
     return gru.Network(TINY, np.random.default_rng(4).normal(0, 0.7, size))
 
 
-def test_backpropagation_matches_finite_differences(network):
+@pytest.mark.parametrize("slab_positions", [5, 100])
+def test_backpropagation_matches_finite_differences(network, monkeypatch, slab_positions):
+    monkeypatch.setattr(gru, "_SLAB_POSITIONS", slab_positions)
     tokens, sizes = np.array([3, 7, 0, 11, 3, 0, 5, 5, 1, 9, 2, 0]), np.array([3, 3, 6])
     inputs, targets = (stream.reshape(2, 6).T for stream in (np.roll(tokens, 1), tokens))
     gradient, _ = network.gradient(inputs, targets, network.empty_state(2))
