@@ -39,7 +39,8 @@ NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+
 _NUMBER_PARTS = r"\A[ +-]*+([0-9]*+)\.?+([0-9]*+)[eE]?+([^ ]*+)"
 
 # The usual case, which is cheaper to recognize and to convert.
-_PLAIN_DIGITS = r"\A[0-9]{1,15}+\z"
+_DIGITS = "[0-9]{1,15}+"
+_PLAIN_DIGITS = rf"\A{_DIGITS}\z"
 
 # Below this size a double holds every whole number exactly.
 NUMBER_LIMIT = 1e15
@@ -99,5 +100,10 @@ def numbers(fields: Sequence[str]) -> str:
 
     The array comes out of a one-row generator, because the optimizer would otherwise copy the
     parsing, which is most of the cost of reading a sheet, into every filter on one of its values.
+    A row of plain digits throughout is recognized by a single match.
     """
-    return f"explode(array(transform(array({', '.join(fields)}), raw -> {number('raw')})))"
+    joined = ", ',', ".join(fields)
+    all_plain = literal(rf"\A{','.join([_DIGITS] * len(fields))}\z")
+    plain = ", ".join(f"double(try_cast({field} AS bigint))" for field in fields)
+    one_by_one = f"transform(array({', '.join(fields)}), raw -> {number('raw')})"
+    return f"explode(array(if(concat({joined}) RLIKE {all_plain}, array({plain}), {one_by_one})))"

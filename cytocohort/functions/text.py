@@ -14,7 +14,9 @@ WHITE_SPACE = (
 
 def stripped(text: str) -> str:
     """The text without leading and trailing Unicode white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    # Trimming by a list of characters is slow, and most texts have visible ASCII at both ends.
+    is_bare = f"{text} BETWEEN '!' AND '~' AND substring({text}, -1) BETWEEN '!' AND '~'"
+    return f"if({is_bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def folded(label: str) -> str:

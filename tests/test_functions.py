@@ -32,6 +32,20 @@ def test_junk_is_no_number(spark):
     assert set(evaluate(spark, fields.number("x"), "string", junk)) == {None}
 
 
+def test_a_row_of_numbers_is_read_as_its_fields_are(spark):
+    cases = {
+        ("007", "12"): [7, 12],
+        ("8,215", None): [None, None],
+        ("8,215", "3"): [None, 3],
+        ("", "3"): [None, 3],
+        ("1", "2\n"): [1, None],
+        ("1.5", "2"): [1.5, 2],
+        (str(10**15), "2"): [None, 2],
+    }
+    rows = local_rows(spark, "x string, y string", cases).selectExpr(fields.numbers(["x", "y"]))
+    assert [row[0] for row in rows.collect()] == [*cases.values()]
+
+
 def test_missing_markers_match_exactly(spark):
     values = ["NA", "na", " NA", "None", "none", "", None]
     found = evaluate(spark, fields.text_or_null("x"), "string", values)
@@ -45,6 +59,12 @@ def test_stripping_takes_all_unicode_white_space(spark):
     assert found == [f"a{c}b" for c in spaces]
 
 
+def test_stripping_looks_at_both_ends(spark):
+    values = [" a", "a\N{NO-BREAK SPACE}", "~a", "a b", "é", " ", "", None]
+    found = evaluate(spark, text.stripped("x"), "string", values)
+    assert found == [value and value.strip() for value in values]
+
+
 def test_two_decimals_rounds_the_exact_value(spark):
     random = Random(1)
     values = [0.125, 2.675, 0.005, 0.995, 0.9951, -0.001, -2.5, 1234567.891, 1e15 + 0.125, 0.0]
