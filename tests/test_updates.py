@@ -123,7 +123,8 @@ def test_a_wider_panel_is_filled_in_published_and_remembered(spark, tmp_path):
     *_, t_reg, dendritic = stats = read_result(results, "stats").collect()
     assert tuple(row.population for row in stats) == WIDER_PANEL
     assert tuple(t_reg) == ("t_reg", 50, 20, 50, 20, 1, 1, 1, 1, 1, False)
-    assert (dendritic.n_responders, dendritic.p_value, dendritic.significant_0_1) == (0, None, False)
+    assert (dendritic.n_responders, dendritic.p_value) == (0, None)
+    assert dendritic.significant_0_1 is False
     assert tuples_of(read_result(results, "subset_pbmc"), "sample", "t_reg", "dendritic") == [
         ("s0", 100, 0),
         ("s1", 25, 0),
