@@ -6,6 +6,7 @@ let a few labelled texts in any language vouch for the other forms of their word
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from string import punctuation
 
 import numpy as np
@@ -31,11 +32,12 @@ FAMILIES = ("words", *(f"stems_{size}" for size in STEM_BYTES))
 # A cue is suspect if it is in several toxic texts, and that many times commoner there.
 MIN_TOXIC_DOCS = 2
 MIN_LIFT = 8
-MAX_SUSPECTS = 4096
 
 # One text counts for this many occurrences of a cue at most.
 MAX_OCCURRENCES = 3
 
+_COUNTED = ("toxic_docs", "in_toxic", "in_clean")
+
 
 def _cues_of(vocabulary: pa.Array) -> np.ndarray:
     """A row for each of the `FAMILIES`, with each word's cue; 0 if the word is too short."""
@@ -63,8 +65,9 @@ class Lexicons:
 def learn_lexicons(labelled: DataFrame) -> Lexicons:
     """The stated lexicons, and one for each family of cues, from rows of `text` and `toxic`.
 
-    Each toxic text adds only its strongest suspect cue to the lexicons. That keeps out the
-    harmless words which near copies of a toxic text have in common.
+    Copies share a `group`, which is null for other texts. Those with the same label count as one
+    text that has the cues of them all. Every suspect is among the `cues`, but each toxic text adds
+    only its strongest to the lexicons, which keeps out harmless words that are suspect by chance.
     """
     suspects = _suspect_cues(labelled)
     ranked = Lexicons(suspects["cue"].to_numpy(), {})
@@ -72,9 +75,9 @@ def learn_lexicons(labelled: DataFrame) -> Lexicons:
     def strongest(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         positions, numbers = ranked.hits(words)
-        best = np.full(len(texts), MAX_SUSPECTS)
+        best = np.full(len(texts), len(suspects))
         np.minimum.at(best, words.rows[positions], numbers)
-        return pa.array(best, mask=best == MAX_SUSPECTS)
+        return pa.array(best, mask=best == len(suspects))
 
     named = labelled.where("toxic = 1").select(of_text(strongest, "bigint")).distinct().toArrow()
     learned = suspects.take(named[0].drop_null())
@@ -88,37 +91,54 @@ def learn_lexicons(labelled: DataFrame) -> Lexicons:
 
 
 def _suspect_cues(labelled: DataFrame) -> pa.Table:
-    """The `cue` and `family` of the suspects, from the most evidence to the least."""
-    n_toxic, n_clean = labelled.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    counted = ("toxic_docs", "in_toxic", "in_clean")
-    schema = ", ".join(["cue bigint", "family bigint", *(f"{name} double" for name in counted)])
+    """The `cue` and `family` of all suspects, from the most evidence to the least."""
+    n_texts = F.expr("count_if(group IS NULL) + count(DISTINCT group)")
+    sizes = dict(labelled.groupBy("toxic").agg(n_texts).collect())
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    keys = ("cue", "family", "group")
+    schema = ", ".join(f"{name} bigint" for name in (*keys, *_COUNTED))
+    in_lone_texts = labelled.where("group IS NULL").mapInArrow(partial(_count_cues, "sum"), schema)
+    in_groups = (
+        labelled.where("group IS NOT NULL")
+        .mapInArrow(partial(_count_cues, "max"), schema)
+        .groupBy(*keys)
+        .agg(*(F.max(name).alias(name) for name in _COUNTED))
+    )
     return (
-        labelled.mapInArrow(_count_cues, schema)
+        in_lone_texts.unionByName(in_groups)
         .groupBy("cue", "family")
-        .agg(*(F.sum(name).alias(name) for name in counted))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTED))
         .withColumn("lift", F.expr(f"in_toxic / {n_toxic + 1} / ((in_clean + 1) / {n_clean + 1})"))
         .where(f"toxic_docs >= {MIN_TOXIC_DOCS} AND lift >= {MIN_LIFT}")
-        .orderBy(F.expr("in_toxic * ln(lift)").desc(), "family", "cue")
-        .limit(MAX_SUSPECTS)
+        .select("cue", "family", F.expr("in_toxic * ln(lift) AS evidence"))
         .toArrow()
+        .sort_by([("evidence", "descending"), ("family", "ascending"), ("cue", "ascending")])
     )
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cues(combine: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each cue and `group` of a chunk, the `sum` or the `max` of its texts' counts."""
     for chunk, texts in chunks(batches):
-        words, toxic = Words.of(texts), chunk["toxic"].to_numpy()
+        words, toxic = Words.of(texts), chunk["toxic"].to_numpy().astype(np.int64)
         for family, of_words in enumerate(_cues_of(words.vocabulary)):
             cues, codes = np.unique(of_words, return_inverse=True)
             counts = SparseRows.counting(len(texts), words.rows, codes[words.codes], 32)
-            is_toxic, evidence = toxic[counts.rows], counts.values.clip(max=MAX_OCCURRENCES)
+            is_toxic = toxic[counts.rows]
+            evidence = counts.values.clip(max=MAX_OCCURRENCES).astype(np.int64)
+            keys = {
+                "cue": cues[counts.columns],
+                "family": np.full(len(evidence), family),
+                "group": chunk["group"].take(counts.rows),
+            }
             parts = {
                 "toxic_docs": is_toxic,
                 "in_toxic": evidence * is_toxic,
                 "in_clean": evidence * (1 - is_toxic),
             }
-            totals = {
-                name: np.bincount(counts.columns, part, len(cues)).astype(float)
-                for name, part in parts.items()
-            }
-            tally = pa.record_batch({"cue": cues, "family": np.full(len(cues), family), **totals})
-            yield tally.filter(cues != 0)
+            by_key = pa.table(keys | parts).group_by(list(keys), use_threads=False)
+            tally = (
+                by_key.aggregate([(name, combine) for name in parts])
+                .select([*keys, *(f"{name}_{combine}" for name in parts)])
+                .rename_columns([*keys, *parts])
+            )
+            yield from tally.filter(pc.not_equal(tally["cue"], 0)).to_batches()

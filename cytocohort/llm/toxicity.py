@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cytocohort.llm.batches import Words, in_small_batches, of_text
 from cytocohort.llm.documents import only, shelve, unshelve
+from cytocohort.llm.jaccard import similarity_groups
 from cytocohort.llm.label_models import UNLABELLED, YES, CorrelatedVoters, fit_label_model
 from cytocohort.llm.linear import (
     FEATURES_TYPE,
@@ -27,7 +28,8 @@ from cytocohort.llm.linear import (
     softmax,
 )
 from cytocohort.llm.toxic_lexicons import Lexicons, learn_lexicons
-from cytocohort.runtime.scratch import materialize, releasing
+from cytocohort.operators.rows import union_all
+from cytocohort.runtime.scratch import materialize, materialize_result, releasing
 
 MAX_LABELS = 20_000
 MAX_TRAINING_DOCS = 40_000
@@ -70,14 +72,32 @@ def fit_toxicity(
     At most `max_labels` labels, in equal parts if there are enough, extend the lexicons and anchor
     the label model. That model sees the votes on all documents, and the classifier at most
     `max_training_docs`. Null labels are ignored, and of several labels for one id, toxic wins.
+
+    Labelled texts that are exact or near copies count once as evidence for each of their cues. Both
+    models count them once as well, as far as they agree in label, votes and cues.
     """
     known = F.broadcast(_sample_labels(labels, max_labels))
     rows = only(in_small_batches(docs), "doc_id", "text").join(known, "doc_id", "left")
-    lexicons = learn_lexicons(materialize(rows.where("toxic IS NOT NULL").drop("doc_id")))
+    labelled = _with_groups(materialize(rows.where("toxic IS NOT NULL")))
+    lexicons = learn_lexicons(labelled)
 
-    rows = rows.fillna(UNLABELLED, "toxic")
     voters = (*lexicons.members, "several_cues", "dense_cues", *PATTERNS)
     pattern = of_text(partial(_vote_patterns, lexicons), "bigint").alias("pattern")
+    features = of_text(lambda texts: _features(lexicons, texts).to_arrow(), FEATURES_TYPE)
+    distinct = materialize(
+        labelled.where("group IS NOT NULL")
+        .select("doc_id", "text", "group", "toxic", pattern, features["columns"].alias("cues"))
+        .groupBy("group", "toxic", "pattern", "cues")
+        .agg(F.expr("min(struct(doc_id, text)) AS first"))
+        .select("first.*", "toxic")
+    )
+    rows = union_all(
+        [
+            rows.where("toxic IS NULL").fillna(UNLABELLED, "toxic"),
+            labelled.where("group IS NULL").drop("group"),
+            distinct,
+        ]
+    )
     tally = rows.groupBy(pattern, "toxic").count().toArrow()
     votes = _votes_in(tally["pattern"], len(voters))
     n_docs, given = tally["count"].to_numpy(), tally["toxic"].to_numpy()
@@ -97,7 +117,6 @@ def fit_toxicity(
             2 * len(lexicons.cues) + 2,
         )
 
-    features = of_text(lambda texts: _features(lexicons, texts).to_arrow(), FEATURES_TYPE)
     sample = draw_sample(rows, max_training_docs)
     examples = sample.select("draw", "toxic", pattern, features.alias("features"))
     classifier = fit_on_sample(examples, max_training_docs, fit_classifier)
@@ -123,6 +142,16 @@ def _sample_labels(labels: DataFrame, max_labels: int) -> DataFrame:
     return materialize(sample.orderBy("draw").limit(max_labels).drop("draw"))
 
 
+def _with_groups(labelled: DataFrame) -> DataFrame:
+    """Add the `group` that a row shares with its exact and near copies; null if it has none."""
+    groups = materialize_result(
+        lambda: similarity_groups(labelled).selectExpr("doc_id", "component_id AS group")
+    )
+    of_several = groups.groupBy("group").count().where("count > 1")
+    copies = materialize(groups.join(F.broadcast(of_several), "group", "semi").distinct())
+    return labelled.join(F.broadcast(copies), "doc_id", "left")
+
+
 def _vote_patterns(lexicons: Lexicons, texts: pa.Array) -> pa.Array:
     """A bit for each voter, set if it finds the text toxic."""
     words = Words.of(texts)

@@ -2,13 +2,15 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from cytocohort.llm.batches import Words
 from cytocohort.llm.language import fit_languages, identify_languages
 from cytocohort.llm.quality_classifier import fit_quality, keep_good_documents, score_quality
 from cytocohort.llm.toxicity import fit_toxicity, score_toxicity
 from cytocohort.operators.rows import local_rows
-from tests.llm.corpus import SYLLABLES, documents, junk, prose
+from tests.llm.corpus import SYLLABLES, documents, edited, junk, prose
 from tests.support import tuples_of
 
 SEEN, UNSEEN = "doc_id < 400", "doc_id >= 400"
@@ -73,3 +75,36 @@ def test_the_stated_lexicons_teach_without_any_label(spark, abusive_docs):
     model = fit_toxicity(abusive_docs.where(SEEN), local_rows(spark, LABELS, []))
     toxic = score_toxicity(abusive_docs.where(UNSEEN), model).where("predicted = 1")
     assert tuples_of(toxic, "doc_id") == [(i,) for i in range(400, 600, 10)]
+
+
+def fit_with_toxic_texts(spark, abusive_docs, texts: list[str]):
+    added = list(enumerate(texts, 1000))
+    given = [(i, int(i % 10 < 2)) for i in range(400)] + [(i, 1) for i, _ in added]
+    docs = abusive_docs.where(SEEN).unionByName(documents(spark, added))
+    return fit_toxicity(docs, local_rows(spark, LABELS, given))
+
+
+def words_with_cues(model, words: list[str]) -> set[str]:
+    positions, _ = model.lexicons.hits(Words.of(pa.array(words)))
+    return {words[position] for position in positions}
+
+
+def test_copies_of_toxic_texts_count_once(spark, abusive_docs):
+    # Made-up abuse: exact and near copies of a long text, and copies of one without any known cue.
+    random = Random(12)
+    harmless = [f"{i:04}ndorf" for i in range(1000)]
+    long = " ".join(harmless)
+    copies = [f"{edited(random, long, i % 2 * 3)} grolmung" for i in range(300)]
+    model = fit_with_toxic_texts(spark, abusive_docs, copies + ["qwix vorp"] * 600)
+    found = tuples_of(score_toxicity(abusive_docs.where(UNSEEN), model), "doc_id", "predicted")
+    assert found == [(i, int(i % 10 < 2)) for i in range(400, 600)]
+    assert words_with_cues(model, [*harmless, "grolmung"]) == {"grolmung"}
+
+
+def test_every_cue_of_two_different_toxic_texts_is_kept(spark, abusive_docs):
+    # Made-up abuse with 6,000 cues. One more word is in just the last near copy of either text.
+    words = [f"{i:04}ndorf" for i in range(1000)]
+    orders = (words, words[::-1])
+    texts = [" ".join(order * 2) + end for order in orders for end in ("", " qwix qwix")]
+    model = fit_with_toxic_texts(spark, abusive_docs, texts)
+    assert words_with_cues(model, [*words, "qwix"]) == {*words, "qwix"}
