@@ -1,15 +1,16 @@
 """Scoring documents with a recurrent language model that is trained on the corpus.
 
-The network (`gru.py`) has a token for each of the commonest words and one for all others. Those
-others share that token's probability by their counts, so the model gives every text a proper
-probability. The counts stay a distributed table, since a vocabulary grows with its corpus.
+The network (`gru.py`) has a token for each of the commonest words, and further classes of tokens
+for the others: one for each band of frequency. The words of a band share its probability by their
+counts, so the model gives every text a proper probability. The counts stay a distributed table,
+since a vocabulary grows with its corpus.
 
 Training reads every document once. In each of a few turns, all tasks start from the same weights
 and learn from their own rows, and the weights are then averaged.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log, log10
 
 import numpy as np
@@ -25,6 +26,7 @@ from cytocohort.llm.batches import (
     in_small_batches,
     lists_by_row,
     of_text,
+    offsets_of,
     positions_in,
 )
 from cytocohort.llm.documents import only
@@ -34,6 +36,9 @@ from cytocohort.runtime.scratch import materialize
 OTHER_WORD = 1
 FIRST_WORD = 2
 
+# So many classes of bands are added for the words that have no token of their own.
+TAIL_CLASSES = 16
+
 AVERAGINGS = 3
 
 # So many of the commonest words, none longer than this, travel with the tasks. A word has to have
@@ -67,41 +72,60 @@ class WordCounts:
         """All counts, with one added for each distinct token and for the unseen ones."""
         return self.n_tokens + self.n_distinct + 1
 
-    def token_counts(self, design: Design) -> np.ndarray:
+    def word_tokens(self, first_band: int, n_bands: int) -> np.ndarray:
+        """The token of each common word, and last that of the rare and the unseen ones.
+
+        The bands hold about equal parts of the text. One more, of the rarest common words, goes to
+        `OTHER_WORD`, so that the network learns about that token even if no word is rare.
+        """
+        tokens = np.arange(len(self.common)) + FIRST_WORD
+        in_tail = tokens >= first_band
+        offsets = offsets_of(self.common["count"].to_numpy()[in_tail])
+        bands = offsets[:-1] * (n_bands + 1) // offsets[-1]
+        tokens[in_tail] = np.where(bands < n_bands, first_band + bands, OTHER_WORD)
+        return np.append(tokens, OTHER_WORD).astype(np.int32)
+
+    def token_counts(self, word_tokens: np.ndarray, design: Design) -> np.ndarray:
         """The smoothed count of each of the network's tokens; 0 for those without a word."""
         counts = np.zeros(design.n_tokens)
-        listed = self.common["count"].to_numpy()[: design.n_tokens - FIRST_WORD] + 1
-        counts[FIRST_WORD : FIRST_WORD + len(listed)] = listed
+        np.add.at(counts, word_tokens[:-1], self.common["count"].to_numpy() + 1)
         counts[END] = self.n_docs + 1
-        counts[OTHER_WORD] = max(self.smoothed_total - counts.sum(), 1)
+        counts[OTHER_WORD] += max(self.smoothed_total - counts.sum(), 1)
         return counts
 
 
 @dataclass(frozen=True)
 class CorpusModel:
-    """The word counts of a corpus, and the weights of the network that was trained on it."""
+    """The counts and tokens of a corpus's words, and the network that was trained on it."""
 
     counts: WordCounts
+    word_tokens: np.ndarray
     design: Design
     weights: np.ndarray
 
 
 def fit_corpus_model(
-    docs: DataFrame, design: Design = Design(), averagings: int = AVERAGINGS
+    docs: DataFrame,
+    design: Design = Design(),
+    averagings: int = AVERAGINGS,
+    tail_classes: int = TAIL_CLASSES,
 ) -> CorpusModel:
     """Count the words of all texts, with A to Z in lower case, and train the network on them all.
 
+    The tokens of the `design` go to the commonest words, and `tail_classes` are added for the rest.
     The counts are exact. The weights vary a little with the way the rows are split into tasks.
     """
     docs = only(in_small_batches(docs), "doc_id", "text")
     counts = count_words(docs)
-    listed = counts.common["word"][: design.n_tokens - FIRST_WORD].combine_chunks()
-    chances = counts.token_counts(design)
+    common_words = counts.common["word"].combine_chunks()
+    word_tokens = counts.word_tokens(design.n_tokens, tail_classes * design.class_size)
+    design = replace(design, n_classes=design.n_classes + tail_classes)
+    chances = counts.token_counts(word_tokens, design)
     weights = design.initial_weights(chances / chances.sum())
     for turn in range(averagings):
-        part = docs.where(f"pmod(xxhash64(doc_id), {averagings}) = {turn}")
-        weights = _train_and_average(part.select("text"), listed, design, weights)
-    return CorpusModel(counts, design, weights)
+        part = docs.where(f"pmod(xxhash64(doc_id), {averagings}) = {turn}").select("text")
+        weights = _train_and_average(part, common_words, word_tokens, design, weights)
+    return CorpusModel(counts, word_tokens, design, weights)
 
 
 def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
@@ -125,7 +149,6 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
         .agg(*exprs("count(*) AS n_rare_known", "sum(log10(count + 1)) AS rare_logs"))
     )
     per_token = literal(log10(counts.smoothed_total))
-    per_other_word = literal(log10(counts.token_counts(model.design)[OTHER_WORD]))
     return (
         measured.join(of_rare_words, "row", "left")
         .fillna(0, ["n_rare_known", "rare_logs"])
@@ -134,7 +157,7 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
             "n_tokens",
             "n_common + n_rare_known AS n_known",
             f"common_logs + rare_logs - n_tokens * {per_token} AS base_score",
-            f"network_score + other_logs + rare_logs - n_other * {per_other_word} AS score",
+            "network_score + share_logs + rare_logs AS score",
         )
     )
 
@@ -162,15 +185,13 @@ def count_words(docs: DataFrame) -> WordCounts:
     return WordCounts(table, common.toArrow(), n_docs, n_tokens, n_distinct)
 
 
-def _token_stream(words: Words, ranks: np.ndarray, design: Design) -> np.ndarray:
+def _token_stream(words: Words, ranks: np.ndarray, word_tokens: np.ndarray) -> np.ndarray:
     """The tokens of all texts, each followed by `END`, given the rank of each distinct word."""
-    is_listed = (ranks >= 0) & (ranks < design.n_tokens - FIRST_WORD)
-    tokens = np.where(is_listed, ranks + FIRST_WORD, OTHER_WORD).astype(np.int32)
-    return np.insert(tokens[words.codes], np.cumsum(words.per_text), END)
+    return np.insert(word_tokens[ranks][words.codes], np.cumsum(words.per_text), END)
 
 
 def _train_and_average(
-    texts: DataFrame, listed: pa.Array, design: Design, start: np.ndarray
+    texts: DataFrame, listed: pa.Array, word_tokens: np.ndarray, design: Design, start: np.ndarray
 ) -> np.ndarray:
     """The mean of the weights that the tasks arrive at, each counting by its number of tokens."""
 
@@ -178,7 +199,7 @@ def _train_and_average(
         trainer, n_tokens = Trainer(Network(design, start.copy())), 0
         for _, chunk in chunks(batches):
             words = Words.of(pc.ascii_lower(chunk))
-            tokens = _token_stream(words, positions_in(words.vocabulary, listed), design)
+            tokens = _token_stream(words, positions_in(words.vocabulary, listed), word_tokens)
             trainer.learn(tokens)
             n_tokens += len(tokens)
         if n_tokens:
@@ -208,19 +229,21 @@ def _train_and_average(
 def _measurements(model: CorpusModel) -> Column:
     """What a task can tell about a text without the counts of its `rare_words`.
 
-    The `*_logs` are sums of the log10 of smoothed counts: over all common tokens, and over those
-    that the network knows only as `OTHER_WORD`.
+    `common_logs` sums the log10 of the smoothed counts of all common tokens. `share_logs` sums that
+    of each word's share of its token in the network, with 1 for the smoothed count of a rare word.
     """
     design, weights, n_docs = model.design, model.weights, model.counts.n_docs
     common_words = model.counts.common["word"].combine_chunks()
     logs = np.append(np.log10(model.counts.common["count"].to_numpy() + 1), 0)
+    word_tokens = model.word_tokens
+    token_counts = model.counts.token_counts(word_tokens, design)
 
     def measure(texts: pa.Array) -> pa.StructArray:
         words = Words.of(pc.ascii_lower(texts))
         ranks = positions_in(words.vocabulary, common_words)
-        tokens, sizes = _token_stream(words, ranks, design), words.per_text + 1
-        is_other, is_rare = tokens[tokens != END] == OTHER_WORD, (ranks < 0)[words.codes]
-        word_logs = logs[ranks][words.codes]
+        tokens, sizes = _token_stream(words, ranks, word_tokens), words.per_text + 1
+        is_rare, word_logs = (ranks < 0)[words.codes], logs[ranks][words.codes]
+        share_logs = logs[ranks] - np.log10(token_counts[word_tokens[ranks]])
         rare_words = words.vocabulary.take(words.codes[is_rare])
 
         def by_text(values: np.ndarray, kind: type = float) -> np.ndarray:
@@ -230,9 +253,8 @@ def _measurements(model: CorpusModel) -> Column:
             {
                 "n_tokens": sizes,
                 "n_common": by_text(~is_rare, int) + (n_docs > 0),
-                "n_other": by_text(is_other, int),
                 "common_logs": by_text(word_logs) + log10(n_docs + 1),
-                "other_logs": by_text(word_logs * is_other),
+                "share_logs": by_text(share_logs[words.codes]),
                 "network_score": Network(design, weights).log_likelihoods(tokens, sizes) / log(10),
                 "rare_words": lists_by_row(words.rows[is_rare], rare_words, len(texts)),
             }
@@ -240,7 +262,7 @@ def _measurements(model: CorpusModel) -> Column:
 
     return of_text(
         measure,
-        """struct<n_tokens: bigint, n_common: bigint, n_other: bigint, common_logs: double,
-                  other_logs: double, network_score: double, rare_words: array<string>>""",
+        """struct<n_tokens: bigint, n_common: bigint, common_logs: double, share_logs: double,
+                  network_score: double, rare_words: array<string>>""",
         _CHUNK_BYTES,
     )

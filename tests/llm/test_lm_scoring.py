@@ -42,3 +42,14 @@ def test_word_order_is_learned_across_tasks(spark):
     scores = tuples_of(lm_scoring.score_documents(unseen, model), "doc_id", "base_score", "score")
     (_, base, forwards), (_, _, backwards) = scores
     assert backwards < base < 5 * forwards
+
+
+def test_the_order_of_words_without_a_token_of_their_own_is_learned(spark):
+    commonest = [f"w{i}" for i in range(SMALL.n_tokens)] * 4
+    rarer = "one two three four five six seven".split() * 3
+    docs = documents(spark, [(i, " ".join(commonest + rarer)) for i in range(600)])
+    model = lm_scoring.fit_corpus_model(docs, SMALL)
+    texts = [" ".join(commonest + order) for order in (rarer, rarer[::-1])]
+    scores = lm_scoring.score_documents(documents(spark, list(enumerate(texts))), model)
+    (_, forwards), (_, backwards) = tuples_of(scores, "doc_id", "score")
+    assert backwards + 10 < forwards < 0
