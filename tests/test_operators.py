@@ -188,6 +188,21 @@ def test_multiset_difference_counts_copies_and_matches_nulls(spark):
     assert tuples_of(multiset_difference(left, right)) == [("a", 2, 1), ("b", 1, 0), ("c", 0, 1)]
 
 
+def test_compared_texts_are_shuffled_as_one_and_still_told_apart(spark, capsys):
+    schema = "a string, n double, b string"
+    left = local_rows(spark, schema, [("x,", 1.0, "y"), (None, 1.0, ""), ("z", -0.0, "z")])
+    right = local_rows(spark, schema, [("x", 1.0, ",y"), ("", 1.0, None), ("z", 0.0, "z")])
+    found = multiset_difference(left, right)
+    found.explain()
+    assert "keys=[a#" not in capsys.readouterr().out
+    assert tuples_of(found) == [
+        (None, 1.0, "", 1, 0),
+        ("", 1.0, None, 0, 1),
+        ("x", 1.0, ",y", 0, 1),
+        ("x,", 1.0, "y", 1, 0),
+    ]
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     edges = [(f"chain-{i}", f"chain-{i + 1}") for i in range(150)]
     edges += [("star-0", f"star-{i}") for i in range(100)]
