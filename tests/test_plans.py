@@ -77,6 +77,12 @@ def test_a_load_chooses_and_orders_its_rows_in_one_sort(spark, trial_dir, plan_o
     assert len(re.findall(r"\) Exchange\nInput.*treatment", plan)) == 1
 
 
+def test_a_load_shuffles_the_fields_of_a_row_as_one(spark, trial_dir, plan_of):
+    plan = plan_of(sheet.kept_in_order(read_delivery(spark, trial_dir, "sample_sheet")))
+    (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\].*treatment", plan)
+    assert int(width) <= 4
+
+
 def test_only_doubtful_rows_carry_raw_fields_into_a_shuffle(spark, trial_dir, plan_of):
     rows = read_delivery(spark, trial_dir, "sample_sheet")
     with settings(spark, AS_IF_LARGE):
